@@ -1,0 +1,170 @@
+"""Reference SQL (DuckDB dialect) stating what the report queries return.
+
+Each constant is a complete query over the raw tables registered under their
+own names (``yellow_trips``, ``green_trips``, ``taxi_zones``,
+``weather_hourly``).  They are written independently of the Spark code, row by
+row and with plain window functions, and serve as the tests' ground truth.
+Percentiles use the nearest rank: the smallest value whose 1-based position
+``rn`` satisfies ``rn * 100 >= p * n`` for ``p`` in percent.
+"""
+
+from __future__ import annotations
+
+
+def _canon(table: str, pickup: str, dropoff: str) -> str:
+    return f"""
+  SELECT TRY_CAST(VendorID AS INTEGER) AS vendor_id,
+         {pickup} AS pickup_ts,
+         {dropoff} AS dropoff_ts,
+         TRY_CAST(passenger_count AS INTEGER) AS passenger_count,
+         TRY_CAST(trip_distance AS DOUBLE) AS trip_miles,
+         TRY_CAST(PULocationID AS INTEGER) AS pu_location_id,
+         TRY_CAST(DOLocationID AS INTEGER) AS do_location_id,
+         TRY_CAST(total_amount AS DOUBLE) AS total_amount,
+         TRY_CAST(payment_type AS INTEGER) AS payment_type
+  FROM {table}"""
+
+
+YELLOW_CANON = _canon("yellow_trips", "tpep_pickup_datetime", "tpep_dropoff_datetime")
+GREEN_CANON = _canon("green_trips", "lpep_pickup_datetime", "lpep_dropoff_datetime")
+
+_TIMED = """
+  SELECT *, CASE WHEN duration_min > 0
+                 THEN trip_miles * CAST(1.60934 AS DOUBLE) / (duration_min / CAST(60 AS DOUBLE)) END AS speed_kmh
+  FROM (SELECT *, (epoch(date_trunc('second', dropoff_ts)) - epoch(date_trunc('second', pickup_ts)))
+                  / CAST(60 AS DOUBLE) AS duration_min
+        FROM {src})"""
+
+_IN_JANUARY = "pickup_ts >= TIMESTAMP '2025-01-01 00:00:00' AND pickup_ts < TIMESTAMP '2025-02-01 00:00:00'"
+_RULES = "duration_min BETWEEN 1 AND 180 AND trip_miles > 0 AND speed_kmh < 120"
+_KEY = "pickup_ts, dropoff_ts, pu_location_id, do_location_id, total_amount"
+_SURVIVOR = (
+    "trip_miles ASC NULLS LAST, payment_type ASC NULLS LAST, vendor_id ASC NULLS LAST, passenger_count ASC NULLS LAST"
+)
+
+
+def _clean_ctes(canon: str, prefix: str = "") -> str:
+    """CTEs ``{prefix}canon``, ``{prefix}timed``, ``{prefix}valid`` and ``{prefix}clean``."""
+    return f"""
+{prefix}canon AS ({canon}),
+{prefix}timed AS ({_TIMED.format(src=prefix + 'canon')}),
+{prefix}valid AS (SELECT * FROM {prefix}timed WHERE {_IN_JANUARY} AND {_RULES}),
+{prefix}clean AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY {_KEY} ORDER BY {_SURVIVOR}) AS rn FROM {prefix}valid)
+  WHERE rn = 1)"""
+
+
+_DIMS = """
+zones AS (SELECT TRY_CAST(LocationID AS INTEGER) AS zone_id, Borough AS borough, Zone AS zone_name FROM taxi_zones),
+weather AS (SELECT time AS pickup_hour, TRY_CAST(temperature AS DOUBLE) AS temp_c,
+                   TRY_CAST(amount_of_precipitation AS DOUBLE) AS precip_mm,
+                   TRY_CAST(humidity AS DOUBLE) AS humidity
+            FROM weather_hourly)"""
+
+_ENRICHED = """
+enriched AS (
+  SELECT c.*, date_trunc('hour', c.pickup_ts) AS pickup_hour, CAST(c.pickup_ts AS DATE) AS dt,
+         z.zone_id, z.borough, z.zone_name, w.temp_c, w.precip_mm
+  FROM clean c
+  LEFT JOIN zones z ON c.pu_location_id = z.zone_id
+  LEFT JOIN weather w ON w.pickup_hour = date_trunc('hour', c.pickup_ts))"""
+
+# Cleaned, enriched yellow trips of January 2025 and the per-zone hourly counts.
+YELLOW_BASE = "WITH " + _clean_ctes(YELLOW_CANON) + "," + _DIMS + "," + _ENRICHED + """,
+hourly AS (
+  SELECT zone_id, borough, pickup_hour, dt, count(*) AS trips_cnt FROM enriched GROUP BY ALL),
+daily AS (
+  SELECT zone_id, borough, dt, CAST(sum(trips_cnt) AS BIGINT) AS trips_day FROM hourly GROUP BY ALL)
+"""
+
+_CANON_COLS = (
+    "vendor_id, pickup_ts, dropoff_ts, passenger_count, trip_miles, pu_location_id, do_location_id, "
+    "total_amount, payment_type"
+)
+
+READ_YELLOW_TRIPS_SQL = "WITH canon AS (" + YELLOW_CANON + ") SELECT * FROM canon"
+
+READ_GREEN_TRIPS_SQL = "WITH canon AS (" + GREEN_CANON + ") SELECT * FROM canon"
+
+FILTER_PERIOD_SQL = (
+    "WITH canon AS (" + YELLOW_CANON + ") SELECT * FROM canon "
+    "WHERE pickup_ts >= TIMESTAMP '2025-01-01 00:00:00' AND pickup_ts <= TIMESTAMP '2025-01-31 00:00:00'"
+)
+
+FILTER_PERIOD_WHOLE_DAYS_SQL = "WITH canon AS (" + YELLOW_CANON + ") SELECT * FROM canon WHERE " + _IN_JANUARY
+
+FILTER_ANOMALIES_SQL = (
+    "WITH canon AS (" + YELLOW_CANON + "), timed AS (" + _TIMED.format(src="canon") + ") "
+    "SELECT * FROM timed WHERE " + _RULES
+)
+
+DEDUP_TRIPS_SQL = (
+    "WITH canon AS (" + YELLOW_CANON + ") "
+    f"SELECT {_CANON_COLS} FROM (SELECT *, row_number() OVER (PARTITION BY {_KEY} ORDER BY {_SURVIVOR}) AS rn "
+    "FROM canon) WHERE rn = 1"
+)
+
+CLEAN_TRIPS_SQL = "WITH " + _clean_ctes(YELLOW_CANON) + " SELECT * FROM clean"
+
+ENRICH_TRIPS_SQL = YELLOW_BASE + """
+SELECT pickup_ts, dropoff_ts, pu_location_id, do_location_id, trip_miles, total_amount, payment_type,
+       duration_min, speed_kmh, pickup_hour, dt, zone_id, borough, zone_name, temp_c, precip_mm
+FROM enriched"""
+
+HOURLY_DURATION_PERCENTILES_EXACT_SQL = YELLOW_BASE + """
+SELECT zone_id, pickup_hour, CAST(max(n) AS BIGINT) AS trips_cnt,
+       min(duration_min) FILTER (WHERE rn * 100 >= 50 * n) AS p50_duration_min,
+       min(duration_min) FILTER (WHERE rn * 100 >= 95 * n) AS p95_duration_min
+FROM (SELECT zone_id, pickup_hour, duration_min,
+             row_number() OVER (PARTITION BY zone_id, pickup_hour ORDER BY duration_min) AS rn,
+             count(*) OVER (PARTITION BY zone_id, pickup_hour) AS n
+      FROM enriched)
+GROUP BY zone_id, pickup_hour"""
+
+DAILY_ZONE_TRIPS_SQL = YELLOW_BASE + "SELECT zone_id, borough, dt, trips_day FROM daily"
+
+TOP_ZONES_DAILY_SQL = YELLOW_BASE + """
+SELECT zone_id, borough, dt, trips_day, rank FROM (
+  SELECT *, CAST(rank() OVER (PARTITION BY dt ORDER BY trips_day DESC) AS INTEGER) AS rank FROM daily)
+WHERE rank <= 10"""
+
+ROLLING_7D_ROWS_SQL = YELLOW_BASE + """
+SELECT zone_id, pickup_hour, trips_cnt,
+       avg(trips_cnt) OVER (PARTITION BY zone_id ORDER BY pickup_hour
+                            ROWS BETWEEN 168 PRECEDING AND CURRENT ROW) AS trips_cnt_roll7d
+FROM hourly"""
+
+ROLLING_7D_RANGE_SQL = YELLOW_BASE + """
+SELECT zone_id, pickup_hour, trips_cnt,
+       avg(trips_cnt) OVER (PARTITION BY zone_id ORDER BY pickup_hour
+                            RANGE BETWEEN INTERVAL 167 HOUR PRECEDING AND CURRENT ROW) AS trips_cnt_roll7d
+FROM hourly"""
+
+ROLLING_7D_DENSE_SQL = YELLOW_BASE + """,
+grid AS (
+  SELECT z.zone_id, h.pickup_hour
+  FROM (SELECT DISTINCT zone_id FROM hourly) z,
+       (SELECT unnest(range(TIMESTAMP '2025-01-01 00:00:00', TIMESTAMP '2025-02-01 00:00:00', INTERVAL 1 HOUR))
+               AS pickup_hour) h),
+dense AS (
+  SELECT g.zone_id, g.pickup_hour, CAST(coalesce(sum(h.trips_cnt), 0) AS BIGINT) AS trips_cnt
+  FROM grid g LEFT JOIN hourly h ON g.zone_id IS NOT DISTINCT FROM h.zone_id AND g.pickup_hour = h.pickup_hour
+  GROUP BY g.zone_id, g.pickup_hour)
+SELECT zone_id, pickup_hour, trips_cnt,
+       sum(trips_cnt) OVER w / CAST(count(*) OVER w AS DOUBLE) AS trips_cnt_roll7d
+FROM dense
+WINDOW w AS (PARTITION BY zone_id ORDER BY pickup_hour ROWS BETWEEN 167 PRECEDING AND CURRENT ROW)"""
+
+DAILY_RANK_CHANGE_SQL = YELLOW_BASE + """,
+ranked AS (SELECT dt, zone_id, trips_day,
+                  CAST(rank() OVER (PARTITION BY dt ORDER BY trips_day DESC) AS INTEGER) AS rank FROM daily)
+SELECT r.dt, r.zone_id, r.trips_day, r.rank, p.rank AS prev_rank, p.rank - r.rank AS rank_change
+FROM ranked r LEFT JOIN ranked p
+  ON p.dt + 1 = r.dt AND p.zone_id IS NOT DISTINCT FROM r.zone_id"""
+
+PEAK_HOUR_PER_ZONE_DAY_SQL = YELLOW_BASE + """
+SELECT zone_id, dt, pickup_hour, trips_cnt, trips_cnt / CAST(day_total AS DOUBLE) AS share_of_day
+FROM (SELECT *, max(trips_cnt) OVER (PARTITION BY zone_id, dt) AS peak,
+                sum(trips_cnt) OVER (PARTITION BY zone_id, dt) AS day_total FROM hourly)
+WHERE trips_cnt = peak"""
