@@ -34,3 +34,10 @@ def hourly(tables: TripTables, period: Period, service: str = "yellow") -> DataF
 def hourly_observed(tables: TripTables, period: Period, service: str = "yellow") -> DataFrame:
     """Hourly zone metrics with the hour's observed precipitation."""
     return hourly_zone_metrics_observed(zoned(tables, period, service), tables.weather())
+
+
+def cleaned_by_day(tables: TripTables, period: Period, service: str = "yellow") -> DataFrame:
+    """Cleaned trips with pickup hour and date, no dimension joins."""
+    from cabgrid.operators.enrichment import with_pickup_buckets
+
+    return with_pickup_buckets(cleaned(tables, period, service))

@@ -11,7 +11,7 @@ Percentiles use the nearest rank: the smallest value whose 1-based position
 from __future__ import annotations
 
 
-def _canon(table: str, pickup: str, dropoff: str) -> str:
+def _canon(table: str, pickup: str, dropoff: str, extra: str = "") -> str:
     return f"""
   SELECT TRY_CAST(VendorID AS INTEGER) AS vendor_id,
          {pickup} AS pickup_ts,
@@ -21,7 +21,7 @@ def _canon(table: str, pickup: str, dropoff: str) -> str:
          TRY_CAST(PULocationID AS INTEGER) AS pu_location_id,
          TRY_CAST(DOLocationID AS INTEGER) AS do_location_id,
          TRY_CAST(total_amount AS DOUBLE) AS total_amount,
-         TRY_CAST(payment_type AS INTEGER) AS payment_type
+         TRY_CAST(payment_type AS INTEGER) AS payment_type{extra}
   FROM {table}"""
 
 
@@ -168,3 +168,272 @@ SELECT zone_id, dt, pickup_hour, trips_cnt, trips_cnt / CAST(day_total AS DOUBLE
 FROM (SELECT *, max(trips_cnt) OVER (PARTITION BY zone_id, dt) AS peak,
                 sum(trips_cnt) OVER (PARTITION BY zone_id, dt) AS day_total FROM hourly)
 WHERE trips_cnt = peak"""
+
+_ZONES_RAW_KEYS = "SELECT LocationID AS k FROM taxi_zones"
+_WEATHER_RAW_KEYS = "SELECT CAST(time AS TIMESTAMP) AS k FROM weather_hourly"
+
+CHECK_DIMENSION_KEYS_SQL = f"""
+WITH zk AS ({_ZONES_RAW_KEYS}), wk AS ({_WEATHER_RAW_KEYS})
+SELECT 'zones' AS dimension, 'null_key' AS problem, CAST(NULL AS VARCHAR) AS key_value, count(*) AS rows
+FROM zk WHERE k IS NULL HAVING count(*) > 0
+UNION ALL
+SELECT 'zones', 'repeated_key', CAST(k AS VARCHAR), count(*) FROM zk WHERE k IS NOT NULL GROUP BY k HAVING count(*) > 1
+UNION ALL
+SELECT 'weather', 'null_key', CAST(NULL AS VARCHAR), count(*) FROM wk WHERE k IS NULL HAVING count(*) > 0
+UNION ALL
+SELECT 'weather', 'repeated_key', CAST(k AS VARCHAR), count(*) FROM wk WHERE k IS NOT NULL GROUP BY k HAVING count(*) > 1
+UNION ALL
+SELECT 'weather', 'off_hour', CAST(k AS VARCHAR), count(*) FROM wk
+WHERE k IS NOT NULL AND date_trunc('hour', k) <> k GROUP BY k"""
+
+_REASONED = (
+    "WITH canon AS (" + YELLOW_CANON + "), timed AS (" + _TIMED.format(src="canon") + """),
+reasoned AS (
+  SELECT *, CAST(pickup_ts AS DATE) AS dt,
+         CASE WHEN pickup_ts IS NULL OR NOT (""" + _IN_JANUARY + """) THEN 'outside_period'
+              WHEN duration_min IS NULL OR NOT (duration_min BETWEEN 1 AND 180) THEN 'bad_duration'
+              WHEN trip_miles IS NULL OR trip_miles <= 0 THEN 'no_distance'
+              WHEN speed_kmh IS NULL OR speed_kmh >= 120 THEN 'too_fast' END AS reason
+  FROM timed),
+marked AS (
+  SELECT *, CASE WHEN reason IS NULL AND row_number() OVER (PARTITION BY reason IS NULL, """ + _KEY + " ORDER BY " + _SURVIVOR + """) > 1
+                 THEN 'duplicate' ELSE reason END AS final_reason
+  FROM reasoned)
+"""
+)
+
+TRIP_REJECTS_BY_REASON_SQL = _REASONED + """
+SELECT final_reason AS reason, dt, count(*) AS rows FROM marked WHERE final_reason IS NOT NULL GROUP BY ALL"""
+
+OUT_OF_PERIOD_TRIPS_SQL = "WITH canon AS (" + YELLOW_CANON + ") " + """
+SELECT CAST(pickup_ts AS DATE) AS dt, count(*) AS trips, min(pickup_ts) AS min_pickup, max(pickup_ts) AS max_pickup,
+       sum(total_amount) AS total_amount
+FROM canon WHERE pickup_ts IS NULL OR NOT (""" + _IN_JANUARY + """)
+GROUP BY ALL"""
+
+DUPLICATE_TRIP_GROUPS_SQL = "WITH canon AS (" + YELLOW_CANON + ") " + f"""
+SELECT {_KEY}, CAST(sum(c) AS BIGINT) AS copies, count(*) AS distinct_versions
+FROM (SELECT {_CANON_COLS}, count(*) AS c FROM canon GROUP BY ALL)
+GROUP BY {_KEY} HAVING sum(c) > 1"""
+
+DATA_QUALITY_DAILY_SQL = (
+    "WITH canon AS (" + YELLOW_CANON + "), timed AS (" + _TIMED.format(src="canon") + """),
+inside AS (SELECT *, CAST(pickup_ts AS DATE) AS dt,
+                  coalesce(""" + _RULES + """, false) AS ok FROM timed WHERE """ + _IN_JANUARY + """),
+clean_days AS (SELECT dt, count(*) AS clean_rows FROM (SELECT DISTINCT """ + _KEY + """, dt FROM inside WHERE ok) GROUP BY dt)
+SELECT i.dt, count(*) AS raw_rows, count(*) FILTER (WHERE ok) AS valid_rows,
+       CAST(coalesce(max(c.clean_rows), 0) AS BIGINT) AS clean_rows,
+       count(*) FILTER (WHERE dropoff_ts IS NULL) AS null_dropoff,
+       count(*) FILTER (WHERE total_amount < 0) AS negative_amount,
+       count(*) FILTER (WHERE passenger_count IS NULL) AS null_passenger_count
+FROM inside i LEFT JOIN clean_days c ON c.dt = i.dt
+GROUP BY i.dt"""
+)
+
+UNMATCHED_LOCATION_TRIPS_SQL = "WITH " + _clean_ctes(YELLOW_CANON) + "," + _DIMS + """,
+sides AS (SELECT 'pickup' AS side, pu_location_id AS location_id, total_amount FROM clean
+          UNION ALL SELECT 'dropoff', do_location_id, total_amount FROM clean)
+SELECT side, location_id, count(*) AS trips, sum(total_amount) AS revenue_usd
+FROM sides WHERE location_id IS NULL OR location_id NOT IN (SELECT zone_id FROM zones WHERE zone_id IS NOT NULL)
+GROUP BY ALL"""
+
+VENDOR_DAILY_FEED_QUALITY_SQL = (
+    "WITH canon AS ("
+    + _canon("yellow_trips", "tpep_pickup_datetime", "tpep_dropoff_datetime", ", store_and_fwd_flag")
+    + """),
+timed AS (""" + _TIMED.format(src="canon") + """),
+inside AS (SELECT *, CAST(pickup_ts AS DATE) AS dt, coalesce(""" + _RULES + """, false) AS ok
+           FROM timed WHERE """ + _IN_JANUARY + """),
+marked AS (SELECT *, CASE WHEN ok AND row_number() OVER (PARTITION BY ok, """ + _KEY + " ORDER BY " + _SURVIVOR + """) > 1
+                          THEN 1 ELSE 0 END AS dup
+           FROM inside)
+SELECT vendor_id, dt, count(*) AS raw_rows, count(*) FILTER (WHERE NOT ok) AS rejected_rows,
+       CAST(sum(dup) AS BIGINT) AS duplicate_rows,
+       count(*) FILTER (WHERE store_and_fwd_flag = 'Y') AS stored_forward_rows,
+       count(*) FILTER (WHERE passenger_count IS NULL) AS null_field_rows
+FROM marked GROUP BY ALL"""
+)
+
+# Hourly rows with the measures the analytic reports need (revenue and duration means).
+_HOURLY_FULL = YELLOW_BASE + """,
+hourly_full AS (
+  SELECT zone_id, borough, pickup_hour, dt, count(*) AS trips_cnt, avg(duration_min) AS avg_duration_min,
+         sum(total_amount) AS revenue_usd
+  FROM enriched GROUP BY ALL)
+"""
+
+RUSH_HOUR_DURATION_SQL = _HOURLY_FULL + """
+SELECT borough, CAST(sum(trips_cnt) AS BIGINT) AS trips,
+       sum(avg_duration_min * trips_cnt) / sum(trips_cnt) AS avg_duration_min
+FROM hourly_full WHERE hour(pickup_hour) >= 17 AND hour(pickup_hour) < 19
+GROUP BY borough"""
+
+RAIN_P95_UPLIFT_SQL = YELLOW_BASE + """,
+sets AS (SELECT precip_mm > 0 AS wet, duration_min,
+                row_number() OVER (PARTITION BY precip_mm > 0 ORDER BY duration_min) AS rn,
+                count(*) OVER (PARTITION BY precip_mm > 0) AS n
+         FROM enriched WHERE precip_mm IS NOT NULL),
+p AS (SELECT
+  count(*) FILTER (WHERE wet) AS wet_trips,
+  count(*) FILTER (WHERE NOT wet) AS dry_trips,
+  min(duration_min) FILTER (WHERE wet AND rn * 100 >= 95 * n) AS p95_wet,
+  min(duration_min) FILTER (WHERE NOT wet AND rn * 100 >= 95 * n) AS p95_dry
+  FROM sets)
+SELECT wet_trips, dry_trips, p95_wet, p95_dry, p95_wet / p95_dry - 1 AS uplift FROM p"""
+
+TOP_NAMED_ZONES_SQL = YELLOW_BASE + """
+SELECT CAST(row_number() OVER (ORDER BY avg_trips_day DESC, t.zone_id) AS INTEGER) AS rank_pos,
+       t.zone_id, z.zone_name, avg_trips_day
+FROM (SELECT zone_id, sum(trips_day) / CAST(31 AS DOUBLE) AS avg_trips_day FROM daily
+      WHERE zone_id IS NOT NULL GROUP BY zone_id ORDER BY avg_trips_day DESC, zone_id LIMIT 5) t
+LEFT JOIN zones z ON z.zone_id = t.zone_id"""
+
+TRIP_DISTANCE_HISTOGRAM_SQL = YELLOW_BASE + """
+SELECT borough,
+       CASE WHEN trip_miles >= 50 THEN 50.0 WHEN trip_miles >= 20 THEN 20.0 WHEN trip_miles >= 10 THEN 10.0
+            WHEN trip_miles >= 5 THEN 5.0 WHEN trip_miles >= 3 THEN 3.0 WHEN trip_miles >= 2 THEN 2.0
+            WHEN trip_miles >= 1 THEN 1.0 WHEN trip_miles >= 0 THEN 0.0 END::DOUBLE AS bin_lower_miles,
+       count(*) AS trips, avg(duration_min) AS avg_duration_min, avg(total_amount) AS avg_total_amount
+FROM enriched GROUP BY ALL"""
+
+PAYMENT_MIX_DAILY_SQL = YELLOW_BASE + """
+SELECT dt, borough, payment_type, trips, trips / CAST(sum(trips) OVER (PARTITION BY dt, borough) AS DOUBLE) AS trip_share,
+       revenue_usd
+FROM (SELECT dt, borough, payment_type, count(*) AS trips, sum(total_amount) AS revenue_usd FROM enriched GROUP BY ALL)"""
+
+REVENUE_REFUNDS_DAILY_SQL = YELLOW_BASE + """
+SELECT dt, zone_id, count(*) AS trips,
+       coalesce(sum(total_amount) FILTER (WHERE total_amount > 0), 0)::DOUBLE AS charged_usd,
+       coalesce(sum(total_amount) FILTER (WHERE total_amount < 0), 0)::DOUBLE AS refunded_usd,
+       count(*) FILTER (WHERE total_amount < 0) AS refund_trips,
+       count(*) FILTER (WHERE total_amount IS NULL) AS null_amount_trips,
+       (coalesce(sum(total_amount) FILTER (WHERE total_amount > 0), 0)
+        + coalesce(sum(total_amount) FILTER (WHERE total_amount < 0), 0))::DOUBLE AS net_usd
+FROM enriched GROUP BY ALL"""
+
+OD_DAILY_MATRIX_SQL = YELLOW_BASE + """
+SELECT dt, pu_location_id, do_location_id, count(*) AS trips, avg(duration_min) AS avg_duration_min,
+       avg(trip_miles) AS avg_trip_miles, sum(total_amount) AS revenue_usd
+FROM enriched GROUP BY ALL"""
+
+DROPOFF_HOURLY_COUNTS_SQL = "WITH " + _clean_ctes(YELLOW_CANON) + "," + _DIMS + """
+SELECT z.zone_id, z.borough, date_trunc('hour', c.dropoff_ts) AS dropoff_hour, count(*) AS arrivals,
+       avg(c.duration_min) AS avg_duration_min
+FROM clean c LEFT JOIN zones z ON c.do_location_id = z.zone_id
+GROUP BY ALL"""
+
+ZONE_HOUR_OF_WEEK_PROFILE_SQL = YELLOW_BASE + """,
+days AS (SELECT unnest(range(DATE '2025-01-01', DATE '2025-02-01', INTERVAL 1 DAY))::DATE AS d),
+occ AS (SELECT isodow(d) AS day_of_week, count(*) AS occurrences FROM days GROUP BY 1),
+grid AS (SELECT z.zone_id, o.day_of_week, h.hour_of_day, o.occurrences
+         FROM (SELECT DISTINCT zone_id FROM hourly) z, occ o,
+              (SELECT unnest(range(0, 24)) AS hour_of_day) h),
+tot AS (SELECT zone_id, isodow(pickup_hour) AS day_of_week, hour(pickup_hour) AS hour_of_day, sum(trips_cnt) AS total
+        FROM hourly GROUP BY ALL)
+SELECT g.zone_id, CAST(g.day_of_week AS INTEGER) AS day_of_week, CAST(g.hour_of_day AS INTEGER) AS hour_of_day,
+       CAST(g.occurrences AS INTEGER) AS occurrences, CAST(coalesce(t.total, 0) AS BIGINT) AS total_trips,
+       coalesce(t.total, 0) / CAST(g.occurrences AS DOUBLE) AS avg_trips
+FROM grid g LEFT JOIN tot t ON t.zone_id IS NOT DISTINCT FROM g.zone_id
+  AND t.day_of_week = g.day_of_week AND t.hour_of_day = g.hour_of_day"""
+
+WEATHER_BUCKET_DEMAND_SQL = YELLOW_BASE + """
+SELECT temp_band, wet, hours, trips, trips / CAST(hours AS DOUBLE) AS trips_per_hour, avg_duration_min, avg_speed_kmh
+FROM (SELECT floor(temp_c / 5) * 5 AS temp_band, precip_mm > 0 AS wet, count(DISTINCT pickup_hour) AS hours,
+             count(*) AS trips, avg(duration_min) AS avg_duration_min, avg(speed_kmh) AS avg_speed_kmh
+      FROM enriched WHERE temp_c IS NOT NULL AND precip_mm IS NOT NULL GROUP BY ALL)"""
+
+YELLOW_GREEN_DAILY_ZONE_SQL = "WITH " + _clean_ctes(YELLOW_CANON) + "," + _clean_ctes(GREEN_CANON, "g_") + "," + _DIMS + """,
+both_services AS (
+  SELECT CAST(pickup_ts AS DATE) AS dt, z.zone_id, total_amount, true AS yellow
+  FROM clean c LEFT JOIN zones z ON c.pu_location_id = z.zone_id
+  UNION ALL
+  SELECT CAST(pickup_ts AS DATE), z.zone_id, total_amount, false
+  FROM g_clean c LEFT JOIN zones z ON c.pu_location_id = z.zone_id)
+SELECT dt, zone_id, count(*) FILTER (WHERE yellow) AS yellow_count, count(*) FILTER (WHERE NOT yellow) AS green_count,
+       count(*) FILTER (WHERE NOT yellow) / CAST(count(*) AS DOUBLE) AS green_share,
+       coalesce(sum(total_amount) FILTER (WHERE yellow), 0)::DOUBLE AS yellow_revenue,
+       coalesce(sum(total_amount) FILTER (WHERE NOT yellow), 0)::DOUBLE AS green_revenue
+FROM both_services GROUP BY ALL"""
+
+ZONE_MONTHLY_SUMMARY_SQL = YELLOW_BASE + """,
+ranked AS (SELECT *, row_number() OVER (PARTITION BY zone_id ORDER BY duration_min) AS rn,
+                  count(*) OVER (PARTITION BY zone_id) AS n FROM enriched)
+SELECT zone_id, borough, zone_name, count(*) AS trips, count(DISTINCT dt) AS active_days,
+       min(duration_min) FILTER (WHERE rn * 100 >= 50 * n) AS p50_duration_min,
+       min(duration_min) FILTER (WHERE rn * 100 >= 95 * n) AS p95_duration_min,
+       avg(speed_kmh) AS avg_speed_kmh, sum(total_amount) AS revenue_usd,
+       count(*) FILTER (WHERE payment_type = 2) / CAST(count(*) AS DOUBLE) AS cash_share
+FROM ranked GROUP BY zone_id, borough, zone_name"""
+
+WEATHER_GAP_HOURS_SQL = "WITH " + _clean_ctes(YELLOW_CANON) + "," + _DIMS + """,
+per_hour AS (SELECT date_trunc('hour', pickup_ts) AS pickup_hour, count(*) AS trips FROM clean GROUP BY 1)
+SELECT p.pickup_hour, CASE WHEN NOT EXISTS (SELECT 1 FROM weather w WHERE w.pickup_hour = p.pickup_hour) THEN 'missing'
+                           ELSE 'null_reading' END AS gap, p.trips
+FROM per_hour p
+WHERE NOT EXISTS (SELECT 1 FROM weather w WHERE w.pickup_hour = p.pickup_hour)
+   OR EXISTS (SELECT 1 FROM weather w WHERE w.pickup_hour = p.pickup_hour AND (w.temp_c IS NULL OR w.precip_mm IS NULL))"""
+
+BOROUGH_SPEED_BY_HOUR_SQL = YELLOW_BASE + """
+SELECT borough, CASE WHEN isodow(dt) IN (6, 7) THEN 'weekend' ELSE 'weekday' END AS day_type,
+       CAST(hour(pickup_hour) AS INTEGER) AS hour_of_day, count(*) AS trips, avg(speed_kmh) AS avg_speed_kmh,
+       avg(duration_min) AS avg_duration_min, avg(trip_miles) AS avg_trip_miles
+FROM enriched GROUP BY ALL"""
+
+ZONE_DAILY_SHARE_SQL = _HOURLY_FULL + """
+SELECT dt, zone_id, trips_day, trips_day / CAST(sum(trips_day) OVER (PARTITION BY dt) AS DOUBLE) AS trip_share,
+       revenue_day,
+       CASE WHEN sum(revenue_day) OVER (PARTITION BY dt) <> 0
+            THEN revenue_day / sum(revenue_day) OVER (PARTITION BY dt) END AS revenue_share
+FROM (SELECT dt, zone_id, CAST(sum(trips_cnt) AS BIGINT) AS trips_day, sum(revenue_usd) AS revenue_day
+      FROM hourly_full GROUP BY ALL)"""
+
+CITY_HOURLY_DEMAND_WEATHER_SQL = "WITH " + _clean_ctes(YELLOW_CANON) + "," + _DIMS + """,
+hours AS (SELECT unnest(range(TIMESTAMP '2025-01-01 00:00:00', TIMESTAMP '2025-02-01 00:00:00', INTERVAL 1 HOUR))
+                 AS pickup_hour),
+per_hour AS (SELECT date_trunc('hour', pickup_ts) AS pickup_hour, count(*) AS trips, avg(duration_min) AS d,
+                    sum(total_amount) AS r FROM clean GROUP BY 1)
+SELECT h.pickup_hour, CAST(coalesce(p.trips, 0) AS BIGINT) AS trips, p.d AS avg_duration_min,
+       coalesce(p.r, 0)::DOUBLE AS revenue_usd, w.temp_c, w.precip_mm, w.humidity
+FROM hours h LEFT JOIN per_hour p ON p.pickup_hour = h.pickup_hour LEFT JOIN weather w ON w.pickup_hour = h.pickup_hour"""
+
+TOP_ROUTES_DAILY_SQL = "WITH " + _clean_ctes(YELLOW_CANON) + "," + _DIMS + """,
+pairs AS (SELECT CAST(pickup_ts AS DATE) AS dt, pu_location_id, do_location_id, count(*) AS trips,
+                 avg(duration_min) AS avg_duration_min
+          FROM clean WHERE pu_location_id IS NOT NULL AND do_location_id IS NOT NULL GROUP BY ALL),
+ranked AS (SELECT *, CAST(rank() OVER (PARTITION BY dt ORDER BY trips DESC) AS INTEGER) AS rank FROM pairs)
+SELECT r.dt, r.pu_location_id, r.do_location_id, pz.zone_name AS pu_zone_name, dz.zone_name AS do_zone_name,
+       r.trips, r.avg_duration_min, r.rank
+FROM ranked r LEFT JOIN zones pz ON pz.zone_id = r.pu_location_id LEFT JOIN zones dz ON dz.zone_id = r.do_location_id
+WHERE r.rank <= 10"""
+
+DEMAND_SPIKE_HOURS_SQL = YELLOW_BASE + """,
+grid AS (
+  SELECT z.zone_id, h.pickup_hour
+  FROM (SELECT DISTINCT zone_id FROM hourly) z,
+       (SELECT unnest(range(TIMESTAMP '2025-01-01 00:00:00', TIMESTAMP '2025-02-01 00:00:00', INTERVAL 1 HOUR))
+               AS pickup_hour) h),
+dense AS (
+  SELECT g.zone_id, g.pickup_hour, CAST(coalesce(sum(h.trips_cnt), 0) AS BIGINT) AS trips_cnt
+  FROM grid g LEFT JOIN hourly h ON g.zone_id IS NOT DISTINCT FROM h.zone_id AND g.pickup_hour = h.pickup_hour
+  GROUP BY g.zone_id, g.pickup_hour),
+scored AS (
+  SELECT *, avg(trips_cnt) OVER w AS m, stddev_pop(trips_cnt) OVER w AS s FROM dense
+  WINDOW w AS (PARTITION BY zone_id, isodow(pickup_hour), hour(pickup_hour)))
+SELECT zone_id, pickup_hour, trips_cnt, m AS expected_trips, (trips_cnt - m) / s AS z_score
+FROM scored WHERE trips_cnt > m + 3 * s AND trips_cnt >= 5"""
+
+WEEKDAY_WEEKEND_DURATION_SQL = YELLOW_BASE + """,
+typed AS (SELECT borough, CASE WHEN isodow(dt) IN (6, 7) THEN 'weekend' ELSE 'weekday' END AS day_type, duration_min
+          FROM enriched),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY borough, day_type ORDER BY duration_min) AS rn,
+                  count(*) OVER (PARTITION BY borough, day_type) AS n FROM typed)
+SELECT borough, day_type, count(*) AS trips, avg(duration_min) AS avg_duration_min,
+       min(duration_min) FILTER (WHERE rn * 100 >= 50 * n) AS p50_duration_min
+FROM ranked GROUP BY ALL"""
+
+BOROUGH_HOURLY_METRICS_SQL = YELLOW_BASE + """
+SELECT borough, pickup_hour, count(*) AS trips_cnt, avg(duration_min) AS avg_duration_min,
+       avg(speed_kmh) AS avg_speed_kmh, sum(total_amount) AS revenue_usd,
+       count(*) FILTER (WHERE payment_type = 2) / CAST(count(*) AS DOUBLE) AS cash_share,
+       count(DISTINCT zone_id) AS zones
+FROM enriched GROUP BY ALL"""

@@ -114,3 +114,238 @@ def daily_rank_change(spark: SparkSession, folder: str) -> DataFrame:
 def peak_hour_per_zone_day(spark: SparkSession, folder: str) -> DataFrame:
     """The busiest hour(s) of each zone and day."""
     return trends.peak_hour_per_zone_day(pipeline.hourly(_tables(spark, folder), JANUARY))
+
+
+# Data quality -----------------------------------------------------------------------------------
+
+
+def check_dimension_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """Problems of the zone lookup and weather keys; empty when a load may run."""
+    from cabgrid.operators.quality import check_dimension_keys as check
+
+    tables = _tables(spark, folder)
+    return check(tables.raw("taxi_zones"), tables.weather_raw())
+
+
+def trip_rejects_by_reason(spark: SparkSession, folder: str) -> DataFrame:
+    """Rejected rows are written to a quarantine folder partitioned by reason, then counted."""
+    from cabgrid.operators.quality import rejected_rows, rejects_by_reason
+    from cabgrid.session import fresh_path
+    from cabgrid.sinks.warehouse import store_quarantine
+
+    rejected = rejected_rows(_tables(spark, folder).yellow(), JANUARY)
+    stored = store_quarantine(rejected, fresh_path(spark, "quarantine"))
+    return rejects_by_reason(stored)
+
+
+def out_of_period_trips(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw rows picked up outside January 2025, per pickup date."""
+    from cabgrid.operators.quality import out_of_period_trips as report
+
+    return report(_tables(spark, folder).yellow(), JANUARY)
+
+
+def duplicate_trip_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Business keys repeated among raw rows."""
+    from cabgrid.operators.quality import duplicate_trip_groups as report
+
+    return report(_tables(spark, folder).yellow())
+
+
+def data_quality_daily(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows left after each cleaning stage, per pickup day."""
+    from cabgrid.operators.quality import data_quality_daily as report
+
+    return report(_tables(spark, folder).yellow(), JANUARY)
+
+
+def unmatched_location_trips(spark: SparkSession, folder: str) -> DataFrame:
+    """Clean trips whose pickup or drop-off location is unknown to the zone lookup."""
+    from cabgrid.operators.quality import unmatched_location_trips as report
+
+    tables = _tables(spark, folder)
+    return report(pipeline.cleaned(tables, JANUARY), tables.zones())
+
+
+def vendor_daily_feed_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Per vendor and day: rows received, rejected, resent, stored-and-forwarded, incomplete."""
+    from cabgrid.operators.quality import vendor_daily_feed_quality as report
+    from cabgrid.schemas import YELLOW_LAYOUT
+    from cabgrid.sources.trips import normalize_trips
+
+    raw = _tables(spark, folder).raw("yellow_trips")
+    return report(normalize_trips(raw, YELLOW_LAYOUT, keep=["store_and_fwd_flag"]), JANUARY)
+
+
+# Analytics --------------------------------------------------------------------------------------
+
+
+def rush_hour_duration(spark: SparkSession, folder: str) -> DataFrame:
+    """Trip-weighted mean duration per borough, 17:00 to 19:00."""
+    from cabgrid.operators.insights import rush_hour_duration as report
+
+    return report(pipeline.hourly(_tables(spark, folder), JANUARY))
+
+
+def rain_p95_uplift(spark: SparkSession, folder: str) -> DataFrame:
+    """Exact p95 duration in wet against dry hours."""
+    from cabgrid.operators.insights import rain_p95_uplift as report
+
+    return report(pipeline.enriched(_tables(spark, folder), JANUARY))
+
+
+def top_named_zones(spark: SparkSession, folder: str) -> DataFrame:
+    """The five busiest pickup zones by average trips per day, with names."""
+    from cabgrid.operators.insights import top_named_zones as report
+
+    tables = _tables(spark, folder)
+    daily = metrics.daily_zone_trips(pipeline.hourly(tables, JANUARY))
+    return report(daily, tables.zones(), JANUARY.n_days)
+
+
+def trip_distance_histogram(spark: SparkSession, folder: str) -> DataFrame:
+    """Trips, duration and fare per borough and distance bin."""
+    from cabgrid.operators.insights import trip_distance_histogram as report
+
+    return report(pipeline.zoned(_tables(spark, folder), JANUARY))
+
+
+def payment_mix_daily(spark: SparkSession, folder: str) -> DataFrame:
+    """Trip and revenue shares by payment type per borough and day."""
+    from cabgrid.operators.insights import payment_mix_daily as report
+
+    return report(pipeline.zoned(_tables(spark, folder), JANUARY))
+
+
+def revenue_refunds_daily(spark: SparkSession, folder: str) -> DataFrame:
+    """Charges, refunds and net revenue per zone and day."""
+    from cabgrid.operators.insights import revenue_refunds_daily as report
+
+    return report(pipeline.zoned(_tables(spark, folder), JANUARY))
+
+
+def od_daily_matrix(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily origin-destination matrix of clean trips."""
+    from cabgrid.operators.insights import od_daily_matrix as report
+
+    return report(pipeline.cleaned_by_day(_tables(spark, folder), JANUARY))
+
+
+def dropoff_hourly_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Arrivals per drop-off zone and hour."""
+    from cabgrid.operators.insights import dropoff_hourly_counts as report
+
+    tables = _tables(spark, folder)
+    return report(pipeline.cleaned(tables, JANUARY), tables.zones())
+
+
+def zone_hour_of_week_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean trips per zone for each hour of the week."""
+    from cabgrid.operators.insights import zone_hour_of_week_profile as report
+
+    return report(pipeline.hourly(_tables(spark, folder), JANUARY), JANUARY)
+
+
+def weather_bucket_demand(spark: SparkSession, folder: str) -> DataFrame:
+    """Demand, duration and speed by temperature band and rain."""
+    from cabgrid.operators.insights import weather_bucket_demand as report
+
+    return report(pipeline.enriched(_tables(spark, folder), JANUARY))
+
+
+def yellow_green_daily_zone(spark: SparkSession, folder: str) -> DataFrame:
+    """Yellow against green demand per zone and day."""
+    from cabgrid.operators.insights import yellow_green_daily_zone as report
+
+    tables = _tables(spark, folder)
+    return report(pipeline.zoned(tables, JANUARY, "yellow"), pipeline.zoned(tables, JANUARY, "green"))
+
+
+def zone_monthly_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per zone summarising the month."""
+    from cabgrid.operators.insights import zone_monthly_summary as report
+
+    return report(pipeline.zoned(_tables(spark, folder), JANUARY))
+
+
+def weather_gap_hours(spark: SparkSession, folder: str) -> DataFrame:
+    """Hours with trips but no usable weather reading."""
+    from cabgrid.operators.insights import weather_gap_hours as report
+
+    tables = _tables(spark, folder)
+    return report(pipeline.cleaned(tables, JANUARY), tables.weather())
+
+
+def borough_speed_by_hour(spark: SparkSession, folder: str) -> DataFrame:
+    """Speed and duration per borough and hour of day, weekdays and weekends apart."""
+    from cabgrid.operators.insights import borough_speed_by_hour as report
+
+    return report(pipeline.zoned(_tables(spark, folder), JANUARY))
+
+
+def zone_daily_share(spark: SparkSession, folder: str) -> DataFrame:
+    """Each zone's share of the day's trips and revenue."""
+    from cabgrid.operators.insights import zone_daily_share as report
+
+    return report(pipeline.hourly(_tables(spark, folder), JANUARY))
+
+
+def city_hourly_demand_weather(spark: SparkSession, folder: str) -> DataFrame:
+    """City-wide demand per hour of January beside the weather."""
+    from cabgrid.operators.insights import city_hourly_demand_weather as report
+
+    tables = _tables(spark, folder)
+    return report(pipeline.cleaned(tables, JANUARY), tables.weather_raw(), JANUARY)
+
+
+def top_routes_daily(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten busiest routes per day, ties kept."""
+    from cabgrid.operators.insights import top_routes_daily as report
+
+    tables = _tables(spark, folder)
+    return report(pipeline.cleaned_by_day(tables, JANUARY), tables.zones())
+
+
+def demand_spike_hours(spark: SparkSession, folder: str) -> DataFrame:
+    """Zone-hours far above the usual count for their hour of the week."""
+    from cabgrid.operators.insights import demand_spike_hours as report
+
+    return report(pipeline.hourly(_tables(spark, folder), JANUARY), JANUARY)
+
+
+def weekday_weekend_duration(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean and exact median duration per borough, weekdays against weekends."""
+    from cabgrid.operators.insights import weekday_weekend_duration as report
+
+    return report(pipeline.zoned(_tables(spark, folder), JANUARY))
+
+
+def borough_hourly_metrics(spark: SparkSession, folder: str) -> DataFrame:
+    """Hourly metrics per borough."""
+    from cabgrid.operators.insights import borough_hourly_metrics as report
+
+    return report(pipeline.zoned(_tables(spark, folder), JANUARY))
+
+
+def approx_distinct_routes_daily(spark: SparkSession, folder: str) -> DataFrame:
+    """Sketch estimates of distinct routes and pickup zones per day."""
+    from cabgrid.operators.insights import approx_distinct_routes_daily as report
+
+    return report(pipeline.cleaned_by_day(_tables(spark, folder), JANUARY))
+
+
+def approx_duration_quantiles_daily(spark: SparkSession, folder: str) -> DataFrame:
+    """Sketch estimates of the daily p50, p90 and p99 duration."""
+    from cabgrid.operators.insights import approx_duration_quantiles_daily as report
+
+    return report(pipeline.cleaned_by_day(_tables(spark, folder), JANUARY))
+
+
+def stratified_trip_sample(spark: SparkSession, folder: str) -> DataFrame:
+    """A reproducible 1% sample of clean trips, the same rate in every borough and day."""
+    from cabgrid.operators.sampling import stratified_sample
+    from cabgrid.schemas import TRIP_COLUMN_NAMES
+
+    return stratified_sample(pipeline.cleaned(_tables(spark, folder), JANUARY), 0.01, seed=42).select(
+        *TRIP_COLUMN_NAMES
+    )

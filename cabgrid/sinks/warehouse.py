@@ -41,3 +41,9 @@ class _dynamic_overwrite:
     def __exit__(self, *exc):
         self.spark.conf.set(self.KEY, self.previous)
         return False
+
+
+def store_quarantine(rejected: DataFrame, path: str) -> DataFrame:
+    """Write rejected trip rows to a folder partitioned by reason and return the stored rows."""
+    rejected.write.mode("errorifexists").partitionBy("reason").parquet(path)
+    return rejected.sparkSession.read.parquet(path)

@@ -19,22 +19,26 @@ def _convert(col: F.Column, source_type: T.DataType, target: T.DataType) -> F.Co
     return col.try_cast(target)
 
 
-def normalize_trips(raw: DataFrame, layout: dict[str, str] = YELLOW_LAYOUT) -> DataFrame:
+def normalize_trips(
+    raw: DataFrame, layout: dict[str, str] = YELLOW_LAYOUT, keep: list[str] | None = None
+) -> DataFrame:
     """Project raw trip rows onto the nine canonical columns with fixed types.
 
     ``layout`` maps each canonical name to its source column.  One output row per
-    input row; other source columns are dropped.  A missing source column is an
-    error rather than a silent NULL column.
+    input row; other source columns are dropped unless named in ``keep``.  A
+    missing source column is an error rather than a silent NULL column.
     """
+    keep = list(keep or [])
     present = {f.name: f.dataType for f in raw.schema.fields}
-    missing = sorted({layout[c] for c, _ in TRIP_COLUMNS} - set(present))
+    missing = sorted(({layout[c] for c, _ in TRIP_COLUMNS} | set(keep)) - set(present))
     if missing:
         raise ValueError(f"trip data lacks required columns: {', '.join(missing)}")
     return raw.select(
         *[
             _convert(F.col(layout[name]), present[layout[name]], dtype).alias(name)
             for name, dtype in TRIP_COLUMNS
-        ]
+        ],
+        *[F.col(c) for c in keep],
     )
 
 

@@ -24,6 +24,33 @@ EXACT_QUERIES = [
     "rolling_7d_dense",
     "daily_rank_change",
     "peak_hour_per_zone_day",
+    "check_dimension_keys",
+    "trip_rejects_by_reason",
+    "out_of_period_trips",
+    "duplicate_trip_groups",
+    "data_quality_daily",
+    "unmatched_location_trips",
+    "vendor_daily_feed_quality",
+    "rush_hour_duration",
+    "rain_p95_uplift",
+    "top_named_zones",
+    "trip_distance_histogram",
+    "payment_mix_daily",
+    "revenue_refunds_daily",
+    "od_daily_matrix",
+    "dropoff_hourly_counts",
+    "zone_hour_of_week_profile",
+    "weather_bucket_demand",
+    "yellow_green_daily_zone",
+    "zone_monthly_summary",
+    "weather_gap_hours",
+    "borough_speed_by_hour",
+    "zone_daily_share",
+    "city_hourly_demand_weather",
+    "top_routes_daily",
+    "demand_spike_hours",
+    "weekday_weekend_duration",
+    "borough_hourly_metrics",
 ]
 
 
