@@ -437,3 +437,18 @@ SELECT borough, pickup_hour, count(*) AS trips_cnt, avg(duration_min) AS avg_dur
        count(*) FILTER (WHERE payment_type = 2) / CAST(count(*) AS DOUBLE) AS cash_share,
        count(DISTINCT zone_id) AS zones
 FROM enriched GROUP BY ALL"""
+
+# Hourly zone rows with every measure; the percentile columns give the band an
+# approximate percentile may fall in: the values at ranks ceil(p*n) -/+ max(1, ceil(n/100)).
+HOURLY_ZONE_METRICS_BANDS_SQL = YELLOW_BASE + """,
+ranked AS (SELECT *, row_number() OVER (PARTITION BY zone_id, pickup_hour ORDER BY duration_min) AS rn,
+                  count(*) OVER (PARTITION BY zone_id, pickup_hour) AS n FROM enriched),
+banded AS (SELECT *, greatest(1, CAST(ceil(n / 100.0) AS BIGINT)) AS tol,
+                  CAST(ceil(n * 50 / 100.0) AS BIGINT) AS r50, CAST(ceil(n * 95 / 100.0) AS BIGINT) AS r95 FROM ranked)
+SELECT zone_id, borough, pickup_hour, dt, count(*) AS trips_cnt, avg(duration_min) AS avg_duration_min,
+       min(duration_min) FILTER (WHERE rn >= r50 - tol) AS p50_lo, max(duration_min) FILTER (WHERE rn <= r50 + tol) AS p50_hi,
+       min(duration_min) FILTER (WHERE rn >= r95 - tol) AS p95_lo, max(duration_min) FILTER (WHERE rn <= r95 + tol) AS p95_hi,
+       avg(speed_kmh) AS avg_speed_kmh, sum(total_amount) AS revenue_usd,
+       count(*) FILTER (WHERE payment_type = 2) / CAST(count(*) AS DOUBLE) AS cash_share,
+       avg(temp_c) AS temp_c, sum(precip_mm) AS precip_mm, max(precip_mm) AS precip_reading
+FROM banded GROUP BY zone_id, borough, pickup_hour, dt"""

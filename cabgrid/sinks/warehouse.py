@@ -47,3 +47,79 @@ def store_quarantine(rejected: DataFrame, path: str) -> DataFrame:
     """Write rejected trip rows to a folder partitioned by reason and return the stored rows."""
     rejected.write.mode("errorifexists").partitionBy("reason").parquet(path)
     return rejected.sparkSession.read.parquet(path)
+
+
+# Hourly mart table -------------------------------------------------------------------------------
+
+
+def create_database(spark, name: str, location: str | None = None) -> None:
+    """Create the warehouse namespace if it is missing."""
+    where = f" LOCATION '{location}'" if location else ""
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {name}{where}")
+
+
+def create_mart_table(spark, table: str, location: str | None = None) -> None:
+    """Create the day-partitioned Parquet mart table if it is missing.
+
+    Twelve columns plus the string partition column ``dt``; the eight
+    measures are DECIMAL(18,4).
+    """
+    from cabgrid.schemas import MART_DDL_COLUMNS
+
+    where = f" LOCATION '{location}'" if location else ""
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({MART_DDL_COLUMNS}) USING parquet PARTITIONED BY (dt){where}")
+
+
+def _in_table_order(rows: DataFrame, table: str) -> DataFrame:
+    """Select the table's columns in its order: inserts bind by position, not by name."""
+    spark = rows.sparkSession
+    columns = [f.name for f in spark.table(table).schema.fields]
+    return rows.select(*columns)
+
+
+def append_mart_partitions(rows: DataFrame, table: str) -> None:
+    """Append mart rows, routing each to its ``dt`` partition, Snappy-compressed.
+
+    Appending a period twice stores its rows twice.
+    """
+    ordered = _in_table_order(rows, table).repartition("dt")
+    ordered.write.mode("append").option("compression", "snappy").insertInto(table)
+
+
+def overwrite_mart_partitions(rows: DataFrame, table: str) -> None:
+    """Replace only the ``dt`` partitions present in ``rows``; other days stay as stored.
+
+    Spark writes the new files to a staging folder and swaps each day folder
+    in at commit, so readers see a day either before or after, never half
+    written, and a rerun replaces each day whole.  Mart rows per day are
+    bounded by zones × 24, so one task per day writes one file.
+    """
+    spark = rows.sparkSession
+    ordered = _in_table_order(rows, table).repartition("dt")
+    with _dynamic_overwrite(spark):
+        ordered.write.mode("overwrite").option("compression", "snappy").insertInto(table, overwrite=True)
+
+
+def top_zones_view_sql(view: str, table: str, k: int = 10) -> str:
+    """SQL of the daily top-``k`` zones view over the stored mart (dt back to a DATE)."""
+    return f"""CREATE OR REPLACE VIEW {view} AS
+SELECT zone_id, borough, dt, trips_day, rank FROM (
+  SELECT zone_id, borough, dt, trips_day, rank() OVER (PARTITION BY dt ORDER BY trips_day DESC) AS rank
+  FROM (SELECT zone_id, borough, CAST(dt AS DATE) AS dt, CAST(sum(trips_cnt) AS BIGINT) AS trips_day
+        FROM {table} GROUP BY zone_id, borough, dt) daily) ranked
+WHERE rank <= {int(k)}"""
+
+
+def publish_top_zones_view(spark, view: str, table: str, k: int = 10) -> DataFrame:
+    """Create or replace the persistent catalog view of the daily top zones over the mart table.
+
+    It reads the stored table, so it covers every day loaded so far, and it
+    lives in the catalog rather than the session.
+    """
+    spark.sql(top_zones_view_sql(view, table, k))
+    return spark.table(view)
+
+
+def register_session_view(df: DataFrame, name: str) -> None:
+    """Expose a DataFrame to SQL within this session only."""
+    df.createOrReplaceTempView(name)

@@ -12,6 +12,11 @@ from cabgrid.sources.dimensions import read_weather, read_weather_raw, read_zone
 from cabgrid.sources.trips import read_trips
 
 
+def table_path(folder: str, name: str) -> str:
+    """Path of table ``name`` in a dataset folder."""
+    return f"{folder.rstrip('/')}/{name}.parquet"
+
+
 @dataclass
 class TripTables:
     """The tables of one dataset folder: ``yellow_trips``, ``green_trips``,
@@ -25,7 +30,7 @@ class TripTables:
         use_wall_clock(self.spark)
 
     def path(self, name: str) -> str:
-        return f"{self.folder}/{name}.parquet"
+        return table_path(self.folder, name)
 
     def raw(self, name: str) -> DataFrame:
         return self.spark.read.parquet(self.path(name))
