@@ -349,3 +349,45 @@ def stratified_trip_sample(spark: SparkSession, folder: str) -> DataFrame:
     return stratified_sample(pipeline.cleaned(_tables(spark, folder), JANUARY), 0.01, seed=42).select(
         *TRIP_COLUMN_NAMES
     )
+
+
+def zone_flow_rank(spark: SparkSession, folder: str) -> DataFrame:
+    """Locations ranked by weighted PageRank over January's pickup-to-drop-off trips."""
+    from cabgrid.operators.flow_rank import zone_flow_rank as report
+
+    tables = _tables(spark, folder)
+    return report(pipeline.cleaned(tables, JANUARY), tables.zones())
+
+
+# Models -------------------------------------------------------------------------------------------
+
+# Held-out days of the model reports: the last week of January 2025.
+HOLDOUT_FROM = "2025-01-25"
+
+
+def zone_demand_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Pickup zones grouped by the shape of their weekly demand."""
+    from cabgrid.models.clusters import zone_demand_clusters as model
+
+    tables = _tables(spark, folder)
+    return model(pipeline.hourly(tables, JANUARY), tables.zones(), JANUARY)
+
+
+def trip_duration_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Per held-out day, the duration model's error beside a route-mean baseline."""
+    from datetime import date
+
+    from cabgrid.models.duration import trip_duration_model as model
+
+    _, _, daily = model(pipeline.enriched(_tables(spark, folder), JANUARY), date.fromisoformat(HOLDOUT_FROM))
+    return daily
+
+
+def zone_hour_demand_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Next-day hourly trip forecasts per zone over the held-out days."""
+    from datetime import date
+
+    from cabgrid.models.forecast import zone_hour_demand_forecast as model
+
+    tables = _tables(spark, folder)
+    return model(pipeline.hourly(tables, JANUARY), tables.weather(), JANUARY, date.fromisoformat(HOLDOUT_FROM))
