@@ -80,7 +80,14 @@ def clean_trips(
     Output: the nine canonical columns plus ``duration_min`` and ``speed_kmh``,
     one row per ride.  Amounts and passenger counts are not checked.
     """
-    return dedup_trips(filter_anomalies(filter_period_whole_days(trips, period), rules))
+    return _dedup_valid(filter_period_whole_days(trips, period), rules)
+
+
+def _dedup_valid(trips: DataFrame, rules: CleaningRules) -> DataFrame:
+    """Plausible rows, deduplicated; duration and speed are recomputed on the survivors
+    so the shuffle carries only the canonical columns."""
+    valid = filter_anomalies(trips, rules).select(*trips.columns)
+    return with_duration_speed(dedup_trips(valid))
 
 
 def clean_trips_as_written(
@@ -90,4 +97,4 @@ def clean_trips_as_written(
     rules: CleaningRules = DEFAULT_RULES,
 ) -> DataFrame:
     """Cleaning with the original job's literal period bound (see :func:`filter_period`)."""
-    return dedup_trips(filter_anomalies(filter_period(trips, from_dt, to_dt), rules))
+    return _dedup_valid(filter_period(trips, from_dt, to_dt), rules)

@@ -5,20 +5,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cabgrid.schemas import CLEAN_TRIP_COLUMN_NAMES
+from cabgrid.schemas import BUSINESS_KEY, CLEAN_TRIP_COLUMN_NAMES
 
 
 def store_clean_trips(clean: DataFrame, path: str, mode: str = "overwrite") -> DataFrame:
     """Write cleaned trips as Parquet partitioned by pickup date and return the stored rows.
 
-    Rows are range-partitioned on the pickup stamp before the write, so each
-    task holds a contiguous slice of time and writes one or two day folders.
-    Unlike hashing on the day, a day holding a third of all trips is still
-    split over many tasks.  A dynamic partition overwrite replaces only the
-    days present in ``clean``.
+    Rows are range-partitioned on the business key, pickup stamp first,
+    before the write, so each task holds a contiguous slice of time and
+    writes one or two day folders.  Unlike hashing on the day, a day holding
+    a third of all trips is still split over many tasks, and since cleaned
+    rows are unique per key even a single busy pickup instant can be split.
+    A dynamic partition overwrite replaces only the days present in ``clean``.
     """
     spark = clean.sparkSession
-    out = clean.repartitionByRange("pickup_ts").withColumn("dt", F.to_date("pickup_ts"))
+    out = clean.repartitionByRange(*BUSINESS_KEY).withColumn("dt", F.to_date("pickup_ts"))
     with _dynamic_overwrite(spark):
         out.write.mode(mode).partitionBy("dt").parquet(path)
     return spark.read.parquet(path).select(*CLEAN_TRIP_COLUMN_NAMES)

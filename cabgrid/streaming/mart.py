@@ -22,7 +22,7 @@ from cabgrid.operators.cleaning import dedup_trips, with_duration_speed
 from cabgrid.operators.enrichment import enrich_trips_by_zone
 from cabgrid.operators.metrics import hourly_zone_metrics_observed, to_mart_rows
 from cabgrid.plans.mart import MartTarget
-from cabgrid.schemas import CLEAN_TRIP_COLUMN_NAMES, YELLOW_LAYOUT
+from cabgrid.schemas import BUSINESS_KEY, CLEAN_TRIP_COLUMN_NAMES, YELLOW_LAYOUT
 from cabgrid.sinks import warehouse
 from cabgrid.streaming.sources import read_trip_stream, start
 
@@ -75,7 +75,7 @@ class MartBatchWriter:
         # Stage the new day contents: the store's day partitions are about to be replaced
         # by rows computed from them.
         staging = f"{self.staging_root}/batch-{batch_id}-{uuid.uuid4().hex[:8]}"
-        merged.repartitionByRange("pickup_ts").write.partitionBy("dt").parquet(staging)
+        merged.repartitionByRange(*BUSINESS_KEY).write.partitionBy("dt").parquet(staging)
         staged = spark.read.parquet(staging)
         with warehouse._dynamic_overwrite(spark):
             staged.write.mode("overwrite").partitionBy("dt").parquet(self.store_path)
