@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what the report queries return.
+"""DuckDB SQL stating what each report query returns, used to test the Spark queries.
 
 Each constant is a complete query over the raw tables registered under their
 own names (``yellow_trips``, ``green_trips``, ``taxi_zones``,

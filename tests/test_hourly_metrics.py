@@ -8,7 +8,7 @@ import math
 import pandas as pd
 import pytest
 
-from cabgrid.plans import reference_sql, reports, warehouse_reports
+from cabgrid.plans import report_sql, reports, warehouse_reports
 from tests.compare import assert_same_rows
 
 EXACT_COLS = ["zone_id", "borough", "pickup_hour", "trips_cnt", "avg_duration_min", "avg_speed_kmh", "revenue_usd", "cash_share", "temp_c"]
@@ -16,7 +16,7 @@ EXACT_COLS = ["zone_id", "borough", "pickup_hour", "trips_cnt", "avg_duration_mi
 
 @pytest.fixture(scope="module")
 def bands(duck_small):
-    return duck_small.execute(reference_sql.HOURLY_ZONE_METRICS_BANDS_SQL).df()
+    return duck_small.execute(report_sql.HOURLY_ZONE_METRICS_BANDS_SQL).df()
 
 
 def _check_band(merged: pd.DataFrame, tol: float = 1e-9):
@@ -74,7 +74,7 @@ def test_mart_load_matches_metrics(spark, small_dir, bands):
 
 def test_view_matches_leaderboard(spark, small_dir, duck_small):
     got = warehouse_reports.top_zones_daily_view(spark, small_dir).toPandas()
-    expected = duck_small.execute(reference_sql.TOP_ZONES_DAILY_SQL).df()
+    expected = duck_small.execute(report_sql.TOP_ZONES_DAILY_SQL).df()
     assert_same_rows(got, expected)
 
 

@@ -1,10 +1,10 @@
-"""Each report query equals its reference SQL, run by DuckDB over the same Parquet tables."""
+"""Each report query equals its DuckDB SQL twin, run over the same Parquet tables."""
 
 from __future__ import annotations
 
 import pytest
 
-from cabgrid.plans import reference_sql, reports
+from cabgrid.plans import report_sql, reports
 from tests.compare import assert_same_rows
 
 EXACT_QUERIES = [
@@ -57,12 +57,12 @@ EXACT_QUERIES = [
 @pytest.mark.parametrize("name", EXACT_QUERIES)
 def test_small_scale(spark, small_dir, duck_small, name):
     actual = getattr(reports, name)(spark, small_dir).toPandas()
-    expected = duck_small.execute(getattr(reference_sql, name.upper() + "_SQL")).df()
+    expected = duck_small.execute(getattr(report_sql, name.upper() + "_SQL")).df()
     assert_same_rows(actual, expected)
 
 
 @pytest.mark.parametrize("name", EXACT_QUERIES)
 def test_odd_rows(spark, odd_dir, duck_odd, name):
     actual = getattr(reports, name)(spark, odd_dir).toPandas()
-    expected = duck_odd.execute(getattr(reference_sql, name.upper() + "_SQL")).df()
+    expected = duck_odd.execute(getattr(report_sql, name.upper() + "_SQL")).df()
     assert_same_rows(actual, expected)
