@@ -108,12 +108,35 @@ def rejected_rows(raw: DataFrame, period: Period, rules: CleaningRules = DEFAULT
     failing = annotated.where(F.col("reason").isNotNull())
     cols = TRIP_COLUMN_NAMES + ["duration_min", "speed_kmh", "dt"]
     versions = trip_versions(annotated.where(F.col("reason").isNull()).select(*cols), cols)
-    duplicates = versions.where(F.col("_duplicates") > 0).select(
+    return failing.select(*cols, "reason").unionByName(_dropped_copies(versions, cols))
+
+
+# Most dropped copies one generated row may stand for before it is split further.
+COPY_CHUNK = 10_000
+
+
+def _dropped_copies(versions: DataFrame, cols: list[str]) -> DataFrame:
+    """One row, reason ``duplicate``, for each copy deduplication drops.
+
+    A version's ``_duplicates`` copies are first cut into chunks of at most
+    ``COPY_CHUNK``; the chunk rows (one per chunk, few) are spread over tasks
+    by their key and chunk number, and only then expanded.  A trip resent
+    millions of times therefore never becomes one huge array or one
+    overloaded task.
+    """
+    n = F.col("_duplicates")
+    chunks = versions.where(n > 0).select(
+        *cols,
+        n.alias("_n"),
+        F.explode(F.sequence(F.lit(0).cast(T.LongType()), ((n - 1) / COPY_CHUNK).cast(T.LongType()))).alias("_chunk"),
+    )
+    spread = chunks.repartition(*BUSINESS_KEY, "_chunk")
+    in_chunk = F.least(F.lit(COPY_CHUNK).cast(T.LongType()), F.col("_n") - F.col("_chunk") * COPY_CHUNK)
+    return spread.select(
         *cols,
         F.lit("duplicate").alias("reason"),
-        F.explode(F.array_repeat(F.lit(0), F.col("_duplicates").cast(T.IntegerType()))).alias("_copy"),
+        F.explode(F.array_repeat(F.lit(0), in_chunk.cast(T.IntegerType()))).alias("_copy"),
     ).drop("_copy")
-    return failing.select(*cols, "reason").unionByName(duplicates)
 
 
 def rejects_by_reason(rejected: DataFrame) -> DataFrame:

@@ -178,3 +178,16 @@ def test_ties_keep_more_than_k(spark):
     )
     got = trends.top_zones_daily(daily).orderBy("rank", "zone_id").collect()
     assert [r.rank for r in got] == list(range(1, 10)) + [10, 10]
+
+
+def test_dropped_copies_are_emitted_in_bounded_chunks(spark):
+    from cabgrid.operators.quality import COPY_CHUNK, _dropped_copies
+
+    # Three made-up versions: none dropped, one dropped, and more than two chunks' worth.
+    big = 2 * COPY_CHUNK + 3
+    rows = [trip(T0 + timedelta(minutes=i), pu=i + 1) + (n,) for i, n in enumerate([0, 1, big])]
+    schema = T.StructType(TRIP_SCHEMA.fields + [T.StructField("_duplicates", T.LongType())])
+    versions = spark.createDataFrame(rows, schema)
+    cols = [f.name for f in TRIP_SCHEMA.fields]
+    got = _dropped_copies(versions, cols).groupBy("pu_location_id", "reason").count().collect()
+    assert {(r.pu_location_id, r.reason): r["count"] for r in got} == {(2, "duplicate"): 1, (3, "duplicate"): big}
