@@ -6,7 +6,7 @@ generation and filters on the bare pickup column reach the Parquet scan.
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -117,3 +117,27 @@ def day_type(date_col: str | Column = "dt") -> Column:
 def iso_day_of_week(ts: str | Column) -> Column:
     """1 = Monday .. 7 = Sunday."""
     return ((F.dayofweek(_col(ts)) + 5) % 7 + 1).cast(T.IntegerType())
+
+
+def hour_ranges(hours: list[datetime]) -> list[tuple[datetime, datetime]]:
+    """Hour starts merged into half-open ``[start, end)`` ranges of consecutive hours."""
+    ranges: list[tuple[datetime, datetime]] = []
+    for h in sorted(set(hours)):
+        if ranges and ranges[-1][1] == h:
+            ranges[-1] = (ranges[-1][0], h + timedelta(hours=1))
+        else:
+            ranges.append((h, h + timedelta(hours=1)))
+    return ranges
+
+
+def in_time_ranges(ranges: list[tuple[datetime, datetime]], ts: str | Column = "pickup_ts") -> Column:
+    """``ts`` inside any of the half-open wall-clock ranges.
+
+    Written as comparisons of the bare column with literals, so the ranges
+    reach the Parquet scan and row groups outside them are skipped.
+    """
+    c = _col(ts)
+    cond = F.lit(False)
+    for lo, hi in ranges:
+        cond = cond | ((c >= _ntz(lo)) & (c < _ntz(hi)))
+    return cond

@@ -1,28 +1,34 @@
 """Keep the hourly zone mart current from trip files as they land.
 
-Each micro-batch is cleaned (period and plausibility rules) and merged into a
-day-partitioned store of deduplicated clean trips; only the days the batch
-touches are rebuilt, first in the store and then in the mart.  Both rebuilds
-replace whole day partitions, so readers never see a half-written day, and
-both are idempotent: a batch replayed after a restart yields the same store
-and mart, so no trip counts twice and late rows still count on their pickup
-hour.  Progress lives in the stream checkpoint.
+Each micro-batch's valid rows (period and plausibility rules) are appended to
+a store of clean trips in a folder of their own, ``batch=<id>/dt=<day>``; a
+replayed batch overwrites its folder, so the store holds every batch once.
+Only the pickup hours the batch touches are then recomputed: their rows are
+read from every batch (the day partitions are pruned and the hour ranges
+reach the Parquet scan), deduplicated across batches, aggregated, and merged
+into the mart, whose touched days are replaced whole.  The work of a batch
+therefore follows the hours it touches, not the size of the days stored, and
+late rows still count on their pickup hour.  Readers never see a half-written
+day, no trip counts twice after a restart, and progress lives in the stream
+checkpoint.  The store gains one folder per batch and day; compacting old
+batch folders of a day into one is a separate maintenance step.
 """
 
 from __future__ import annotations
 
 import uuid
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabgrid.config import DEFAULT_RULES, CleaningRules, Period
-from cabgrid.functions.trip import in_period, passes_rules
+from cabgrid.functions.trip import hour_ranges, in_period, in_time_ranges, passes_rules
 from cabgrid.operators.cleaning import dedup_trips, with_duration_speed
 from cabgrid.operators.enrichment import enrich_trips_by_zone
 from cabgrid.operators.metrics import hourly_zone_metrics_observed, to_mart_rows
 from cabgrid.plans.mart import MartTarget
-from cabgrid.schemas import BUSINESS_KEY, CLEAN_TRIP_COLUMN_NAMES, YELLOW_LAYOUT
+from cabgrid.schemas import TRIP_COLUMN_NAMES, YELLOW_LAYOUT
 from cabgrid.sinks import warehouse
 from cabgrid.streaming.sources import read_trip_stream, start
 
@@ -61,27 +67,39 @@ class MartBatchWriter:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         fresh = with_duration_speed(batch.where(in_period(self.period))).where(passes_rules(self.rules))
-        fresh = fresh.select(*CLEAN_TRIP_COLUMN_NAMES).withColumn("dt", F.to_date("pickup_ts"))
-        # Days of one period: a bounded list, at most the period's length.
-        days = sorted(r.dt.isoformat() for r in fresh.select("dt").distinct().collect())
-        if not days:
+        fresh = fresh.select(*TRIP_COLUMN_NAMES).withColumn("dt", F.to_date("pickup_ts"))
+        batch_path = f"{self.store_path}/batch={batch_id}"
+        # Sorted by pickup within each file, so later hour-range reads skip row groups.
+        fresh.sortWithinPartitions("pickup_ts").write.mode("overwrite").partitionBy("dt").parquet(batch_path)
+        written = read_if_present(spark, batch_path)
+        if written is None:
             return
-        candidates = fresh
-        stored = read_if_present(spark, self.store_path)
-        if stored is not None:
-            stored = stored.where(F.col("dt").isin(days))
-            candidates = stored.select(*CLEAN_TRIP_COLUMN_NAMES, F.col("dt").cast("date")).unionByName(fresh)
-        merged = dedup_trips(candidates.drop("dt")).withColumn("dt", F.to_date("pickup_ts"))
-        # Stage the new day contents: the store's day partitions are about to be replaced
-        # by rows computed from them.
-        staging = f"{self.staging_root}/batch-{batch_id}-{uuid.uuid4().hex[:8]}"
-        merged.repartitionByRange(*BUSINESS_KEY).write.partitionBy("dt").parquet(staging)
-        staged = spark.read.parquet(staging)
-        with warehouse._dynamic_overwrite(spark):
-            staged.write.mode("overwrite").partitionBy("dt").parquet(self.store_path)
-        day_trips = staged.select(*CLEAN_TRIP_COLUMN_NAMES)
-        rows = to_mart_rows(hourly_zone_metrics_observed(enrich_trips_by_zone(day_trips, self.zones), self.weather))
-        warehouse.overwrite_mart_partitions(rows, self.target.table_name)
+        # Hours of one period: a bounded list, at most the period's hours.
+        stamps = written.select(F.date_format("pickup_ts", "yyyy-MM-dd HH:00:00").alias("h")).distinct().collect()
+        hours = sorted(datetime.fromisoformat(r.h) for r in stamps)
+        if not hours:
+            return
+        ranges = hour_ranges(hours)
+        days = sorted({h.date() for h in hours})
+        stored = spark.read.parquet(self.store_path).where(F.col("dt").isin(days))
+        touched = stored.where(in_time_ranges(ranges)).select(*TRIP_COLUMN_NAMES)
+        clean = with_duration_speed(dedup_trips(touched))
+        fresh_rows = to_mart_rows(hourly_zone_metrics_observed(enrich_trips_by_zone(clean, self.zones), self.weather))
+        self._merge(spark, fresh_rows, hours, days, batch_id)
+
+    def _merge(self, spark: SparkSession, fresh_rows: DataFrame, hours: list[datetime], days: list, batch_id: int) -> None:
+        """Replace the touched hours in the mart's touched days; every other stored row stays."""
+        table = self.target.table_name
+        hour_text = [h.strftime("%Y-%m-%d %H:%M:%S") for h in hours]
+        day_text = [d.isoformat() for d in days]
+        mart = spark.table(table).where(F.col("dt").isin(day_text))
+        kept = mart.where(~F.date_format("pickup_hour", "yyyy-MM-dd HH:mm:ss").isin(hour_text))
+        merged = kept.unionByName(fresh_rows.select(*kept.columns))
+        # The new day contents are staged first: the write replaces the very
+        # partitions they were read from.
+        staging = f"{self.staging_root}/mart-{batch_id}-{uuid.uuid4().hex[:8]}"
+        merged.write.parquet(staging)
+        warehouse.overwrite_mart_partitions(spark.read.parquet(staging), table)
 
 
 def start_hourly_mart_stream(
