@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import os
 from dataclasses import dataclass
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,6 +23,7 @@ from cabgrid.config import (
     Period,
     literal_bounds,
 )
+from cabgrid.functions.trip import hour_ranges, in_time_ranges
 from cabgrid.operators.cleaning import clean_trips, clean_trips_as_written
 from cabgrid.operators.enrichment import enrich_trips, enrich_trips_by_zone
 from cabgrid.operators.metrics import daily_zone_trips, hourly_zone_metrics, hourly_zone_metrics_observed, to_mart_rows
@@ -225,7 +227,12 @@ def merge_late_trips(
         .checkpoint(eager=True)
     )
     touched_small = small_side(touched)
-    zoned = enrich_trips_by_zone(clean_trips(received, period), zones)
+    # Hours of one period: a bounded list.  Every copy of a business key shares its
+    # pickup hour, so narrowing to the touched hours before deduplication keeps the
+    # result exact while the shuffle covers those hours only, not the whole period.
+    stamps = touched.select(F.date_format("pickup_hour", "yyyy-MM-dd HH:mm:ss").alias("h")).distinct().collect()
+    ranges = hour_ranges([datetime.fromisoformat(r.h) for r in stamps])
+    zoned = enrich_trips_by_zone(clean_trips(received.where(in_time_ranges(ranges)), period), zones)
     affected = zoned.join(
         touched_small.withColumnRenamed("zone_id", "_z").withColumnRenamed("pickup_hour", "_h"),
         zoned["zone_id"].eqNullSafe(F.col("_z")) & (zoned["pickup_hour"] == F.col("_h")),
