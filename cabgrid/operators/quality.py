@@ -238,3 +238,50 @@ def vendor_daily_feed_quality(raw_with_flag: DataFrame, period: Period, rules: C
         "stored_forward_rows",
         "null_field_rows",
     )
+
+
+def mart_integrity_daily(stored: DataFrame, clean: DataFrame) -> DataFrame:
+    """Checks of the stored hourly mart, one row per day, to run after each load.
+
+    ``stored`` is the mart table (``dt`` a 'yyyy-MM-dd' string), ``clean`` the
+    cleaned trips the load was built from.  Per day: stored rows and distinct
+    zone-hours (equal unless a key repeats), stored trips against clean trips,
+    rows whose percentiles are missing or out of order, rows whose cash share
+    is missing or outside 0..1, and rows without a temperature reading.
+    ``passed`` holds when keys are unique, trips agree and no row breaks a
+    rule; a day present on one side only fails.  Every input is first
+    reduced per day (the mart holds at most zones × 24 rows a day), so the
+    checks cost one pass over the trips.
+    """
+    keyed = stored.groupBy("dt", "zone_id", "pickup_hour").agg(F.count(F.lit(1)).alias("_rows"))
+    keys = keyed.groupBy(F.col("dt").cast(T.DateType()).alias("dt")).agg(
+        F.sum("_rows").cast(T.LongType()).alias("mart_rows"),
+        F.count(F.lit(1)).alias("zone_hours"),
+    )
+    p50, p95, share = F.col("p50_duration_min"), F.col("p95_duration_min"), F.col("cash_share")
+    rules = stored.groupBy(F.col("dt").cast(T.DateType()).alias("dt")).agg(
+        F.sum("trips_cnt").cast(T.LongType()).alias("mart_trips"),
+        F.count_if(p50.isNull() | p95.isNull() | (p50 > p95)).alias("percentile_violations"),
+        F.count_if(share.isNull() | (share < 0) | (share > 1)).alias("share_violations"),
+        F.count_if(F.col("temp_c").isNull()).alias("missing_weather_rows"),
+    )
+    trips = clean.groupBy(pickup_date().alias("dt")).agg(F.count(F.lit(1)).alias("clean_trips"))
+    mart_side = keys.join(rules, "dt")
+    joined = mart_side.join(trips, "dt", "full")
+    zero = F.lit(0).cast(T.LongType())
+    out = joined.select(
+        "dt",
+        *[F.coalesce(F.col(c), zero).alias(c) for c in ("mart_rows", "zone_hours", "mart_trips", "clean_trips")],
+        *[
+            F.coalesce(F.col(c), zero).alias(c)
+            for c in ("percentile_violations", "share_violations", "missing_weather_rows")
+        ],
+    )
+    passed = (
+        (F.col("mart_rows") == F.col("zone_hours"))
+        & (F.col("mart_trips") == F.col("clean_trips"))
+        & (F.col("percentile_violations") == 0)
+        & (F.col("share_violations") == 0)
+        & (F.col("mart_rows") > 0)
+    )
+    return out.withColumn("passed", passed)

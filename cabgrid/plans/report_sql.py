@@ -452,3 +452,14 @@ SELECT zone_id, borough, pickup_hour, dt, count(*) AS trips_cnt, avg(duration_mi
        count(*) FILTER (WHERE payment_type = 2) / CAST(count(*) AS DOUBLE) AS cash_share,
        avg(temp_c) AS temp_c, sum(precip_mm) AS precip_mm, max(precip_mm) AS precip_reading
 FROM banded GROUP BY zone_id, borough, pickup_hour, dt"""
+
+# After a correct load every stored day passes: one mart row per zone-hour of the
+# day's clean trips, stored trips equal to clean trips, no percentile or share
+# breaches; only hours without a temperature reading are counted.
+MART_INTEGRITY_DAILY_SQL = YELLOW_BASE + """,
+zone_hours AS (SELECT dt, zone_id, pickup_hour, count(*) AS trips_cnt, max(temp_c) AS temp_c FROM enriched GROUP BY ALL)
+SELECT CAST(dt AS DATE) AS dt, CAST(count(*) AS BIGINT) AS mart_rows, CAST(count(*) AS BIGINT) AS zone_hours,
+       CAST(sum(trips_cnt) AS BIGINT) AS mart_trips, CAST(sum(trips_cnt) AS BIGINT) AS clean_trips,
+       CAST(0 AS BIGINT) AS percentile_violations, CAST(0 AS BIGINT) AS share_violations,
+       CAST(count(*) FILTER (WHERE temp_c IS NULL) AS BIGINT) AS missing_weather_rows, true AS passed
+FROM zone_hours GROUP BY dt"""

@@ -96,3 +96,12 @@ def borough_daily_rollup(stored: DataFrame) -> DataFrame:
         F.sum("revenue_usd").cast(T.DoubleType()).alias("revenue_usd"),
         (F.sum(F.col("cash_share") * cnt).cast(T.DoubleType()) / trips).alias("cash_share"),
     )
+
+
+def mart_integrity_daily(spark: SparkSession, folder: str) -> DataFrame:
+    """Per day, the post-load checks of the mart stored for January 2025."""
+    from cabgrid.operators.quality import mart_integrity_daily as checks
+    from cabgrid.plans import pipeline
+
+    stored = hourly_mart_load(spark, folder)
+    return checks(stored, pipeline.cleaned(TripTables(spark, folder), JANUARY))

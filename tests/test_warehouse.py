@@ -98,3 +98,33 @@ def test_all_services_totals(spark, small_dir):
     yellow = warehouse_reports.hourly_mart_load(spark, small_dir).agg(F.sum("trips_cnt")).first()[0]
     green = warehouse_reports.green_hourly_mart_load(spark, small_dir).agg(F.sum("trips_cnt")).first()[0]
     assert totals == {"yellow": yellow, "green": green}
+
+
+@pytest.mark.parametrize("which", ["small", "odd"])
+def test_mart_integrity_of_a_correct_load(spark, small_dir, odd_dir, duck_small, duck_odd, which):
+    from cabgrid.plans import report_sql
+    from tests.compare import assert_same_rows
+
+    folder, duck = (small_dir, duck_small) if which == "small" else (odd_dir, duck_odd)
+    got = warehouse_reports.mart_integrity_daily(spark, folder).toPandas()
+    assert_same_rows(got, duck.execute(report_sql.MART_INTEGRITY_DAILY_SQL).df())
+    assert got["passed"].all()
+
+
+def test_mart_integrity_flags_a_damaged_mart(spark, small_dir):
+    from cabgrid.operators.quality import mart_integrity_daily
+    from cabgrid.plans import pipeline
+    from cabgrid.sources.tables import TripTables
+
+    stored = warehouse_reports.hourly_mart_load(spark, small_dir)
+    clean = pipeline.cleaned(TripTables(spark, small_dir), warehouse_reports.JANUARY)
+    # Made-up damage: one stored row of 2025-01-05 written twice, and every 2025-01-07 row
+    # given a cash share above one.
+    repeated = stored.where(F.col("dt") == "2025-01-05").limit(1)
+    bad_share = F.when(F.col("dt") == "2025-01-07", F.lit(1.5).cast("decimal(18,4)")).otherwise(F.col("cash_share"))
+    damaged = stored.unionByName(repeated).withColumn("cash_share", bad_share)
+    rows = {r.dt.isoformat(): r for r in mart_integrity_daily(damaged, clean).collect()}
+    assert not rows["2025-01-05"].passed and rows["2025-01-05"].mart_rows == rows["2025-01-05"].zone_hours + 1
+    assert rows["2025-01-05"].mart_trips > rows["2025-01-05"].clean_trips
+    assert not rows["2025-01-07"].passed and rows["2025-01-07"].share_violations == rows["2025-01-07"].mart_rows
+    assert all(r.passed for d, r in rows.items() if d not in ("2025-01-05", "2025-01-07"))
