@@ -129,6 +129,28 @@ def od_daily_matrix(clean_with_dt: DataFrame) -> DataFrame:
     )
 
 
+def zone_pair_duration_percentiles(clean: DataFrame) -> DataFrame:
+    """Travel times per pickup-to-drop-off location pair over the period.
+
+    Trips, mean distance, mean duration and the exact nearest-rank median and
+    90th percentile of duration.  The percentiles count trips per (pair,
+    duration) first, so a busy pair costs a sort of its distinct durations,
+    never of its trips.
+    """
+    pair = ["pu_location_id", "do_location_id"]
+    main = clean.groupBy(*pair).agg(
+        trip_count().alias("trips"),
+        F.avg("trip_miles").alias("avg_trip_miles"),
+        F.avg("duration_min").alias("avg_duration_min"),
+    )
+    pct = exact_percentiles(clean, pair, "duration_min", {"p50_duration_min": 0.5, "p90_duration_min": 0.9})
+    pct = pct.select(F.col("pu_location_id").alias("_pu"), F.col("do_location_id").alias("_do"), "p50_duration_min", "p90_duration_min")
+    joined = main.join(
+        pct, main["pu_location_id"].eqNullSafe(pct["_pu"]) & main["do_location_id"].eqNullSafe(pct["_do"]), "left"
+    )
+    return joined.select(*pair, "trips", "avg_trip_miles", "avg_duration_min", "p50_duration_min", "p90_duration_min")
+
+
 def dropoff_hourly_counts(clean: DataFrame, zones: DataFrame) -> DataFrame:
     """Arrivals per drop-off zone and drop-off hour; unknown drop-offs share one NULL zone."""
     with_hour = clean.withColumn("dropoff_hour", hour_bucket("dropoff_ts"))

@@ -463,3 +463,13 @@ SELECT CAST(dt AS DATE) AS dt, CAST(count(*) AS BIGINT) AS mart_rows, CAST(count
        CAST(0 AS BIGINT) AS percentile_violations, CAST(0 AS BIGINT) AS share_violations,
        CAST(count(*) FILTER (WHERE temp_c IS NULL) AS BIGINT) AS missing_weather_rows, true AS passed
 FROM zone_hours GROUP BY dt"""
+
+ZONE_PAIR_DURATION_PERCENTILES_SQL = "WITH " + _clean_ctes(YELLOW_CANON) + """
+SELECT pu_location_id, do_location_id, CAST(count(*) AS BIGINT) AS trips, avg(trip_miles) AS avg_trip_miles,
+       avg(duration_min) AS avg_duration_min,
+       min(duration_min) FILTER (WHERE rn * 100 >= 50 * n) AS p50_duration_min,
+       min(duration_min) FILTER (WHERE rn * 100 >= 90 * n) AS p90_duration_min
+FROM (SELECT *, row_number() OVER (PARTITION BY pu_location_id, do_location_id ORDER BY duration_min) AS rn,
+             count(*) OVER (PARTITION BY pu_location_id, do_location_id) AS n
+      FROM clean)
+GROUP BY pu_location_id, do_location_id"""

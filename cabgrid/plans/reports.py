@@ -231,6 +231,13 @@ def od_daily_matrix(spark: SparkSession, folder: str) -> DataFrame:
     return report(pipeline.cleaned_by_day(_tables(spark, folder), JANUARY))
 
 
+def zone_pair_duration_percentiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Exact median and 90th percentile travel time per location pair over January."""
+    from cabgrid.operators.insights import zone_pair_duration_percentiles as report
+
+    return report(pipeline.cleaned(_tables(spark, folder), JANUARY))
+
+
 def dropoff_hourly_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Arrivals per drop-off zone and hour."""
     from cabgrid.operators.insights import dropoff_hourly_counts as report

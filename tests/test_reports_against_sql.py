@@ -38,6 +38,7 @@ EXACT_QUERIES = [
     "payment_mix_daily",
     "revenue_refunds_daily",
     "od_daily_matrix",
+    "zone_pair_duration_percentiles",
     "dropoff_hourly_counts",
     "zone_hour_of_week_profile",
     "weather_bucket_demand",
