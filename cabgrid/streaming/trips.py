@@ -29,14 +29,21 @@ def use_disk_backed_state(spark: SparkSession) -> None:
 # Hourly counts ----------------------------------------------------------------------------------
 
 
-def hourly_zone_counts(valid: DataFrame) -> DataFrame:
+def hourly_zone_counts(valid: DataFrame, max_lateness: str | None = None) -> DataFrame:
     """Trips per pickup location in one-hour event-time windows.
 
-    No watermark: a row is counted in its window however late it arrives.
-    The state holds one entry per (location, hour), which over a month is
-    bounded by locations × hours.
+    Without ``max_lateness`` there is no watermark: a row is counted in its
+    window however late it arrives, and the state holds one entry per
+    (location, hour), bounded by locations × hours of the period.  With it
+    (for example ``"3 days"``) windows older than the watermark are closed
+    and dropped from the state, which bounds it for an endless feed at the
+    price of ignoring rows later than that.
     """
-    w = F.window(F.col("pickup_ts").cast(T.TimestampType()), "1 hour")
+    event = F.col("pickup_ts").cast(T.TimestampType())
+    if max_lateness:
+        valid = valid.withColumn("_event", event).withWatermark("_event", max_lateness)
+        event = F.col("_event")
+    w = F.window(event, "1 hour")
     return valid.groupBy("pu_location_id", w.alias("w")).agg(F.count(F.lit(1)).alias("trips")).select(
         "pu_location_id",
         F.col("w.start").alias("window_start"),
@@ -77,11 +84,16 @@ def start_hourly_zone_counts_stream(
     work_folder: str,
     trigger: dict | None = None,
     max_files_per_trigger: int | None = None,
+    max_lateness: str | None = None,
 ):
-    """Start the live hourly counts; results accumulate under ``work_folder``/counts."""
+    """Start the live hourly counts; results accumulate under ``work_folder``/counts.
+
+    ``max_lateness`` bounds the state as in :func:`hourly_zone_counts`.
+    """
     use_disk_backed_state(spark)
     work = work_folder.rstrip("/")
-    counts = hourly_zone_counts(valid_trips(read_trip_stream(spark, landing, YELLOW_LAYOUT, max_files_per_trigger), period))
+    valid = valid_trips(read_trip_stream(spark, landing, YELLOW_LAYOUT, max_files_per_trigger), period)
+    counts = hourly_zone_counts(valid, max_lateness)
     writer = (
         counts.writeStream.outputMode("update")
         .foreachBatch(KeyedSnapshotWriter(f"{work}/counts"))
