@@ -37,6 +37,23 @@ def rolling_7d_range(hourly: DataFrame, hours: int = ROLLING_HOURS) -> DataFrame
     return hourly.select("zone_id", "pickup_hour", "trips_cnt", F.avg("trips_cnt").over(w).alias("trips_cnt_roll7d"))
 
 
+def rolling_7d_from_mart(stored: DataFrame, period: Period, hours: int = ROLLING_HOURS) -> DataFrame:
+    """The exact ``hours``-hour rolling mean of each zone's hourly trips for a loaded period,
+    read from the stored mart.
+
+    A mean needs the ``hours - 1`` hours before its hour, so the period's day
+    partitions are read together with the days of that history; all other
+    ``dt`` partitions are pruned.  The range frame then ignores rows outside
+    each window.  The result for the period is the same whether the mart was
+    loaded in one run or day by day, as long as the history is stored.
+    """
+    history_start = period.start - timedelta(hours=hours - 1)
+    days = (F.col("dt") >= F.lit(history_start.date().isoformat())) & (F.col("dt") <= F.lit(period.to_dt.isoformat()))
+    hourly = stored.where(days).select("zone_id", "pickup_hour", "trips_cnt")
+    start = F.to_timestamp(F.lit(f"{period.start:%Y-%m-%d %H:%M:%S}"))
+    return rolling_7d_range(hourly, hours).where(F.col("pickup_hour") >= start)
+
+
 def hour_sequence(period: Period) -> F.Column:
     """An array of every hour of the period as TIMESTAMPs (24 per day)."""
     start = period.start

@@ -473,3 +473,8 @@ FROM (SELECT *, row_number() OVER (PARTITION BY pu_location_id, do_location_id O
              count(*) OVER (PARTITION BY pu_location_id, do_location_id) AS n
       FROM clean)
 GROUP BY pu_location_id, do_location_id"""
+
+# The rolling series of the whole month, kept from 8 January on.
+ROLLING_7D_FROM_MART_SQL = (
+    "SELECT * FROM (" + ROLLING_7D_RANGE_SQL + ") WHERE pickup_hour >= TIMESTAMP '2025-01-08 00:00:00'"
+)

@@ -105,3 +105,14 @@ def mart_integrity_daily(spark: SparkSession, folder: str) -> DataFrame:
 
     stored = hourly_mart_load(spark, folder)
     return checks(stored, pipeline.cleaned(TripTables(spark, folder), JANUARY))
+
+
+# A load period that has a week of stored history before it within January.
+AFTER_FIRST_WEEK = Period.of("2025-01-08", "2025-01-31")
+
+
+def rolling_7d_from_mart(spark: SparkSession, folder: str) -> DataFrame:
+    """Rolling 168-hour demand for 8-31 January, read from the mart stored for January 2025."""
+    from cabgrid.operators.trends import rolling_7d_from_mart as rolling
+
+    return rolling(hourly_mart_load(spark, folder), AFTER_FIRST_WEEK)

@@ -128,3 +128,28 @@ def test_mart_integrity_flags_a_damaged_mart(spark, small_dir):
     assert rows["2025-01-05"].mart_trips > rows["2025-01-05"].clean_trips
     assert not rows["2025-01-07"].passed and rows["2025-01-07"].share_violations == rows["2025-01-07"].mart_rows
     assert all(r.passed for d, r in rows.items() if d not in ("2025-01-05", "2025-01-07"))
+
+
+@pytest.mark.parametrize("which", ["small", "odd"])
+def test_rolling_from_the_stored_mart(spark, small_dir, odd_dir, duck_small, duck_odd, which):
+    from cabgrid.plans import report_sql
+    from tests.compare import assert_same_rows
+
+    folder, duck = (small_dir, duck_small) if which == "small" else (odd_dir, duck_odd)
+    got = warehouse_reports.rolling_7d_from_mart(spark, folder).toPandas()
+    assert_same_rows(got, duck.execute(report_sql.ROLLING_7D_FROM_MART_SQL).df())
+
+
+def test_rolling_from_the_mart_reads_only_the_needed_days(spark, small_dir):
+    import contextlib
+    import io
+
+    from cabgrid.config import Period
+    from cabgrid.operators.trends import rolling_7d_from_mart
+
+    stored = warehouse_reports.hourly_mart_load(spark, small_dir)
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        rolling_7d_from_mart(stored, Period.of("2025-01-20", "2025-01-31")).explain("formatted")
+    plan = out.getvalue()
+    assert "PartitionFilters" in plan and "2025-01-13" in plan
