@@ -478,3 +478,25 @@ GROUP BY pu_location_id, do_location_id"""
 ROLLING_7D_FROM_MART_SQL = (
     "SELECT * FROM (" + ROLLING_7D_RANGE_SQL + ") WHERE pickup_hour >= TIMESTAMP '2025-01-08 00:00:00'"
 )
+
+# Exact per-day counts the distinct-route estimates are judged against (within 5%).
+DAILY_DISTINCT_ROUTES_EXACT_SQL = YELLOW_BASE + """
+SELECT dt, count(*) AS trips,
+       count(DISTINCT CASE WHEN pu_location_id IS NOT NULL AND do_location_id IS NOT NULL
+                           THEN (pu_location_id, do_location_id) END) AS distinct_routes,
+       count(DISTINCT pu_location_id) AS distinct_pickup_zones
+FROM enriched GROUP BY dt"""
+
+# Per day and quantile, the smallest and largest duration whose rank lies within
+# max(1, ceil(n/100)) of the nearest rank ceil(p * n): the band an estimate must fall in.
+DAILY_DURATION_QUANTILE_BANDS_SQL = YELLOW_BASE + """,
+ranked AS (SELECT dt, duration_min, row_number() OVER (PARTITION BY dt ORDER BY duration_min) AS rn,
+                  count(*) OVER (PARTITION BY dt) AS n FROM enriched),
+banded AS (SELECT *, greatest(1, CAST(ceil(n / 100.0) AS BIGINT)) AS tol,
+                  CAST(ceil(n * 50 / 100.0) AS BIGINT) AS r50, CAST(ceil(n * 90 / 100.0) AS BIGINT) AS r90,
+                  CAST(ceil(n * 99 / 100.0) AS BIGINT) AS r99 FROM ranked)
+SELECT dt, max(n) AS trips,
+       min(duration_min) FILTER (WHERE rn >= r50 - tol) AS p50_lo, max(duration_min) FILTER (WHERE rn <= r50 + tol) AS p50_hi,
+       min(duration_min) FILTER (WHERE rn >= r90 - tol) AS p90_lo, max(duration_min) FILTER (WHERE rn <= r90 + tol) AS p90_hi,
+       min(duration_min) FILTER (WHERE rn >= r99 - tol) AS p99_lo, max(duration_min) FILTER (WHERE rn <= r99 + tol) AS p99_hi
+FROM banded GROUP BY dt"""
