@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark.sql import functions as F
-
 from cabgrid.config import Period
 from cabgrid.plans import warehouse_reports
 from cabgrid.session import fresh_path
@@ -20,9 +18,8 @@ def test_batches_and_a_replay_equal_one_load(spark, small_dir):
     target.ensure(spark)
     work = fresh_path(spark, "stream-test")
     handler = MartBatchWriter(tables.zones(), tables.weather(), JANUARY, target, f"{work}/store", f"{work}/staging")
-    # Three batches in file order; late rows and resends fall into later batches.
-    numbered = tables.yellow().withColumn("_part", F.monotonically_increasing_id() % 3)
-    batches = [numbered.where(F.col("_part") == i).drop("_part") for i in range(3)]
+    # Every row in one of three batches; resends of a trip may land in different batches.
+    batches = tables.yellow().randomSplit([1.0, 1.0, 1.0], seed=7)
     for i, b in enumerate(batches):
         handler(b, i)
     handler(batches[1], 1)  # a batch replayed after a failure must not count twice
