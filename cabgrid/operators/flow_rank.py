@@ -82,6 +82,8 @@ def zone_flow_rank(clean: DataFrame, zones: DataFrame) -> DataFrame:
     """Locations ranked by weighted PageRank of the trip flow, with zone names."""
     scores = pagerank(flow_edges(clean))
     named = scores.join(small_side(zones.select(F.col("zone_id").alias("node"), "zone_name")), "node", "left")
+    # One row per location (a few hundred), so ranking them in a single partition is cheap;
+    # trip volume never reaches this window.
     w = Window.orderBy(F.desc("score"))
     return named.select(
         F.col("node").cast(T.IntegerType()).alias("zone_id"),
