@@ -360,30 +360,47 @@ def top_routes_daily(clean_with_dt: DataFrame, zones: DataFrame, k: int = 10) ->
 def demand_spike_hours(hourly: DataFrame, period: Period, sigmas: float = 3.0, min_trips: int = 5) -> DataFrame:
     """Zone-hours whose count is far above the zone's usual count for that hour of the week.
 
-    Usual = mean and population standard deviation of the zone's counts at the
-    same weekday and hour across the period, empty hours counting as zero.
+    The usual count of a zone-hour comes from the *other* weeks of the period
+    at the same weekday and hour, empty hours counting as zero: their mean
+    (``expected_trips``) and population standard deviation.  Leaving the hour
+    itself out is what makes a spike detectable: a month holds only four or
+    five hours per weekday-hour, and no value can lie more than sqrt(n - 1) <= 2
+    population standard deviations above the mean of a set of n values it
+    belongs to, so a rule on the joint statistics could never fire.
+
+    Flagged: at least ``min_trips`` trips and more than the other weeks' mean
+    plus ``sigmas`` deviations.  ``z_score`` is (trips_cnt - expected) /
+    deviation, NULL when the other weeks did not vary.  Each window holds the
+    four or five rows of one zone and weekday-hour.
     """
     dense = dense_zone_hours(hourly, period).withColumn("_dow", iso_day_of_week("pickup_hour")).withColumn(
         "_hod", F.hour("pickup_hour")
     )
     w = Window.partitionBy("zone_id", "_dow", "_hod")
+    x = F.col("trips_cnt").cast(T.DoubleType())
     scored = dense.select(
         "zone_id",
         "pickup_hour",
         "trips_cnt",
-        F.avg("trips_cnt").over(w).alias("expected_trips"),
-        F.stddev_pop("trips_cnt").over(w).alias("_sd"),
-    )
-    spikes = scored.where(
-        (F.col("trips_cnt") > F.col("expected_trips") + F.lit(sigmas) * F.col("_sd"))
-        & (F.col("trips_cnt") >= F.lit(min_trips))
+        F.count(F.lit(1)).over(w).alias("_n"),
+        F.sum(x).over(w).alias("_s"),
+        F.sum(x * x).over(w).alias("_q"),
+    ).where(F.col("_n") > 1)
+    others = (F.col("_n") - 1).cast(T.DoubleType())
+    mean_o = (F.col("_s") - x) / others
+    loo = scored.withColumn("expected_trips", mean_o)
+    var_o = (F.col("_q") - x * x) / others - F.col("expected_trips") * F.col("expected_trips")
+    loo = loo.withColumn("_sd", F.sqrt(F.greatest(var_o, F.lit(0.0))))
+    spikes = loo.where(
+        (F.col("trips_cnt") >= F.lit(min_trips))
+        & (x > F.col("expected_trips") + F.lit(sigmas) * F.col("_sd"))
     )
     return spikes.select(
         "zone_id",
         "pickup_hour",
         "trips_cnt",
         "expected_trips",
-        ((F.col("trips_cnt") - F.col("expected_trips")) / F.col("_sd")).alias("z_score"),
+        F.when(F.col("_sd") > 0, (x - F.col("expected_trips")) / F.col("_sd")).alias("z_score"),
     )
 
 

@@ -416,11 +416,17 @@ dense AS (
   SELECT g.zone_id, g.pickup_hour, CAST(coalesce(sum(h.trips_cnt), 0) AS BIGINT) AS trips_cnt
   FROM grid g LEFT JOIN hourly h ON g.zone_id IS NOT DISTINCT FROM h.zone_id AND g.pickup_hour = h.pickup_hour
   GROUP BY g.zone_id, g.pickup_hour),
-scored AS (
-  SELECT *, avg(trips_cnt) OVER w AS m, stddev_pop(trips_cnt) OVER w AS s FROM dense
-  WINDOW w AS (PARTITION BY zone_id, isodow(pickup_hour), hour(pickup_hour)))
-SELECT zone_id, pickup_hour, trips_cnt, m AS expected_trips, (trips_cnt - m) / s AS z_score
-FROM scored WHERE trips_cnt > m + 3 * s AND trips_cnt >= 5"""
+stats AS (
+  SELECT *, count(*) OVER w AS n, sum(CAST(trips_cnt AS DOUBLE)) OVER w AS s,
+         sum(CAST(trips_cnt AS DOUBLE) * CAST(trips_cnt AS DOUBLE)) OVER w AS q
+  FROM dense WINDOW w AS (PARTITION BY zone_id, isodow(pickup_hour), hour(pickup_hour))),
+others AS (
+  SELECT *, (s - trips_cnt) / CAST(n - 1 AS DOUBLE) AS m FROM stats WHERE n > 1),
+spread AS (
+  SELECT *, sqrt(greatest((q - CAST(trips_cnt AS DOUBLE) * trips_cnt) / CAST(n - 1 AS DOUBLE) - m * m, 0)) AS sd
+  FROM others)
+SELECT zone_id, pickup_hour, trips_cnt, m AS expected_trips, CASE WHEN sd > 0 THEN (trips_cnt - m) / sd END AS z_score
+FROM spread WHERE trips_cnt >= 5 AND trips_cnt > m + 3 * sd"""
 
 WEEKDAY_WEEKEND_DURATION_SQL = YELLOW_BASE + """,
 typed AS (SELECT borough, CASE WHEN isodow(dt) IN (6, 7) THEN 'weekend' ELSE 'weekday' END AS day_type, duration_min

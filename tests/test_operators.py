@@ -191,3 +191,16 @@ def test_dropped_copies_are_emitted_in_bounded_chunks(spark):
     cols = [f.name for f in TRIP_SCHEMA.fields]
     got = _dropped_copies(versions, cols).groupBy("pu_location_id", "reason").count().collect()
     assert {(r.pu_location_id, r.reason): r["count"] for r in got} == {(2, "duplicate"): 1, (3, "duplicate"): big}
+
+
+def test_spike_is_judged_against_the_other_weeks(spark):
+    from cabgrid.operators.insights import demand_spike_hours
+
+    # Made-up counts at Wednesday 08:00 over January's five Wednesdays: 2, 3, 2, 3 and then 12.
+    wednesdays = [1, 8, 15, 22, 29]
+    counts = [(24 * (d - 1) + 8, c) for d, c in zip(wednesdays, [2, 3, 2, 3, 12])]
+    got = demand_spike_hours(_hourly(spark, counts), Period.of("2025-01-01", "2025-01-31")).collect()
+    assert len(got) == 1
+    spike = got[0]
+    assert spike.pickup_hour == datetime(2025, 1, 29, 8) and spike.trips_cnt == 12
+    assert spike.expected_trips == 2.5 and abs(spike.z_score - 19.0) < 1e-9
