@@ -204,3 +204,14 @@ def test_spike_is_judged_against_the_other_weeks(spark):
     spike = got[0]
     assert spike.pickup_hour == datetime(2025, 1, 29, 8) and spike.trips_cnt == 12
     assert spike.expected_trips == 2.5 and abs(spike.z_score - 19.0) < 1e-9
+
+
+def test_unmatched_locations_are_reported_per_side(spark):
+    from cabgrid.operators.quality import unmatched_location_trips
+
+    zones = spark.createDataFrame([(1, "Manhattan", "Alpha"), (2, "Queens", "Beta")], "zone_id int, borough string, zone_name string")
+    # Made-up trips: two from an unknown pickup 999, one to an unknown drop-off 777, one fully known.
+    rows = [trip(T0, pu=999, do=1, amount=10.0), trip(T0 + timedelta(minutes=5), pu=999, do=2, amount=5.0),
+            trip(T0, pu=1, do=777, amount=7.0), trip(T0, pu=1, do=2, amount=3.0)]
+    got = {(r.side, r.location_id): (r.trips, r.revenue_usd) for r in unmatched_location_trips(frame(spark, rows), zones).collect()}
+    assert got == {("pickup", 999): (2, 15.0), ("dropoff", 777): (1, 7.0)}
