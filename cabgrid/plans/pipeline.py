@@ -12,7 +12,15 @@ from cabgrid.sources.tables import TripTables
 
 
 def cleaned(tables: TripTables, period: Period, service: str = "yellow", rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
-    """Cleaned trips of one service for the period."""
+    """Cleaned trips of one service for the period.
+
+    Read from the tables' clean-trip store when one is given (yellow trips,
+    default rules); otherwise cleaned and deduplicated from the raw trips.
+    """
+    if tables.clean_path and service == "yellow" and rules == DEFAULT_RULES:
+        from cabgrid.sinks.warehouse import read_clean_trips
+
+        return read_clean_trips(tables.spark, tables.clean_path, period)
     return clean_trips(tables.trips(service), period, rules)
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cabgrid.config import Period
 from cabgrid.schemas import BUSINESS_KEY, CLEAN_TRIP_COLUMN_NAMES
 
 
@@ -25,6 +26,17 @@ def store_clean_trips(clean: DataFrame, path: str, mode: str = "overwrite") -> D
     return spark.read.parquet(path).select(*CLEAN_TRIP_COLUMN_NAMES)
 
 
+def read_clean_trips(spark, path: str, period: Period) -> DataFrame:
+    """Stored clean trips of the period's days, as :func:`store_clean_trips` wrote them.
+
+    The day filter prunes partitions, so only the period's folders are read,
+    and no deduplication runs again: reports over a stored month cost a scan
+    and their own aggregation.  The store must cover the whole period.
+    """
+    days = (F.col("dt") >= F.lit(period.from_dt)) & (F.col("dt") <= F.lit(period.to_dt))
+    return spark.read.parquet(path).where(days).select(*CLEAN_TRIP_COLUMN_NAMES)
+
+
 class _dynamic_overwrite:
     """Within the block, an overwrite replaces only the partitions it writes."""
 

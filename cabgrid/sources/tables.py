@@ -20,10 +20,17 @@ def table_path(folder: str, name: str) -> str:
 @dataclass
 class TripTables:
     """The tables of one dataset folder: ``yellow_trips``, ``green_trips``,
-    ``taxi_zones`` and ``weather_hourly``, each stored as ``<name>.parquet``."""
+    ``taxi_zones`` and ``weather_hourly``, each stored as ``<name>.parquet``.
+
+    ``clean_path`` optionally names a store of cleaned yellow trips written by
+    :func:`cabgrid.sinks.warehouse.store_clean_trips` for the period being
+    reported; the shared pipeline then reads it instead of cleaning and
+    deduplicating the raw trips again for every report.
+    """
 
     spark: SparkSession
     folder: str
+    clean_path: str | None = None
 
     def __post_init__(self) -> None:
         self.folder = self.folder.rstrip("/")
