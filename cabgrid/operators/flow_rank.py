@@ -41,7 +41,10 @@ def pagerank(
     teleport, the fixed point is the normalised solution of the sparse system
     ``y = (1 - d) / N + d * sum_u y(u) w(u, v) / W(u)``, so each step is one
     join and one aggregate with no global term; a single sum normalises at
-    the end.  Iterates until the L1 change of a check falls below ``tol``.
+    the end.  Nodes without inflow are folded into each step by a union with
+    zero contributions rather than a join back to the node list, so a step
+    has a single exchange, that of the map-side combined aggregate.
+    Iterates until the L1 change of a check falls below ``tol``.
     """
     spark = edges.sparkSession
     work_root(spark)  # makes sure a checkpoint folder is set
@@ -53,14 +56,15 @@ def pagerank(
     out_w = edges.groupBy("src").agg(F.sum("w").alias("out_weight"))
     links = edges.join(out_w, "src").select("src", "dst", (F.col("w") / F.col("out_weight")).alias("p")).checkpoint(eager=True)
     base = (1.0 - damping) / n
+    no_inflow = nodes.select("node", F.lit(0.0).alias("c"))
     ranks = nodes.select("node", F.lit(1.0 / n).alias("y"))
 
     def step(r: DataFrame) -> DataFrame:
-        flow = r.join(links, r["node"] == links["src"]).groupBy(F.col("dst").alias("node")).agg(
-            F.sum(F.col("y") * F.col("p")).alias("inflow")
+        inflow = links.join(r, links["src"] == r["node"]).select(
+            links["dst"].alias("node"), (r["y"] * links["p"]).alias("c")
         )
-        return nodes.join(flow, "node", "left").select(
-            "node", (F.lit(base) + F.lit(damping) * F.coalesce(F.col("inflow"), F.lit(0.0))).alias("y")
+        return inflow.unionByName(no_inflow).groupBy("node").agg(
+            (F.lit(base) + F.lit(damping) * F.sum("c")).alias("y")
         )
 
     iterations = 0
