@@ -506,3 +506,12 @@ SELECT dt, max(n) AS trips,
        min(duration_min) FILTER (WHERE rn >= r90 - tol) AS p90_lo, max(duration_min) FILTER (WHERE rn <= r90 + tol) AS p90_hi,
        min(duration_min) FILTER (WHERE rn >= r99 - tol) AS p99_lo, max(duration_min) FILTER (WHERE rn <= r99 + tol) AS p99_hi
 FROM banded GROUP BY dt"""
+
+# The weekly borough figures computed from the trips themselves; the rollup of the stored mart
+# equals them up to the mart's 4-place rounding (at most 0.00005 per stored value).
+BOROUGH_WEEKLY_FROM_TRIPS_SQL = YELLOW_BASE + """
+SELECT borough, CAST(date_trunc('week', dt) AS DATE) AS week_start, count(DISTINCT dt) AS days,
+       count(*) AS trips, sum(total_amount) AS revenue_usd, avg(duration_min) AS avg_duration_min,
+       avg(speed_kmh) AS avg_speed_kmh,
+       count(*) FILTER (WHERE payment_type = 2) / CAST(count(*) AS DOUBLE) AS cash_share
+FROM enriched GROUP BY ALL"""

@@ -116,3 +116,33 @@ def rolling_7d_from_mart(spark: SparkSession, folder: str) -> DataFrame:
     from cabgrid.operators.trends import rolling_7d_from_mart as rolling
 
     return rolling(hourly_mart_load(spark, folder), AFTER_FIRST_WEEK)
+
+
+def borough_weekly_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Per borough and ISO week, the mart stored for January 2025 rolled up for weekly reporting."""
+    return weekly_rollup(hourly_mart_load(spark, folder))
+
+
+def weekly_rollup(stored: DataFrame) -> DataFrame:
+    """Trips, revenue and trip-weighted duration, speed and cash share per borough and ISO week.
+
+    Reads only the stored mart (zones × 24 rows a day), weeks starting on
+    Monday; a week cut by the period's edges covers the days stored.  Works
+    on the stored 4-place decimals and converts to double at the end.
+    """
+    use_wall_clock(stored.sparkSession)
+    cnt = F.col("trips_cnt")
+    trips = F.sum(cnt)
+
+    def weighted(c: str):
+        return (F.sum(F.col(c) * cnt).cast(T.DoubleType()) / trips).alias(c)
+
+    week = F.date_trunc("week", F.col("dt").cast(T.DateType())).cast(T.DateType())
+    return stored.groupBy("borough", week.alias("week_start")).agg(
+        F.countDistinct("dt").alias("days"),
+        trips.cast(T.LongType()).alias("trips"),
+        F.sum("revenue_usd").cast(T.DoubleType()).alias("revenue_usd"),
+        weighted("avg_duration_min"),
+        weighted("avg_speed_kmh"),
+        weighted("cash_share"),
+    )
