@@ -1,4 +1,5 @@
-"""The live hourly counts with a watermark end equal to the batch counts when nothing is too late."""
+"""The live counts and deduplication with a watermark end where the batch versions end when nothing
+arrives too late."""
 
 from __future__ import annotations
 
@@ -32,3 +33,19 @@ def test_watermarked_counts_equal_batch_counts(spark, small_dir):
         F.col("count").alias("trips"),
     )
     assert_same_rows(got.toPandas(), expected.toPandas())
+
+
+def test_watermarked_dedup_keeps_one_row_per_key(spark, small_dir):
+    landing = fresh_path(spark, "landing")
+    raw = spark.read.parquet(f"{small_dir}/yellow_trips.parquet")
+    for part in raw.randomSplit([1.0, 1.0], seed=9):
+        part.coalesce(1).write.mode("append").parquet(landing)
+    work = fresh_path(spark, "dedup")
+    query = trip_streams.start_dedup_stream(
+        spark, landing, JANUARY, work, trigger={"availableNow": True}, max_files_per_trigger=1, max_lateness="3650 days"
+    )
+    query.awaitTermination()
+    got = trip_streams.read_unique_trips(spark, work)
+    key = ["pickup_ts", "dropoff_ts", "pu_location_id", "do_location_id", "total_amount"]
+    valid = filter_anomalies(filter_period_whole_days(TripTables(spark, small_dir).yellow(), JANUARY))
+    assert got.count() == got.select(*key).distinct().count() == valid.select(*key).distinct().count()
