@@ -153,3 +153,32 @@ def test_rolling_from_the_mart_reads_only_the_needed_days(spark, small_dir):
         rolling_7d_from_mart(stored, Period.of("2025-01-20", "2025-01-31")).explain("formatted")
     plan = out.getvalue()
     assert "PartitionFilters" in plan and "2025-01-13" in plan
+
+
+def test_paths_and_period_fall_back_to_the_environment(spark, small_dir, monkeypatch):
+    paths = {
+        "TRIPS_PATH": table_path(small_dir, "yellow_trips"),
+        "ZONES_PATH": table_path(small_dir, "taxi_zones"),
+        "WEATHER_PATH": table_path(small_dir, "weather_hourly"),
+        "FROM_DT": "2025-01-03",
+        "TO_DT": "2025-01-04",
+    }
+    for name, value in paths.items():
+        monkeypatch.setenv(name, value)
+    from_env = mart.load_hourly_mart(spark, target=_target()).toPandas()
+    explicit = _load(spark, small_dir, _target(), "2025-01-03", "2025-01-04").toPandas()
+    assert sorted(from_env["dt"].unique()) == ["2025-01-03", "2025-01-04"]
+    assert_same_rows(from_env, explicit)
+
+
+def test_trips_read_below_a_partitioned_root(spark, small_dir):
+    from cabgrid.session import fresh_path
+    from cabgrid.sources.trips import read_trips
+
+    root = fresh_path(spark, "raw")
+    raw = spark.read.parquet(table_path(small_dir, "yellow_trips"))
+    raw.withColumn("month", F.lit("2025-01")).write.partitionBy("month").parquet(root)
+    trips = read_trips(spark, f"{root}/month=2025-01", base_path=root)
+    assert trips.count() == raw.count()
+    assert trips.columns == ["vendor_id", "pickup_ts", "dropoff_ts", "passenger_count", "trip_miles",
+                             "pu_location_id", "do_location_id", "total_amount", "payment_type"]
