@@ -23,10 +23,6 @@ from cabgrid.session import small_side
 DISTANCE_BIN_LOWER_MILES = [0.0, 1.0, 2.0, 3.0, 5.0, 10.0, 20.0, 50.0]
 
 
-def _weighted_mean(value: str, weight: str = "trips_cnt") -> F.Column:
-    return F.sum(F.col(value) * F.col(weight)) / F.sum(F.col(weight))
-
-
 def rush_hour_duration(hourly: DataFrame, from_hour: int = 17, to_hour: int = 19) -> DataFrame:
     """Trip-weighted mean duration per borough for pickups in ``[from_hour, to_hour)``."""
     h = F.hour("pickup_hour")
