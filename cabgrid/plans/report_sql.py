@@ -485,7 +485,7 @@ ROLLING_7D_FROM_MART_SQL = (
     "SELECT * FROM (" + ROLLING_7D_RANGE_SQL + ") WHERE pickup_hour >= TIMESTAMP '2025-01-08 00:00:00'"
 )
 
-# Exact per-day counts the distinct-route estimates are judged against (within 5%).
+# Exact per-day counts the distinct-route estimates are compared with (within 5%).
 DAILY_DISTINCT_ROUTES_EXACT_SQL = YELLOW_BASE + """
 SELECT dt, count(*) AS trips,
        count(DISTINCT CASE WHEN pu_location_id IS NOT NULL AND do_location_id IS NOT NULL

@@ -193,7 +193,7 @@ def test_dropped_copies_are_emitted_in_bounded_chunks(spark):
     assert {(r.pu_location_id, r.reason): r["count"] for r in got} == {(2, "duplicate"): 1, (3, "duplicate"): big}
 
 
-def test_spike_is_judged_against_the_other_weeks(spark):
+def test_spike_is_measured_against_the_other_weeks(spark):
     from cabgrid.operators.insights import demand_spike_hours
 
     # Made-up counts at Wednesday 08:00 over January's five Wednesdays: 2, 3, 2, 3 and then 12.
