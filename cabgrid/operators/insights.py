@@ -16,7 +16,7 @@ from cabgrid.functions.stats import exact_percentiles
 from cabgrid.functions.trip import day_type, hour_bucket, iso_day_of_week
 from cabgrid.operators.enrichment import join_zones, zone_of
 from cabgrid.operators.metrics import cash_share, trip_count
-from cabgrid.operators.trends import dense_zone_hours, hour_sequence
+from cabgrid.operators.trends import dense_zone_hours, hour_grid
 from cabgrid.session import small_side
 
 # Lower bounds, in miles, of the distance histogram bins; the last bin is open.
@@ -319,7 +319,7 @@ def city_hourly_demand_weather(clean: DataFrame, weather_raw: DataFrame, period:
         F.avg("duration_min").alias("avg_duration_min"),
         F.sum("total_amount").alias("_revenue"),
     )
-    hours = clean.sparkSession.range(1).select(F.explode(hour_sequence(period)).alias("pickup_hour"))
+    hours = hour_grid(clean.sparkSession, period)
     readings = weather_raw.select(
         F.col("time").cast(T.TimestampType()).alias("pickup_hour"),
         F.col("temperature").try_cast(T.DoubleType()).alias("temp_c"),
