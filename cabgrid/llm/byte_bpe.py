@@ -1,8 +1,9 @@
 """Byte-level BPE by distinct words: split, encode each distinct word once, join ids back.
 
 Byte-level BPE never merges across the words of its split pattern, so a text's ids are the
-ids of its words in order.  Each Spark task splits its documents into words, keeps a table of
-the distinct words it has met, encodes only new ones, and puts ids back by word position.
+ids of its words in order.  Each Python worker splits its documents into words, keeps a table of
+the distinct words it has met over all its tasks, encodes only new ones, and puts ids back by word
+position.
 Decoding joins each id to its piece of bytes.
 """
 
@@ -11,7 +12,7 @@ from __future__ import annotations
 import json
 import os
 from collections.abc import Iterable, Iterator
-from functools import cache
+from functools import cache, lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -21,8 +22,8 @@ from pyspark.sql import types as T
 
 # Characters split at a time, which bounds a task's working memory whatever the batch holds.
 CHUNK_CHARS = 4_000_000
-# A task's word table starts afresh beyond this many words; a word may then be encoded again.
-TABLE_WORDS = 1_500_000
+# A worker's word table starts afresh beyond this many words; a word may then be encoded again.
+TABLE_WORDS = 1_000_000
 
 _SPACE, _LETTER, _NUMBER, _OTHER = range(4)
 
@@ -87,10 +88,13 @@ class WordEncoder:
     def __init__(self, tokenizer_json: str) -> None:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a task per core
         from tokenizers import Tokenizer
+        from tokenizers.pre_tokenizers import ByteLevel
 
-        self._tokenizer = Tokenizer.from_str(tokenizer_json)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
+        self._whole, self._words = (Tokenizer.from_str(tokenizer_json) for _ in range(2))
+        for tokenizer in (self._whole, self._words):
+            tokenizer.no_truncation()
+            tokenizer.no_padding()
+        self._words.pre_tokenizer = ByteLevel(add_prefix_space=False, use_regex=False)  # it gets single words
         self._added = [t["content"] for t in json.loads(tokenizer_json).get("added_tokens", [])]
         self._clear()
 
@@ -105,7 +109,7 @@ class WordEncoder:
         if new := [w for w in words if w not in self._rows]:
             self._rows.update(zip(new, range(len(self._rows), len(self._rows) + len(new))))
             blocks = [new[i : i + 1000] for i in range(0, len(new), 1000)]
-            found = self._tokenizer.encode_batch(blocks, is_pretokenized=True, add_special_tokens=False)
+            found = self._words.encode_batch(blocks, is_pretokenized=True, add_special_tokens=False)
             sizes = [np.bincount(x.word_ids, minlength=len(b)) for x, b in zip(found, blocks)]
             self._ids = np.concatenate([self._ids, *(np.array(x.ids, np.int32) for x in found)])
             self._ends = np.append(self._ends, np.cumsum(np.concatenate(sizes)) + self._ends[-1])
@@ -117,7 +121,7 @@ class WordEncoder:
         for text in texts:
             if any(t in text for t in self._added):  # an added token cuts a text before words do
                 parts.append(self._encode_words(todo, sizes))
-                ids = self._tokenizer.encode(text, add_special_tokens=False).ids
+                ids = self._whole.encode(text, add_special_tokens=False).ids
                 parts.append(np.array(ids, np.int32))
                 sizes.append(np.array([len(ids)], np.int64))
                 todo, chars = [], 0
@@ -158,6 +162,12 @@ class WordEncoder:
         return ids
 
 
+@lru_cache(maxsize=1)
+def word_encoder(tokenizer_json: str) -> WordEncoder:
+    """The encoder of this process, so that tasks on one worker share its table."""
+    return WordEncoder(tokenizer_json)
+
+
 @cache
 def _byte_letters() -> dict[str, int]:
     """The letter that stands for each byte in a byte-level vocabulary, and that byte."""
@@ -211,7 +221,7 @@ def encode(docs: DataFrame, tokenizer_json: str, text: str = "text", ids: str =
     spec = docs.sparkSession.sparkContext.broadcast(tokenizer_json)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordEncoder(spec.value)
+        encoder = word_encoder(spec.value)
         for batch in batches:
             for part in slices(batch):
                 flat, ends = encoder.encode([t or "" for t in part.column(text).to_pylist()])

@@ -19,17 +19,22 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cabgrid.llm.byte_bpe import WordEncoder, slices
+from cabgrid.llm.byte_bpe import slices, word_encoder
 
 BLOCK_IDS = 1_000_000
 END_ID = 0
 _HEADER = struct.Struct("<4sIIII")  # mark, documents, first new symbol, rules, symbols
 _MARK = b"RPR1"
 _SYMBOLS = 1 << 16  # symbols are stored in two bytes where ids allow it
-_ROUNDS = 6
+_HASH_BITS = 18
+_ROUNDS = 5
 _LEAST = 8  # a pair is replaced if it occurs so often
 
 
+def _slot(pairs: np.ndarray) -> np.ndarray:
+    return (pairs.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - _HASH_BITS)
+
+
 def _pair_up(ids: np.ndarray, last: np.ndarray, base: int, room: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Replace frequent pairs; returns the symbols left, which of them end a document, and the rules."""
     rules = np.zeros((0, 2), np.int64)
@@ -42,9 +47,14 @@ def _pair_up(ids: np.ndarray, last: np.ndarray, base: int, room: int) -> tuple[n
         often = np.sort(often[np.argsort(-counts[often], kind="stable")[:share]])
         if not len(often):
             break
-        chosen = pairs[often]
-        at = np.minimum(np.searchsorted(chosen, keys), len(chosen) - 1)
-        here = np.flatnonzero(chosen[at] == keys)
+        # Look pairs up by hash. Of pairs with the same hash one is taken and the others wait for a later round.
+        slots = np.full(1 << _HASH_BITS, -1, np.int32)
+        slots[_slot(pairs[often])] = np.arange(len(often))
+        chosen = pairs[often[np.sort(slots[slots >= 0])]]
+        slots[_slot(chosen)] = np.arange(len(chosen))
+        at = slots[_slot(keys)]
+        here = np.flatnonzero(at >= 0)
+        here = here[chosen[at[here]] == keys[here]]
         # Of pairs that overlap, every other one is replaced, from the left.
         run = np.cumsum(np.diff(here, prepend=-2) != 1) - 1
         first = np.flatnonzero(np.diff(run, prepend=-1))
@@ -124,7 +134,7 @@ def write_token_files(docs: DataFrame, tokenizer_json: str, path: str, doc_id: s
     spec = docs.sparkSession.sparkContext.broadcast(tokenizer_json)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, shard, number = WordEncoder(spec.value), TaskContext.get().partitionId(), 0
+        encoder, shard, number = word_encoder(spec.value), TaskContext.get().partitionId(), 0
         names: list[np.ndarray] = []
         parts: list[np.ndarray] = []
         sizes: list[np.ndarray] = []
