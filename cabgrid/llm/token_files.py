@@ -27,7 +27,7 @@ _HEADER = struct.Struct("<4sIIII")  # mark, documents, first new symbol, rules,
 _MARK = b"RPR1"
 _SYMBOLS = 1 << 16  # symbols are stored in two bytes where ids allow it
 _HASH_BITS = 18
-_ROUNDS = 5
+_ROUNDS = 4
 _LEAST = 8  # a pair is replaced if it occurs so often
 
 
