@@ -13,26 +13,57 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SPAN = 12
-# The words of a window that count. No single replaced word is counted by all three masks.
-MASKS = ((0, 1, 3, 4, 6, 7, 9, 10), (1, 2, 4, 5, 7, 8, 10, 11), (0, 2, 3, 5, 6, 8, 9, 11))
+# The words of a window that count, as the places of pairs of words. The first mask ignores every third word, the
+# second four in a row; over all windows, any single word is ignored by some.
+MASKS = ((0, 3, 6, 9), (0, 2, 8, 10))
 OVERLAP = 16  # words compared around a meeting
 AGREEING = 0.8
-# Benchmark windows broadcast at a time; a larger benchmark takes more passes over the documents.
-WINDOWS_AT_ONCE = 1_000_000
+BEFORE = OVERLAP - SPAN  # words needed before a window to compare those that end with it
+# Benchmark windows broadcast at a time, of some 250 bytes; a larger benchmark takes more passes over the documents.
+WINDOWS_AT_ONCE = 200_000
+# Windows made from one row. Each window's row has a copy of the row's words, so rows must be short.
+STRETCH = 32
 
 
 def _words(text: str) -> Column:
-    """Lower-case runs of letters and digits."""
-    plain = F.regexp_replace(F.lower(F.col(text)), r"[^\p{L}\p{N}]+", " ")
-    return F.split(F.trim(plain), " ")
+    """Hashes of a text's words, which are its lower-case runs of letters and digits."""
+    found = F.split(F.lower(F.col(text)), r"[^\p{L}\p{N}]+")
+    return F.transform(F.filter(found, lambda w: w != ""), lambda w: F.xxhash64(w))
 
 
-def _windows(rows: DataFrame) -> DataFrame:
-    """A row for each window and mask of ``words``: adds ``at``, its first word, and ``seed``."""
-    last = F.size("words") - SPAN
-    seeds = [F.xxhash64(F.lit(n), *(F.get("words", F.col("at") + i) for i in mask)) for n, mask in enumerate(MASKS)]
-    spread = rows.where(last >= 0).select("*", F.explode(F.sequence(F.lit(0), last)).alias("at"))
-    return spread.select("*", F.explode(F.array(*seeds)).alias("seed"))
+def _windows(rows: DataFrame, words: Column) -> DataFrame:
+    """A row for each window of ``words`` and each mask.
+
+    Adds ``at``, the window's first word, ``seed``, the hash of the words that the mask counts, and ``part``, a
+    stretch of the words in which the window's surroundings start at ``place``.
+    """
+
+    def stretches(words: Column) -> Column:
+        last = F.size(words["padded"]) - BEFORE - SPAN
+        return F.transform(
+            F.when(last >= 0, F.sequence(F.lit(0), last, F.lit(STRETCH))),
+            lambda at: F.struct(
+                at.alias("start"),
+                F.least(last - at + 1, F.lit(STRETCH)).alias("windows"),
+                F.slice(words["padded"], at + 1, BEFORE + STRETCH + OVERLAP).alias("part"),
+                F.slice(words["pairs"], at + 1, STRETCH + SPAN).alias("pairs"),
+                last.alias("last"),
+            ),
+        )
+
+    def seed(number: int) -> Column:
+        return F.xxhash64(F.lit(number), *(F.get("pairs", F.col("place") + i) for i in MASKS[number]))
+
+    # What loops use passes through a lambda, which makes it once for each text and not once for each round.
+    once = lambda value, use: F.flatten(F.transform(F.array(value), use))
+    padded = lambda w: F.concat(F.array_repeat(F.lit(None).cast("long"), BEFORE), w)
+    pairs = lambda w: F.zip_with(w, F.slice(w, 2, F.size(w)), lambda a, b: F.xxhash64(a, b))
+    both = lambda w: F.struct(padded(w).alias("padded"), pairs(w).alias("pairs"))
+    cut = once(words, lambda w: once(both(w), stretches))
+    found = rows.select("*", F.inline(cut)).withColumn("n_words", F.col("last") + SPAN)
+    found = found.select("*", F.explode(F.sequence(F.lit(0), F.col("windows") - 1)).alias("place"))
+    found = found.select("*", F.explode(F.array(*map(seed, range(len(MASKS))))).alias("seed"))
+    return found.select(*rows.columns, "n_words", "seed", "part", "place", (F.col("start") + F.col("place")).alias("at"))
 
 
 def find_passages(
@@ -50,34 +81,24 @@ def find_passages(
     happens in the document and ``agreeing`` the most places that agree.  Texts and items that are
     null or have fewer than ``SPAN`` words take no part.  Rows that repeat give one result.
     """
-    items = benchmark.select(F.col(item_id).alias("item_id"), _words(item_text).alias("words")).distinct()
-    seeds = _windows(items).select("seed", "item_id", F.col("at").alias("item_at"), F.xxhash64("words").alias("item"))
+    around = F.slice("part", F.col("place") + 1, BEFORE + OVERLAP)
+    items = benchmark.select(F.col(item_id).alias("item_id"), F.col(item_text).alias("item")).distinct()
+    seeds = _windows(items, _words("item")).select("seed", "item_id", "n_words", around.alias("item_words"))
+    texts = docs.select(F.col(doc_id).alias("doc_id"), F.xxhash64(text).alias("text_hash"), F.col(text).alias("text"))
+    windows = _windows(texts, _words("text")).select("doc_id", "text_hash", "at", "seed", "part", "place")
     blocks = max(1, -(-seeds.count() // WINDOWS_AT_ONCE))
-    texts = docs.select(
-        F.col(doc_id).alias("doc_id"), F.xxhash64(text).alias("text_hash"), _words(text).alias("words")
-    )
-    windows = _windows(texts)
-    # Words from OVERLAP - SPAN before the window to OVERLAP after its start.
-    before = OVERLAP - SPAN
-    around = [F.get("words", F.col("at") + i) for i in range(-before, OVERLAP)]
-    hits = reduce(
-        DataFrame.union,
-        (
-            windows.join(F.broadcast(seeds.where(F.pmod("seed", F.lit(blocks)) == n)), "seed").select(
-                "doc_id", "text_hash", "item_id", "item", "at", "item_at", F.array(*around).alias("around")
-            )
-            for n in range(blocks)
-        ),
-    )
-    there = [F.get("words", F.col("item_at") + i) for i in range(-before, OVERLAP)]
-    same = [F.coalesce((F.get("around", F.lit(i)) == w).cast("int"), F.lit(0)) for i, w in enumerate(there)]
-    total = lambda columns: reduce(Column.__add__, columns)
-    agreeing = F.greatest(total(same[before:]), total(same[:OVERLAP]))
-    needed = F.ceil(F.least(F.size("words"), F.lit(OVERLAP)) * AGREEING)
+    parts = [seeds] if blocks == 1 else [seeds.where(F.pmod("seed", F.lit(blocks)) == n) for n in range(blocks)]
+    hits = reduce(DataFrame.union, (windows.join(F.broadcast(part), "seed") for part in parts))
+    places = F.zip_with(around, "item_words", lambda a, b: F.coalesce((a == b).cast("int"), F.lit(0)))
+
+    def agreeing(first: int) -> Column:
+        return F.aggregate(F.slice("places", first + 1, OVERLAP), F.lit(0), lambda total, same: total + same)
+
+    needed = F.ceil(F.least("n_words", F.lit(OVERLAP)) * AGREEING)
     return (
-        hits.join(items.withColumn("item", F.xxhash64("words")), ["item_id", "item"])
-        .select("doc_id", "text_hash", "item_id", "at", agreeing.alias("agreeing"), needed.alias("needed"))
-        .where("agreeing >= needed")
+        hits.select("doc_id", "text_hash", "item_id", "at", "n_words", places.alias("places"))
+        .withColumn("agreeing", F.greatest(agreeing(0), agreeing(BEFORE)))
+        .where(F.col("agreeing") >= needed)
         .groupBy("doc_id", "text_hash", "item_id")
         .agg(F.min("at").alias("word"), F.max("agreeing").alias("agreeing"))
     )
