@@ -21,9 +21,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # Characters split at a time, which bounds a task's working memory whatever the batch holds.
-CHUNK_CHARS = 4_000_000
+CHUNK_CHARS = 2_000_000
 # A worker's word table starts afresh beyond this many words; a word may then be encoded again.
-TABLE_WORDS = 1_000_000
+TABLE_WORDS = 700_000
 
 _SPACE, _LETTER, _NUMBER, _OTHER = range(4)
 

@@ -194,7 +194,7 @@ def fingerprint_links(prints: DataFrame, max_bits: int = 4) -> DataFrame:
 
     # Few bytes become many rows here, so their partitions must not be merged by size before that.
     tasks = int(prints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    distinct = prints.select("fingerprint").repartition(tasks, "fingerprint").distinct()
+    distinct = prints.select("fingerprint").distinct().repartition(tasks, "fingerprint")
     spreaded = distinct.mapInArrow(spread, "anchor long, fingerprint long, home boolean")
     dealt = spreaded.repartition("anchor").sortWithinPartitions("anchor")
     return dealt.mapInArrow(compare, "a long, b long")
