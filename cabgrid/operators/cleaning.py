@@ -44,15 +44,14 @@ def filter_anomalies(df: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> Dat
 def _survivor_struct(columns: list[str]) -> F.Column:
     """Ordering struct: the survivor columns ascending with NULLs last, then every other column.
 
-    ``min`` over it picks the survivor; the trailing columns only carry the row.
+    ``min`` over it picks the survivor; the trailing columns only carry the row.  Each column
+    is in it once, since the struct is what the deduplication shuffles.
     """
     fields: list[F.Column] = []
     for c in SURVIVOR_ORDER:
         if c in columns:
-            fields.append(F.col(c).isNull().alias(f"_{c}_missing"))
-            fields.append(F.col(c).alias(f"_{c}_order"))
-    fields.extend(F.col(c).alias(c) for c in columns)
-    return F.struct(*fields)
+            fields += [F.col(c).isNull().alias(f"_{c}_missing"), F.col(c).alias(c)]
+    return F.struct(*fields, *(F.col(c).alias(c) for c in columns if c not in SURVIVOR_ORDER))
 
 
 def dedup_trips(df: DataFrame, key: list[str] = BUSINESS_KEY) -> DataFrame:

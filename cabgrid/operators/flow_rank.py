@@ -44,10 +44,12 @@ def pagerank(
     the end.  Nodes without inflow are folded into each step by a union with
     zero contributions rather than a join back to the node list, so a step
     has a single exchange, that of the map-side combined aggregate.
-    Iterates until the L1 change of a check falls below ``tol``.
+    Iterates until the L1 change of a check falls below ``tol``, and raises an error if
+    ``max_iter`` steps are not enough.
     """
     spark = edges.sparkSession
     work_root(spark)  # makes sure a checkpoint folder is set
+    edges = edges.checkpoint(eager=True)  # one row per location pair; the trips behind it are read once
     nodes = edges.select(F.col("src").alias("node")).union(edges.select(F.col("dst").alias("node"))).distinct()
     nodes = nodes.checkpoint(eager=True)
     n = nodes.count()
@@ -78,6 +80,8 @@ def pagerank(
         ranks = nxt
         if change is not None and change < tol:
             break
+    else:
+        raise RuntimeError(f"the ranks still change by {change} after {iterations} steps; raise max_iter or tol")
     total = ranks.agg(F.sum("y")).first()[0]
     return ranks.select("node", (F.col("y") / F.lit(total)).alias("score"))
 

@@ -353,7 +353,7 @@ def top_routes_daily(clean_with_dt: DataFrame, zones: DataFrame, k: int = 10) ->
     )
 
 
-def demand_spike_hours(hourly: DataFrame, period: Period, sigmas: float = 3.0, min_trips: int = 5) -> DataFrame:
+def demand_spike_hours(hourly: DataFrame, period: Period, sigmas: int = 3, min_trips: int = 5) -> DataFrame:
     """Zone-hours whose count is far above the zone's usual count for that hour of the week.
 
     The usual count of a zone-hour comes from the *other* weeks of the period
@@ -382,21 +382,28 @@ def demand_spike_hours(hourly: DataFrame, period: Period, sigmas: float = 3.0, m
         F.sum(x).over(w).alias("_s"),
         F.sum(x * x).over(w).alias("_q"),
     ).where(F.col("_n") > 1)
+    # In whole numbers, so that a count equal to the limit is never returned:
+    # x > m + k * sd  <=>  (n * x - sum) > 0 and its square > k * k * (n * squares - sum * sum), over the n others.
+    n = F.col("_n") - 1
+    count = F.col("trips_cnt")
+    rest, squares = F.col("_s").cast("long") - count, F.col("_q").cast("long") - count * count
+    above, spread = n * count - rest, n * squares - rest * rest
     others = (F.col("_n") - 1).cast(T.DoubleType())
     mean_o = (F.col("_s") - x) / others
     loo = scored.withColumn("expected_trips", mean_o)
     var_o = (F.col("_q") - x * x) / others - F.col("expected_trips") * F.col("expected_trips")
-    loo = loo.withColumn("_sd", F.sqrt(F.greatest(var_o, F.lit(0.0))))
+    loo = loo.withColumn("_sd", F.sqrt(F.greatest(var_o, F.lit(0.0)))).withColumn("_varies", spread > 0)
     spikes = loo.where(
         (F.col("trips_cnt") >= F.lit(min_trips))
-        & (x > F.col("expected_trips") + F.lit(sigmas) * F.col("_sd"))
+        & (above > 0)
+        & (above * above > F.lit(sigmas * sigmas) * spread)
     )
     return spikes.select(
         "zone_id",
         "pickup_hour",
         "trips_cnt",
         "expected_trips",
-        F.when(F.col("_sd") > 0, (x - F.col("expected_trips")) / F.col("_sd")).alias("z_score"),
+        F.when(F.col("_varies"), (x - F.col("expected_trips")) / F.col("_sd")).alias("z_score"),
     )
 
 

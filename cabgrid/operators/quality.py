@@ -47,12 +47,15 @@ def _key_problems(df: DataFrame, dimension: str, key: str, off_hour: bool) -> Da
 def check_dimension_keys(zones_raw: DataFrame, weather_raw: DataFrame) -> DataFrame:
     """One row per problem of the zone lookup and weather series; no rows means a load may run.
 
-    Problems: ``null_key``, ``repeated_key`` (a key on more than one row) and,
+    Problems: ``null_key`` (also one that can't be read as a number or a time), ``repeated_key`` (a key on more than one row) and,
     for weather, ``off_hour`` (a stamp with nonzero minutes, seconds or fraction).
     """
-    zones = _key_problems(zones_raw.select(F.col("LocationID")), "zones", "LocationID", off_hour=False)
+    # Keys are compared as the joins see them: in a CSV file, 161 and 0161 are one zone.
+    zones = _key_problems(
+        zones_raw.select(F.col("LocationID").try_cast("int").alias("LocationID")), "zones", "LocationID", off_hour=False
+    )
     weather = _key_problems(
-        weather_raw.select(F.col("time").cast(T.TimestampNTZType()).alias("time")), "weather", "time", off_hour=True
+        weather_raw.select(F.col("time").try_cast(T.TimestampNTZType()).alias("time")), "weather", "time", off_hour=True
     )
     return zones.unionByName(weather).select(*_PROBLEM_COLUMNS)
 

@@ -29,6 +29,7 @@ from cabgrid.operators.enrichment import enrich_trips, enrich_trips_by_zone
 from cabgrid.operators.metrics import daily_zone_trips, hourly_zone_metrics, hourly_zone_metrics_observed, to_mart_rows
 from cabgrid.operators.quality import require_clean_dimensions
 from cabgrid.operators.trends import top_zones_daily
+from cabgrid.plans.pipeline import UNMEASURED
 from cabgrid.schemas import YELLOW_LAYOUT
 from cabgrid.session import use_wall_clock
 from cabgrid.sinks import warehouse
@@ -93,7 +94,7 @@ def build_mart_rows(
     trips: DataFrame, zones: DataFrame, weather: DataFrame, period: Period
 ) -> DataFrame:
     """Stored mart rows for one period: clean, zone, aggregate, then attach the hour's weather."""
-    zoned = enrich_trips_by_zone(clean_trips(trips, period), zones)
+    zoned = enrich_trips_by_zone(clean_trips(trips.drop(*UNMEASURED), period), zones)
     return to_mart_rows(hourly_zone_metrics_observed(zoned, weather))
 
 
@@ -123,7 +124,7 @@ def load_hourly_mart(
     trips = read_trips(spark, inputs.trips_path, layout, base_path)
     rows = build_mart_rows(trips, normalize_zones(zones_raw), normalize_weather(weather_raw), period)
     target.ensure(spark)
-    warehouse.overwrite_mart_partitions(rows, target.table_name)
+    warehouse.overwrite_mart_partitions(rows, target.table_name, period.day_strings())
     warehouse.publish_top_zones_view(spark, target.view_name, target.table_name)
     return spark.table(target.table_name)
 

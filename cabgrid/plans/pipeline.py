@@ -11,8 +11,19 @@ from cabgrid.operators.metrics import hourly_zone_metrics_literal_precip, hourly
 from cabgrid.sources.tables import TripTables
 
 
-def cleaned(tables: TripTables, period: Period, service: str = "yellow", rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
-    """Cleaned trips of one service for the period.
+# Columns that no hourly measure uses. Rows that differ in them alone give the same measures, so
+# they need not be read or take part in deduplication.
+UNMEASURED = ("vendor_id", "passenger_count")
+
+
+def cleaned(
+    tables: TripTables,
+    period: Period,
+    service: str = "yellow",
+    rules: CleaningRules = DEFAULT_RULES,
+    without: tuple[str, ...] = (),
+) -> DataFrame:
+    """Cleaned trips of one service for the period, leaving out the columns in ``without``.
 
     Read from the tables' clean-trip store when one is given (yellow trips,
     default rules); otherwise cleaned and deduplicated from the raw trips.
@@ -20,8 +31,8 @@ def cleaned(tables: TripTables, period: Period, service: str = "yellow", rules:
     if tables.clean_path and service == "yellow" and rules == DEFAULT_RULES:
         from cabgrid.sinks.warehouse import read_clean_trips
 
-        return read_clean_trips(tables.spark, tables.clean_path, period)
-    return clean_trips(tables.trips(service), period, rules)
+        return read_clean_trips(tables.spark, tables.clean_path, period).drop(*without)
+    return clean_trips(tables.trips(service).drop(*without), period, rules)
 
 
 def enriched(tables: TripTables, period: Period, service: str = "yellow") -> DataFrame:
@@ -29,19 +40,19 @@ def enriched(tables: TripTables, period: Period, service: str = "yellow") -> Dat
     return enrich_trips(cleaned(tables, period, service), tables.zones(), tables.weather())
 
 
-def zoned(tables: TripTables, period: Period, service: str = "yellow") -> DataFrame:
+def zoned(tables: TripTables, period: Period, service: str = "yellow", without: tuple[str, ...] = ()) -> DataFrame:
     """Cleaned trips with pickup hour, date and zone, without weather."""
-    return enrich_trips_by_zone(cleaned(tables, period, service), tables.zones())
+    return enrich_trips_by_zone(cleaned(tables, period, service, without=without), tables.zones())
 
 
 def hourly(tables: TripTables, period: Period, service: str = "yellow") -> DataFrame:
     """Hourly zone metrics as the original job computes them (precipitation summed per trip)."""
-    return hourly_zone_metrics_literal_precip(zoned(tables, period, service), tables.weather())
+    return hourly_zone_metrics_literal_precip(zoned(tables, period, service, UNMEASURED), tables.weather())
 
 
 def hourly_observed(tables: TripTables, period: Period, service: str = "yellow") -> DataFrame:
     """Hourly zone metrics with the hour's observed precipitation."""
-    return hourly_zone_metrics_observed(zoned(tables, period, service), tables.weather())
+    return hourly_zone_metrics_observed(zoned(tables, period, service, UNMEASURED), tables.weather())
 
 
 def cleaned_by_day(tables: TripTables, period: Period, service: str = "yellow") -> DataFrame:

@@ -426,7 +426,10 @@ spread AS (
   SELECT *, sqrt(greatest((q - CAST(trips_cnt AS DOUBLE) * trips_cnt) / CAST(n - 1 AS DOUBLE) - m * m, 0)) AS sd
   FROM others)
 SELECT zone_id, pickup_hour, trips_cnt, m AS expected_trips, CASE WHEN sd > 0 THEN (trips_cnt - m) / sd END AS z_score
-FROM spread WHERE trips_cnt >= 5 AND trips_cnt > m + 3 * sd"""
+FROM spread WHERE trips_cnt >= 5 AND (n - 1) * trips_cnt > s - trips_cnt
+  -- trips_cnt > m + 3 * sd, in whole numbers
+  AND ((n - 1) * trips_cnt - (s - trips_cnt)) ** 2
+      > 9 * ((n - 1) * (q - CAST(trips_cnt AS DOUBLE) * trips_cnt) - (s - trips_cnt) ** 2)"""
 
 WEEKDAY_WEEKEND_DURATION_SQL = YELLOW_BASE + """,
 typed AS (SELECT borough, CASE WHEN isodow(dt) IN (6, 7) THEN 'weekend' ELSE 'weekday' END AS day_type, duration_min

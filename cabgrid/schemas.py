@@ -38,8 +38,6 @@ GREEN_LAYOUT: dict[str, str] = {
     "dropoff_ts": "lpep_dropoff_datetime",
 }
 
-LAYOUTS = {"yellow": YELLOW_LAYOUT, "green": GREEN_LAYOUT}
-
 # A ride has no id; its identity is this business key.  NULLs compare equal.
 BUSINESS_KEY = ["pickup_ts", "dropoff_ts", "pu_location_id", "do_location_id", "total_amount"]
 

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cabgrid.config import Period
 from cabgrid.schemas import BUSINESS_KEY, CLEAN_TRIP_COLUMN_NAMES
+from cabgrid.session import work_root
 
 
 def store_clean_trips(clean: DataFrame, path: str, mode: str = "overwrite") -> DataFrame:
@@ -37,23 +40,28 @@ def read_clean_trips(spark, path: str, period: Period) -> DataFrame:
     return spark.read.parquet(path).where(days).select(*CLEAN_TRIP_COLUMN_NAMES)
 
 
-class _dynamic_overwrite:
-    """Within the block, an overwrite replaces only the partitions it writes."""
+@contextmanager
+def _settings(spark, **values: str):
+    """Session settings, dots written as ``__``, that hold within the block only."""
+    names = {key: f"spark.sql.{key.replace('__', '.')}" for key in values}
+    before = {name: spark.conf.get(name) for name in names.values()}
+    try:
+        for key, name in names.items():
+            spark.conf.set(name, values[key])
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
 
-    KEY = "spark.sql.sources.partitionOverwriteMode"
 
-    def __init__(self, spark):
-        self.spark = spark
-        self.previous = None
+def _dynamic_overwrite(spark):
+    """Within the block, an overwrite replaces only the partitions it writes."""
+    return _settings(spark, sources__partitionOverwriteMode="dynamic")
 
-    def __enter__(self):
-        self.previous = self.spark.conf.get(self.KEY, "static")
-        self.spark.conf.set(self.KEY, "dynamic")
-        return self
 
-    def __exit__(self, *exc):
-        self.spark.conf.set(self.KEY, self.previous)
-        return False
+def _snappy(spark):
+    """Within the block, Parquet is written with Snappy; an insert takes the codec from the session alone."""
+    return _settings(spark, parquet__compression__codec="snappy")
 
 
 def store_quarantine(rejected: DataFrame, path: str) -> DataFrame:
@@ -96,21 +104,32 @@ def append_mart_partitions(rows: DataFrame, table: str) -> None:
     Appending a period twice stores its rows twice.
     """
     ordered = _in_table_order(rows, table).repartition("dt")
-    ordered.write.mode("append").option("compression", "snappy").insertInto(table)
+    with _snappy(rows.sparkSession):
+        ordered.write.mode("append").insertInto(table)
 
 
-def overwrite_mart_partitions(rows: DataFrame, table: str) -> None:
-    """Replace only the ``dt`` partitions present in ``rows``; other days stay as stored.
+def overwrite_mart_partitions(rows: DataFrame, table: str, days: list[str] | None = None) -> None:
+    """Replace the ``dt`` partitions present in ``rows``, and empty those of ``days`` that have no rows.
 
-    Spark writes the new files to a staging folder and swaps each day folder
-    in at commit, so readers see a day either before or after, never half
-    written, and a rerun replaces each day whole.  Mart rows per day are
-    bounded by zones × 24, so one task per day writes one file.
+    Other days stay as stored.  At commit Spark removes a day's old folder before it moves the new one in,
+    so the day can be absent for a moment; a rerun after a stop there writes it again.  Mart rows per day
+    are bounded by zones × 24, so one task per day writes one file.  ``rows`` are checkpointed first if
+    ``days`` are given, so that finding their days does not compute them twice.
     """
     spark = rows.sparkSession
+    if days is not None:
+        work_root(spark)
+        rows = rows.checkpoint()
     ordered = _in_table_order(rows, table).repartition("dt")
-    with _dynamic_overwrite(spark):
-        ordered.write.mode("overwrite").option("compression", "snappy").insertInto(table, overwrite=True)
+    with _dynamic_overwrite(spark), _snappy(spark):
+        ordered.write.mode("overwrite").insertInto(table, overwrite=True)
+    if days is not None:
+        stored = {row["dt"] for row in spark.table(table).where(F.col("dt").isin(days)).select("dt").distinct().collect()}
+        present = {row["dt"] for row in rows.select("dt").distinct().collect()}
+        fields = [f for f in spark.table(table).schema if f.name != "dt"]
+        nothing = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()})" for f in fields)
+        for day in sorted(stored - present):
+            spark.sql(f"INSERT OVERWRITE {table} PARTITION (dt = '{day}') SELECT {nothing} WHERE false")
 
 
 def top_zones_view_sql(view: str, table: str, k: int = 10) -> str:

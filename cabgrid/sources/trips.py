@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -50,11 +54,26 @@ def read_trips(
 ) -> DataFrame:
     """Read trip Parquet files (a file, a folder of monthly files, or a list) as canonical trips.
 
-    ``base_path`` is the dataset root when ``path`` points inside a partitioned
+    Files may differ in column order, number types and further columns; one that lacks a required
+    column is an error that names it.  ``base_path`` is the dataset root when ``path`` points inside a partitioned
     folder tree, so partition columns are still discovered.
     """
     reader = spark.read
     if base_path:
         reader = reader.option("basePath", base_path)
-    paths = [path] if isinstance(path, str) else list(path)
-    return normalize_trips(reader.parquet(*paths), layout)
+    found = reader.parquet(*([path] if isinstance(path, str) else path))
+    files = sorted(found.inputFiles())
+    if len(files) < 2:
+        return normalize_trips(found, layout)
+    # Months differ in columns and number types, so files are read together only with others like them.
+    names = [unquote(f) for f in files]
+    with ThreadPoolExecutor(16) as pool:
+        schemas = list(pool.map(lambda name: reader.parquet(name).schema, names))
+    alike: dict[str, list[str]] = {}
+    for name, schema in zip(names, schemas):
+        if missing := sorted(set(layout.values()) - set(schema.names)):
+            raise ValueError(f"trip data lacks required columns: {', '.join(missing)} in {name}")
+        alike.setdefault(schema.json(), []).append(name)
+    if len(alike) == 1:
+        return normalize_trips(found, layout)
+    return reduce(DataFrame.unionByName, (normalize_trips(reader.parquet(*group), layout) for group in alike.values()))
