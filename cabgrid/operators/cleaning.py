@@ -42,16 +42,15 @@ def filter_anomalies(df: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> Dat
 
 
 def _survivor_struct(columns: list[str]) -> F.Column:
-    """Ordering struct: the survivor columns ascending with NULLs last, then every other column.
+    """Ordering struct: the survivor columns, then every other column, each ascending with NULLs last.
 
-    ``min`` over it picks the survivor; the trailing columns only carry the row.  Each column
-    is in it once, since the struct is what the deduplication shuffles.
+    ``min`` over it picks the survivor.  Each column is in it once, since the struct is what the
+    deduplication shuffles.
     """
     fields: list[F.Column] = []
-    for c in SURVIVOR_ORDER:
-        if c in columns:
-            fields += [F.col(c).isNull().alias(f"_{c}_missing"), F.col(c).alias(c)]
-    return F.struct(*fields, *(F.col(c).alias(c) for c in columns if c not in SURVIVOR_ORDER))
+    for c in [c for c in SURVIVOR_ORDER if c in columns] + [c for c in columns if c not in SURVIVOR_ORDER]:
+        fields += [F.col(c).isNull().alias(f"_{c}_missing"), F.col(c).alias(c)]
+    return F.struct(*fields)
 
 
 def dedup_trips(df: DataFrame, key: list[str] = BUSINESS_KEY) -> DataFrame:

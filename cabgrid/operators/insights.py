@@ -460,3 +460,29 @@ def approx_duration_quantiles_daily(clean_with_dt: DataFrame, accuracy: int = 10
         F.col("_q")[1].alias("p90_duration_min"),
         F.col("_q")[2].alias("p99_duration_min"),
     )
+
+
+def airport_trips_daily(clean_with_dt: DataFrame, airports: DataFrame) -> DataFrame:
+    """Trips from and to each airport per day, with mean duration, distance and fare.
+
+    ``airports`` has one row per airport (``airport_id``, ``airport_name``).  A trip between two airports
+    counts at both, and one within an airport once in each direction.  ``flat_rate_share`` is the share of
+    trips charged the airport flat fare, rate code 2.
+    """
+    ends = F.array(
+        F.struct(F.lit("from").alias("direction"), F.col("pu_location_id").alias("airport_id")),
+        F.struct(F.lit("to").alias("direction"), F.col("do_location_id").alias("airport_id")),
+    )
+    flat = F.when(F.col("RatecodeID") == 2, 1.0).otherwise(0.0)
+    return (
+        clean_with_dt.select("dt", "duration_min", "trip_miles", "fare_amount", flat.alias("flat"), F.inline(ends))
+        .join(small_side(airports), "airport_id")
+        .groupBy("dt", "airport_id", "direction", "airport_name")
+        .agg(
+            trip_count().alias("trips"),
+            F.avg("duration_min").alias("avg_duration_min"),
+            F.avg("trip_miles").alias("avg_trip_miles"),
+            F.avg("fare_amount").alias("avg_fare_usd"),
+            F.avg("flat").alias("flat_rate_share"),
+        )
+    )

@@ -9,6 +9,7 @@ and returns a lazy DataFrame; nothing is collected.  The period is January
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cabgrid.config import DEFAULT_FROM_DT, DEFAULT_TO_DT, Period
 from cabgrid.operators import cleaning, metrics, trends
@@ -398,3 +399,17 @@ def zone_hour_demand_forecast(spark: SparkSession, folder: str) -> DataFrame:
 
     tables = _tables(spark, folder)
     return model(pipeline.hourly(tables, JANUARY), tables.weather(), JANUARY, date.fromisoformat(HOLDOUT_FROM))
+
+
+def airport_trips_daily(spark: SparkSession, folder: str) -> DataFrame:
+    """Trips from and to each airport per day of January, with duration, distance and fare."""
+    from cabgrid.operators.cleaning import clean_trips
+    from cabgrid.operators.enrichment import with_pickup_buckets
+    from cabgrid.operators.insights import airport_trips_daily as report
+    from cabgrid.sources.trips import normalize_trips
+
+    tables = _tables(spark, folder)
+    trips = normalize_trips(tables.raw("yellow_trips"), keep=["fare_amount", "RatecodeID"])
+    airports = tables.raw("taxi_zones").where("service_zone = 'Airports'")
+    names = airports.select(F.col("LocationID").cast("int").alias("airport_id"), F.col("Zone").alias("airport_name"))
+    return report(with_pickup_buckets(clean_trips(trips, JANUARY)), names)
