@@ -1,6 +1,6 @@
 """Toxicity scores by weak supervision.
 
-Many voters, each a word of a lexicon or a pattern, say whether a text looks toxic.  A generative label
+Many voters, each a word of a lexicon, a word stem or a pattern, say whether a text looks toxic.  A generative label
 model works out from how voters agree how often each fires on toxic and on other texts, and which of them
 only repeat one another.  Its posterior labels train a linear classifier, which scores all texts.
 """
@@ -8,6 +8,7 @@ only repeat one another.  Its posterior labels train a linear classifier, which
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
@@ -18,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cabgrid.llm.byte_bpe import schema_with, slices, with_column
+from cabgrid.session import fresh_path
 
 # Insults and contempt in the languages of the corpus; words that fit it are added from the labelled texts.
 LEXICON = (
@@ -34,34 +36,64 @@ PATTERNS = (
 # Labelled texts that the model is fitted on, at most; those with the smallest hashes are taken.
 SAMPLE_TEXTS = 20_000
 LEARNED_WORDS = 64
+# Compounding languages spread an insult over many words with one stem: how long stems are, and how many
+# different words with some learned stem a text needs for each of the stems' joint votes.
+STEM_LETTERS = range(3, 8)
+STEM_WORDS = (3, 5)
 _WORD = re.compile(r"[^\W\d_]+")
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Words and patterns with their weights in the linear classifier."""
+    """Words, stems and patterns with the weights of their votes in the linear classifier."""
 
     words: tuple[str, ...]
+    stems: tuple[str, ...]
     patterns: tuple[str, ...]
     weights: tuple[float, ...]
     bias: float
 
 
+def words_and_stems(text: str) -> list[str]:
+    """The different words of a text, and with a star the stems that two or more of them have."""
+    words = set(_WORD.findall(text.lower()))
+    stems = Counter(w[:n] for n in STEM_LETTERS for w in words if len(w) > n)
+    return [*words, *(f"{stem}*" for stem, n in stems.items() if n > 1)]
+
+
 class Voters:
-    """One vote for each word and each pattern: whether a text has it."""
+    """One vote for each word, pattern and stem, and joint ones for texts with many words of any stem."""
 
-    def __init__(self, words: Iterable[str], patterns: Iterable[str]) -> None:
+    def __init__(self, words: Iterable[str], patterns: Iterable[str], stems: Iterable[str] = ()) -> None:
         self._words = {w: i for i, w in enumerate(words)}
         self._patterns = [re.compile(p) for p in patterns]
+        self._stems = {s: i for i, s in enumerate(stems, len(self._words) + len(self._patterns))}
+        self._lengths = sorted({len(s) for s in self._stems})
+        self._joint = len(self._words) + len(self._patterns) + len(self._stems)
 
     def __len__(self) -> int:
-        return len(self._words) + len(self._patterns)
+        return self._joint + len(STEM_WORDS)
 
     def votes(self, text: str | None) -> list[int]:
         """Which voters fire on ``text``."""
         lower = (text or "").lower()
-        found = [self._words[w] for w in self._words.keys() & set(_WORD.findall(lower))]
-        return found + [i for i, p in enumerate(self._patterns, len(self._words)) if p.search(lower)]
+        words = set(_WORD.findall(lower))
+        found = [self._words[w] for w in self._words.keys() & words]
+        found += [i for i, p in enumerate(self._patterns, len(self._words)) if p.search(lower)]
+        stems = Counter(s for n in self._lengths for w in words if (s := w[:n]) in self._stems and len(w) > n)
+        found += [self._stems[s] for s, n in stems.items() if n > 1]
+        return found + [i for i, least in enumerate(STEM_WORDS, self._joint) if stems.total() >= least]
+
+
+def _distinct_signs(signs: list[str], most: int) -> tuple[list[str], list[str]]:
+    """Words and stems out of ``signs``, the strongest first, none of which is part of another's stem."""
+    words: list[str] = []
+    stems: list[str] = []
+    for sign in sorted(signs, key=lambda s: not s.endswith("*")):
+        plain = sign.removesuffix("*")
+        if not any(plain.startswith(s) or sign.endswith("*") and s.startswith(plain) for s in stems):
+            (stems if sign.endswith("*") else words).append(plain)
+    return words[:most], stems[:most]
 
 
 def posterior_labels(votes: np.ndarray, share: float) -> np.ndarray:
@@ -117,26 +149,40 @@ def _fit_linear(features: np.ndarray, labels: np.ndarray, penalty: float = 1.0)
 def learn(labelled: DataFrame, text: str = "text", label: str = "toxic", sample_texts: int = SAMPLE_TEXTS) -> ToxicityModel:
     """Fit the model on rows with a ``text`` and a ``label`` of 0 or 1; others take no part.
 
-    At most ``sample_texts`` texts are used.  Without rows of both labels all texts score the same.
+    At most ``sample_texts`` different texts are used; a repeated text counts once, as toxic if any of its
+    rows is.  Without rows of both labels all texts score the same.
     """
+    spark = labelled.sparkSession
     rows = labelled.select(F.xxhash64(text).alias("hash"), F.col(text).alias("text"), F.col(label).cast("int").alias("label"))
     rows = rows.where("text is not null and label in (0, 1)")
-    limit = rows.select("hash").orderBy("hash").limit(sample_texts).agg(F.max("hash"), F.count("*"), F.lit(0)).first()
-    sample = rows.where(F.col("hash") <= F.lit(limit[0]))
+    last = rows.select("hash").distinct().orderBy("hash").limit(sample_texts).agg(F.max("hash")).first()[0]
+    path = fresh_path(spark, "toxicity-sample")
+    chosen = rows.where(F.col("hash") <= F.lit(last)).groupBy("hash").agg(F.min("text").alias("text"), F.max("label").alias("label"))
+    chosen.write.parquet(path)
+    sample = spark.read.parquet(path)
     total, toxic = sample.agg(F.count("*"), F.coalesce(F.sum("label"), F.lit(0))).first()
     if not 0 < toxic < total:
-        return ToxicityModel((), (), (), 20.0 if toxic else -20.0)
-    # Words that toxic texts have far more often than chance allows.
-    seen = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(r"\p{L}+"), F.lit(0)))
-    counts = sample.select("label", F.explode(seen).alias("word")).groupBy("word").agg(F.count("*").alias("n"), F.sum("label").alias("t"))
+        return ToxicityModel((), (), (), (), 20.0 if toxic else -20.0)
+
+    def signs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch):
+                found = pa.array([words_and_stems(t.as_py()) for t in part.column("text")], pa.list_(pa.string()))
+                yield pa.RecordBatch.from_arrays([part.column("label"), found], ["label", "signs"])
+
+    # Words and stems that toxic texts have far more often than chance allows.
+    seen = sample.select("text", "label").mapInArrow(signs, "label int, signs array<string>")
+    counts = seen.select("label", F.explode("signs").alias("sign")).groupBy("sign").agg(F.count("*").alias("n"), F.sum("label").alias("t"))
     share = toxic / total
     surplus = (F.col("t") - F.col("n") * share) / F.sqrt(F.col("n") * share * (1 - share) + 1)
     strong = counts.where((F.col("t") > 0.5 * F.col("n")) & (F.col("t") >= 5)).withColumn("z", surplus).where("z > 6")
-    learned = [r["word"] for r in strong.orderBy(F.desc("z"), "word").limit(LEARNED_WORDS).collect()]
+    # Several signs say the same, such as a stem and a shorter one, so more of them are looked through.
+    ranked = strong.orderBy(F.desc("z"), F.desc(F.length("sign")), "sign").limit(16 * LEARNED_WORDS).collect()
+    learned, stems = _distinct_signs([r["sign"] for r in ranked], LEARNED_WORDS)
     words = tuple(dict.fromkeys([*LEXICON, *learned]))
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        voters = Voters(words, PATTERNS)
+        voters = Voters(words, PATTERNS, stems)
         for batch in batches:
             found = [voters.votes(t.as_py()) for t in batch.column("text")]
             yield pa.RecordBatch.from_arrays([pa.array(found, pa.list_(pa.int32()))], ["votes"])
@@ -144,12 +190,12 @@ def learn(labelled: DataFrame, text: str = "text", label: str = "toxic", sample_
     # Texts with the same votes are counted together, so that only distinct votes reach the driver.
     counted = sample.select("text").mapInArrow(run, "votes array<int>")
     counted = counted.select(F.sort_array("votes").alias("votes")).groupBy("votes").count().orderBy("votes").collect()
-    votes = np.zeros((len(counted), len(words) + len(PATTERNS)))
+    votes = np.zeros((len(counted), len(Voters(words, PATTERNS, stems))))
     for i, row in enumerate(counted):
         votes[i, row["votes"]] = 1
     votes = np.repeat(votes, [r["count"] for r in counted], axis=0)
     weights = _fit_linear(votes, posterior_labels(votes, share))
-    return ToxicityModel(words, PATTERNS, tuple(weights[:-1].tolist()), float(weights[-1]))
+    return ToxicityModel(words, tuple(stems), PATTERNS, tuple(weights[:-1].tolist()), float(weights[-1]))
 
 
 def score(docs: DataFrame, model: ToxicityModel, text: str = "text", name: str = "score") -> DataFrame:
@@ -158,7 +204,7 @@ def score(docs: DataFrame, model: ToxicityModel, text: str = "text", name: str =
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         m = shared.value
-        voters = Voters(m.words, m.patterns)
+        voters = Voters(m.words, m.patterns, m.stems)
         for batch in batches:
             for part in slices(batch):
                 found = [voters.votes(t.as_py()) if m.weights else [] for t in part.column(text)]

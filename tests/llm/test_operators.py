@@ -281,3 +281,22 @@ def test_languages_are_told_apart_by_compression(spark, docs):
     kept = language_id.drop_unclear(table, learned)
     assert kept.columns == table.columns and {600, 601, 602} <= {r["doc_id"] for r in kept.collect()}
     assert language_id.learn_dictionaries(table.limit(0)) == {}
+
+
+def test_toxicity_learns_stems_that_insults_share(spark):
+    """Made-up words: toxic texts have three or more that begin with "grolm", in ever other compounds."""
+    rng = random.Random(5)
+    word = lambda: "".join(rng.choice("abdeiknorstu") for _ in range(6))
+    rows = []
+    for i in range(600):
+        toxic = int(i % 6 == 0)
+        special = [f"grolm{word()}" for _ in range(6 if toxic else i % 5 == 0)]
+        rows.append((" ".join([word() for _ in range(20)] + special), toxic))
+    model = toxicity.learn(spark.createDataFrame(rows[:500] + rows[:50], "text string, toxic int"))
+    assert "grolm" in model.stems
+    scored = toxicity.score(spark.createDataFrame(rows[500:], "text string, toxic int"), model).collect()
+    assert all((r["score"] >= 0.3) == bool(r["toxic"]) for r in scored)
+
+
+def test_signs_within_a_stem_are_left_out():
+    assert toxicity._distinct_signs(["grolmab", "grolm*", "gro*", "grolma*", "fool"], 9) == (["fool"], ["grolm"])
