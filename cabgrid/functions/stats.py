@@ -32,20 +32,23 @@ def exact_percentiles(
     value_col: str,
     probs: dict[str, float],
     count_col: str | None = None,
+    parts: Sequence[Column] = (),
+    totals: Sequence[Column] = (),
 ) -> DataFrame:
     """One row per group with the exact nearest-rank percentile for each name in ``probs``.
 
     NULL values are ignored, as a percentile aggregate does.  Grouping treats
     NULL keys as one group.  With ``count_col`` the group's number of non-NULL
-    values is returned too.
+    values is returned too.  ``parts`` are aggregates taken per distinct value and
+    ``totals`` combine them to further measures of the group, so that these and
+    the percentiles come from one pass over ``df``.
     """
     g = list(group_cols)
-    counts = df.where(F.col(value_col).isNotNull()).groupBy(*g, value_col).agg(F.count(F.lit(1)).alias("_cnt"))
+    counts = df.where(F.col(value_col).isNotNull()).groupBy(*g, value_col).agg(F.count(F.lit(1)).alias("_cnt"), *parts)
     by_group = Window.partitionBy(*g)
     running = by_group.orderBy(value_col).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     ranked = counts.select(
-        *g,
-        value_col,
+        "*",
         F.sum("_cnt").over(running).alias("_cum"),
         F.sum("_cnt").over(by_group).alias("_n"),
     )
@@ -55,4 +58,4 @@ def exact_percentiles(
     ]
     if count_col:
         aggs.append(F.max("_n").alias(count_col))
-    return ranked.groupBy(*g).agg(*aggs)
+    return ranked.groupBy(*g).agg(*aggs, *totals)

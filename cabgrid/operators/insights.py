@@ -133,18 +133,26 @@ def zone_pair_duration_percentiles(clean: DataFrame) -> DataFrame:
     duration) first, so a busy pair costs a sort of its distinct durations,
     never of its trips.
     """
-    pair = ["pu_location_id", "do_location_id"]
-    main = clean.groupBy(*pair).agg(
-        trip_count().alias("trips"),
-        F.avg("trip_miles").alias("avg_trip_miles"),
-        F.avg("duration_min").alias("avg_duration_min"),
-    )
-    pct = exact_percentiles(clean, pair, "duration_min", {"p50_duration_min": 0.5, "p90_duration_min": 0.9})
-    pct = pct.select(F.col("pu_location_id").alias("_pu"), F.col("do_location_id").alias("_do"), "p50_duration_min", "p90_duration_min")
-    joined = main.join(
-        pct, main["pu_location_id"].eqNullSafe(pct["_pu"]) & main["do_location_id"].eqNullSafe(pct["_do"]), "left"
+    return exact_percentiles(
+        clean,
+        ["pu_location_id", "do_location_id"],
+        "duration_min",
+        {"p50_duration_min": 0.5, "p90_duration_min": 0.9},
+        parts=[F.sum("trip_miles").alias("_miles")],
+        totals=[
+            F.sum("_cnt").alias("trips"),
+            (F.sum("_miles") / F.sum("_cnt")).alias("avg_trip_miles"),
+            (F.sum(F.col("duration_min") * F.col("_cnt")) / F.sum("_cnt")).alias("avg_duration_min"),
+        ],
+    ).select(
+        "pu_location_id",
+        "do_location_id",
+        "trips",
+        "avg_trip_miles",
+        "avg_duration_min",
+        "p50_duration_min",
+        "p90_duration_min",
     )
-    return joined.select(*pair, "trips", "avg_trip_miles", "avg_duration_min", "p50_duration_min", "p90_duration_min")
 
 
 def dropoff_hourly_counts(clean: DataFrame, zones: DataFrame) -> DataFrame:
@@ -156,51 +164,20 @@ def dropoff_hourly_counts(clean: DataFrame, zones: DataFrame) -> DataFrame:
     )
 
 
-def _period_days(like: DataFrame, period: Period) -> DataFrame:
-    """The period's dates, one row each (a fixed, small generator)."""
-    return like.sparkSession.range(1).select(
-        F.explode(F.sequence(F.lit(period.from_dt), F.lit(period.to_dt), F.expr("interval 1 day"))).alias("day")
-    )
-
-
 def zone_hour_of_week_profile(hourly: DataFrame, period: Period) -> DataFrame:
     """Mean trips per zone for each of the 168 hours of the week, empty hours counting as zero.
 
     ``occurrences`` is how many times that weekday-hour occurs in the period.
     """
-    occurrences = (
-        _period_days(hourly, period)
-        .groupBy(iso_day_of_week("day").alias("day_of_week"))
-        .agg(F.count(F.lit(1)).cast(T.IntegerType()).alias("occurrences"))
-    )
-    totals = hourly.groupBy(
-        "zone_id",
-        iso_day_of_week("pickup_hour").alias("day_of_week"),
-        F.hour("pickup_hour").alias("hour_of_day"),
-    ).agg(F.sum("trips_cnt").cast(T.LongType()).alias("_total"))
-    grid = (
-        hourly.select("zone_id")
-        .distinct()
-        .select("zone_id", F.explode(F.sequence(F.lit(1), F.lit(7))).alias("day_of_week"))
-        .select("zone_id", "day_of_week", F.explode(F.sequence(F.lit(0), F.lit(23))).alias("hour_of_day"))
-        .join(F.broadcast(occurrences), "day_of_week", "inner")
-    )
-    t = totals.select(
-        F.col("zone_id").alias("_z"), F.col("day_of_week").alias("_d"), F.col("hour_of_day").alias("_h"), "_total"
-    )
-    joined = grid.join(
-        t,
-        grid["zone_id"].eqNullSafe(t["_z"]) & (grid["day_of_week"] == t["_d"]) & (grid["hour_of_day"] == t["_h"]),
-        "left",
-    )
-    total = F.coalesce(F.col("_total"), F.lit(0)).cast(T.LongType())
-    return joined.select(
-        "zone_id",
-        F.col("day_of_week").cast(T.IntegerType()).alias("day_of_week"),
-        F.col("hour_of_day").cast(T.IntegerType()).alias("hour_of_day"),
-        "occurrences",
-        total.alias("total_trips"),
-        (total.cast(T.DoubleType()) / F.col("occurrences")).alias("avg_trips"),
+    day, hour = iso_day_of_week("pickup_hour").cast(T.IntegerType()), F.hour("pickup_hour").cast(T.IntegerType())
+    return (
+        dense_zone_hours(hourly, period)
+        .groupBy("zone_id", day.alias("day_of_week"), hour.alias("hour_of_day"))
+        .agg(
+            F.count(F.lit(1)).cast(T.IntegerType()).alias("occurrences"),
+            F.sum("trips_cnt").alias("total_trips"),
+            F.avg("trips_cnt").alias("avg_trips"),
+        )
     )
 
 
@@ -257,17 +234,25 @@ def yellow_green_daily_zone(yellow_zoned: DataFrame, green_zoned: DataFrame) ->
 def zone_monthly_summary(enriched: DataFrame) -> DataFrame:
     """One row per pickup zone: trips, active days, exact p50/p95 duration, speed, revenue, cash share."""
     keys = ["zone_id", "borough", "zone_name"]
-    main = enriched.groupBy(*keys).agg(
-        trip_count().alias("trips"),
-        F.countDistinct("dt").alias("active_days"),
-        F.avg("speed_kmh").alias("avg_speed_kmh"),
-        F.sum("total_amount").alias("revenue_usd"),
-        cash_share().alias("cash_share"),
-    )
-    pct = exact_percentiles(enriched, ["zone_id"], "duration_min", {"p50_duration_min": 0.5, "p95_duration_min": 0.95})
-    pct = pct.withColumnRenamed("zone_id", "_z")
-    joined = main.join(pct, main["zone_id"].eqNullSafe(pct["_z"]), "left")
-    return joined.select(
+    return exact_percentiles(
+        enriched,
+        keys,
+        "duration_min",
+        {"p50_duration_min": 0.5, "p95_duration_min": 0.95},
+        parts=[
+            F.collect_set("dt").alias("_days"),
+            F.sum("speed_kmh").alias("_speed"),
+            F.sum("total_amount").alias("_revenue"),
+            (cash_share() * trip_count()).alias("_cash"),
+        ],
+        totals=[
+            F.sum("_cnt").alias("trips"),
+            F.size(F.array_distinct(F.flatten(F.collect_list("_days")))).cast(T.LongType()).alias("active_days"),
+            (F.sum("_speed") / F.sum("_cnt")).alias("avg_speed_kmh"),
+            F.sum("_revenue").alias("revenue_usd"),
+            (F.sum("_cash") / F.sum("_cnt")).alias("cash_share"),
+        ],
+    ).select(
         *keys, "trips", "active_days", "p50_duration_min", "p95_duration_min", "avg_speed_kmh", "revenue_usd", "cash_share"
     )
 

@@ -73,22 +73,18 @@ def hour_grid(spark: SparkSession, period: Period) -> DataFrame:
 def dense_zone_hours(hourly: DataFrame, period: Period) -> DataFrame:
     """One row per (zone with trips, hour of the period); ``trips_cnt`` 0 where none.
 
-    Each zone expands into the period's hours with a generator, which yields
-    the dense series without a join of all pairs; the observed counts are
-    then matched on (zone, hour).
+    Each zone's counts are gathered by hour, at most one entry for each hour of
+    the period, and the hours are written out from them: the trips are read once
+    and no join is needed.
     """
-    counts = hourly.groupBy("zone_id", "pickup_hour").agg(F.sum("trips_cnt").alias("_cnt"))
-    grid = counts.select("zone_id").distinct().select("zone_id", F.explode(hour_sequence(period)).alias("pickup_hour"))
-    dense = grid.join(
-        counts.withColumnRenamed("zone_id", "_zone").withColumnRenamed("pickup_hour", "_hour"),
-        F.col("zone_id").eqNullSafe(F.col("_zone")) & (F.col("pickup_hour") == F.col("_hour")),
-        "left",
-    )
-    return dense.select(
-        "zone_id",
-        "pickup_hour",
-        F.coalesce(F.col("_cnt"), F.lit(0)).cast(T.LongType()).alias("trips_cnt"),
-    )
+    counts = hourly.groupBy("zone_id", "pickup_hour").agg(F.sum("trips_cnt").alias("n"))
+    by_zone = counts.groupBy("zone_id").agg(F.map_from_entries(F.collect_list(F.struct("pickup_hour", "n"))).alias("_found"))
+
+    def row(hour: F.Column) -> F.Column:
+        found = F.coalesce(F.try_element_at("_found", hour), F.lit(0)).cast(T.LongType())
+        return F.struct(hour.alias("pickup_hour"), found.alias("trips_cnt"))
+
+    return by_zone.select("zone_id", F.inline(F.transform(hour_sequence(period), row)))
 
 
 def rolling_7d_dense(hourly: DataFrame, period: Period, hours: int = ROLLING_HOURS) -> DataFrame:

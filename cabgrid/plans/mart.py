@@ -25,13 +25,13 @@ from cabgrid.config import (
 )
 from cabgrid.functions.trip import hour_ranges, in_time_ranges
 from cabgrid.operators.cleaning import clean_trips, clean_trips_as_written
-from cabgrid.operators.enrichment import enrich_trips, enrich_trips_by_zone
+from cabgrid.operators.enrichment import enrich_trips, enrich_trips_by_zone, join_weather
 from cabgrid.operators.metrics import daily_zone_trips, hourly_zone_metrics, hourly_zone_metrics_observed, to_mart_rows
 from cabgrid.operators.quality import require_clean_dimensions
 from cabgrid.operators.trends import top_zones_daily
 from cabgrid.plans.pipeline import UNMEASURED
 from cabgrid.schemas import YELLOW_LAYOUT
-from cabgrid.session import use_wall_clock
+from cabgrid.session import fresh_path, small_side, use_wall_clock
 from cabgrid.sinks import warehouse
 from cabgrid.sources.dimensions import normalize_weather, normalize_zones, read_weather_raw
 from cabgrid.sources.trips import read_trips
@@ -188,7 +188,6 @@ def all_services_hourly(
     then stacked and aggregated in a single pass, and the hour's weather is
     joined to the hourly rows.
     """
-    from cabgrid.operators.enrichment import join_weather
     from cabgrid.operators.metrics import HOURLY_OUTPUT, _unpack_percentiles, trip_measures
 
     stacked = enrich_trips_by_zone(clean_trips(yellow, period), zones).withColumn("service", F.lit("yellow")).unionByName(
@@ -208,6 +207,7 @@ def merge_late_trips(
     zones: DataFrame,
     weather: DataFrame,
     period: Period,
+    staging: str | None = None,
 ) -> DataFrame:
     """Merge trips that arrived after a load into the stored mart.
 
@@ -217,10 +217,26 @@ def merge_late_trips(
     from all received trips, deduplicated across batches.  The merge replaces
     matching (zone_id, pickup_hour) rows, inserts new ones and keeps every
     other stored row; only the days it touches are rewritten.
-    """
-    from cabgrid.session import small_side
 
+    Name a ``staging`` folder of this merge's own to be able to repeat it with
+    the same folder after a stop: it then completes from the staged days.
+    """
     use_wall_clock(spark)
+    staging = staging or fresh_path(spark, "late-merge")
+    warehouse.merge_days(spark, target.table_name, staging, lambda: _late_days(spark, target, received, late, zones, weather, period))
+    return spark.table(target.table_name)
+
+
+def _late_days(
+    spark: SparkSession,
+    target: MartTarget,
+    received: DataFrame,
+    late: DataFrame,
+    zones: DataFrame,
+    weather: DataFrame,
+    period: Period,
+) -> DataFrame:
+    """The stored days that late trips touch, with the touched zone-hours recomputed."""
     touched = (
         enrich_trips_by_zone(clean_trips(late, period), zones)
         .select("zone_id", "pickup_hour")
@@ -247,8 +263,19 @@ def merge_late_trips(
         stored["zone_id"].eqNullSafe(F.col("_z")) & (stored["pickup_hour"] == F.col("_h")),
         "left_anti",
     )
-    merged = kept.unionByName(recomputed.select(*kept.columns))
-    # The new day contents are materialised before the write, since the write replaces
-    # the very partitions they were read from.
-    warehouse.overwrite_mart_partitions(merged.checkpoint(eager=True), target.table_name)
+    return kept.unionByName(recomputed.select(*kept.columns))
+
+
+def backfill_weather(spark: SparkSession, target: MartTarget, weather_raw: DataFrame) -> DataFrame:
+    """Set the weather of every stored zone-hour to the hour's reading in ``weather_raw``.
+
+    For readings that arrive after a load: the trips are not read again and all other columns stay as
+    stored.  Fails before writing if a stamp repeats or is not on the hour.
+    """
+    use_wall_clock(spark)
+    no_zones = spark.createDataFrame([], "LocationID int")
+    require_clean_dimensions(no_zones, weather_raw)
+    stored = spark.table(target.table_name)
+    filled = to_mart_rows(join_weather(stored.drop("temp_c", "precip_mm"), normalize_weather(weather_raw)))
+    warehouse.merge_days(spark, target.table_name, fresh_path(spark, "weather-backfill"), lambda: filled)
     return spark.table(target.table_name)

@@ -413,3 +413,41 @@ def airport_trips_daily(spark: SparkSession, folder: str) -> DataFrame:
     airports = tables.raw("taxi_zones").where("service_zone = 'Airports'")
     names = airports.select(F.col("LocationID").cast("int").alias("airport_id"), F.col("Zone").alias("airport_name"))
     return report(with_pickup_buckets(clean_trips(trips, JANUARY)), names)
+
+
+def _clean_with(tables: TripTables, keep: list[str]) -> DataFrame:
+    """Cleaned January trips that keep further source columns."""
+    from cabgrid.operators.cleaning import clean_trips
+    from cabgrid.sources.trips import normalize_trips
+
+    return clean_trips(normalize_trips(tables.raw("yellow_trips"), keep=keep), JANUARY)
+
+
+def fare_per_mile_outliers(spark: SparkSession, folder: str) -> DataFrame:
+    """January trips whose fare per mile is far outside their location pair's range, for fare audits."""
+    from cabgrid.operators.fares import fare_per_mile_outliers as report
+
+    return report(_clean_with(_tables(spark, folder), ["fare_amount"]))
+
+
+def revenue_components_daily(spark: SparkSession, folder: str) -> DataFrame:
+    """January revenue per day and borough, split into fares, tips, tolls, taxes and surcharges."""
+    from cabgrid.operators.enrichment import enrich_trips_by_zone
+    from cabgrid.operators.fares import FARE_PARTS
+    from cabgrid.operators.fares import revenue_components_daily as report
+
+    tables = _tables(spark, folder)
+    return report(enrich_trips_by_zone(_clean_with(tables, list(FARE_PARTS)), tables.zones()))
+
+
+def trips_in_progress_hourly(spark: SparkSession, folder: str) -> DataFrame:
+    """Yellow and green cabs occupied at once in each hour of January, for fleet sizing."""
+    from cabgrid.operators.fleet import trips_in_progress_hourly as report
+
+    tables = _tables(spark, folder)
+    services = ["yellow", "green"]
+    spans = [
+        pipeline.cleaned(tables, JANUARY, s, without=pipeline.UNMEASURED).select(F.lit(s).alias("service"), "pickup_ts", "dropoff_ts")
+        for s in services
+    ]
+    return report(spans[0].unionByName(spans[1]), services, JANUARY)

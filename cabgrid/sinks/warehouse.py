@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Callable
 from contextlib import contextmanager
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -132,6 +135,41 @@ def overwrite_mart_partitions(rows: DataFrame, table: str, days: list[str] | Non
             spark.sql(f"INSERT OVERWRITE {table} PARTITION (dt = '{day}') SELECT {nothing} WHERE false")
 
 
+def read_if_present(spark, path: str) -> DataFrame | None:
+    """The Parquet data at ``path``, or None before anything was written there."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException:
+        return None
+
+
+def merge_days(spark, table: str, staging: str, merged: Callable[[], DataFrame | None]) -> None:
+    """Replace whole days of the mart by ``merged()``, which may read those same days.
+
+    ``staging`` is this merge's own folder.  The new days are written there first, and notes say when they
+    are complete and when the table has them.  A replay after a stop between the two writes the same days
+    again instead of computing them from a table that may have lost a day half-way through the
+    replacement.  None means there is nothing to merge.
+    """
+
+    def note(path: str, stored: bool) -> None:
+        spark.range(1).select(F.lit(path).alias("path"), F.lit(stored).alias("stored")).write.mode("append").parquet(f"{staging}/notes")
+
+    notes = read_if_present(spark, f"{staging}/notes")
+    open_ = notes and notes.groupBy("path").agg(F.max("stored").alias("stored")).where("not stored").first()
+    if open_:
+        path = open_["path"]
+    else:
+        rows = merged()
+        if rows is None:
+            return
+        path = f"{staging}/days-{uuid.uuid4().hex[:8]}"
+        rows.write.parquet(path)
+        note(path, stored=False)
+    overwrite_mart_partitions(spark.read.parquet(path), table)
+    note(path, stored=True)
+
+
 def top_zones_view_sql(view: str, table: str, k: int = 10) -> str:
     """SQL of the daily top-``k`` zones view over the stored mart (dt back to a DATE)."""
     return f"""CREATE OR REPLACE VIEW {view} AS

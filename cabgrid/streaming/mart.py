@@ -8,15 +8,14 @@ read from every batch (the day partitions are pruned and the hour ranges
 reach the Parquet scan), deduplicated across batches, aggregated, and merged
 into the mart, whose touched days are replaced whole.  The work of a batch
 therefore follows the hours it touches, not the size of the days stored, and
-late rows still count on their pickup hour.  Readers never see a half-written
-day, no trip counts twice after a restart, and progress lives in the stream
-checkpoint.  The store gains one folder per batch and day; compacting old
+late rows still count on their pickup hour.  The new days are staged in a
+folder of the batch, from which a replay after a stop writes them again, so no
+trip is lost or counts twice, and progress lives in the stream checkpoint.  The store gains one folder per batch and day; compacting old
 batch folders of a day into one is a separate maintenance step.
 """
 
 from __future__ import annotations
 
-import uuid
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -33,16 +32,6 @@ from cabgrid.sinks import warehouse
 from cabgrid.streaming.sources import read_trip_stream, start
 
 
-def read_if_present(spark: SparkSession, path: str) -> DataFrame | None:
-    """The Parquet data at ``path``, or None before anything was written there."""
-    from pyspark.errors import AnalysisException
-
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None
-
-
 class MartBatchWriter:
     """``foreachBatch`` handler that folds one micro-batch into the clean store and the mart."""
 
@@ -65,41 +54,37 @@ class MartBatchWriter:
         self.rules = rules
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        staging = f"{self.staging_root}/mart-{batch_id}"
+        warehouse.merge_days(spark, self.target.table_name, staging, lambda: self._merged_days(batch, batch_id))
+
+    def _merged_days(self, batch: DataFrame, batch_id: int) -> DataFrame | None:
+        """Store the batch's clean rows; returns the mart days they touch, with the touched hours recomputed."""
         spark = batch.sparkSession
         fresh = with_duration_speed(batch.where(in_period(self.period))).where(passes_rules(self.rules))
         fresh = fresh.select(*TRIP_COLUMN_NAMES).withColumn("dt", F.to_date("pickup_ts"))
         batch_path = f"{self.store_path}/batch={batch_id}"
         # Sorted by pickup within each file, so later hour-range reads skip row groups.
         fresh.sortWithinPartitions("pickup_ts").write.mode("overwrite").partitionBy("dt").parquet(batch_path)
-        written = read_if_present(spark, batch_path)
+        written = warehouse.read_if_present(spark, batch_path)
         if written is None:
-            return
+            return None
         # Hours of one period: a bounded list, at most the period's hours.
         stamps = written.select(F.date_format("pickup_ts", "yyyy-MM-dd HH:00:00").alias("h")).distinct().collect()
         hours = sorted(datetime.fromisoformat(r.h) for r in stamps)
         if not hours:
-            return
+            return None
         ranges = hour_ranges(hours)
         days = sorted({h.date() for h in hours})
         stored = spark.read.parquet(self.store_path).where(F.col("dt").isin(days))
         touched = stored.where(in_time_ranges(ranges)).select(*TRIP_COLUMN_NAMES)
         clean = with_duration_speed(dedup_trips(touched))
         fresh_rows = to_mart_rows(hourly_zone_metrics_observed(enrich_trips_by_zone(clean, self.zones), self.weather))
-        self._merge(spark, fresh_rows, hours, days, batch_id)
-
-    def _merge(self, spark: SparkSession, fresh_rows: DataFrame, hours: list[datetime], days: list, batch_id: int) -> None:
-        """Replace the touched hours in the mart's touched days; every other stored row stays."""
-        table = self.target.table_name
+        # The touched hours are replaced; every other stored row of their days stays.
+        mart = spark.table(self.target.table_name).where(F.col("dt").isin([d.isoformat() for d in days]))
         hour_text = [h.strftime("%Y-%m-%d %H:%M:%S") for h in hours]
-        day_text = [d.isoformat() for d in days]
-        mart = spark.table(table).where(F.col("dt").isin(day_text))
         kept = mart.where(~F.date_format("pickup_hour", "yyyy-MM-dd HH:mm:ss").isin(hour_text))
-        merged = kept.unionByName(fresh_rows.select(*kept.columns))
-        # The new day contents are staged first: the write replaces the very
-        # partitions they were read from.
-        staging = f"{self.staging_root}/mart-{batch_id}-{uuid.uuid4().hex[:8]}"
-        merged.write.parquet(staging)
-        warehouse.overwrite_mart_partitions(spark.read.parquet(staging), table)
+        return kept.unionByName(fresh_rows.select(*kept.columns))
 
 
 def start_hourly_mart_stream(
@@ -114,12 +99,13 @@ def start_hourly_mart_stream(
     trigger: dict | None = None,
     max_files_per_trigger: int | None = None,
 ):
-    """Start the streaming mart load; ``work_folder`` keeps the checkpoint, clean store and staging.
+    """Start the streaming mart load and publish the daily top-zones view over its table; ``work_folder`` keeps the checkpoint, clean store and staging.
 
     Restarting with the same ``work_folder`` resumes after the last committed
     micro-batch.
     """
     target.ensure(spark)
+    warehouse.publish_top_zones_view(spark, target.view_name, target.table_name)
     work = work_folder.rstrip("/")
     handler = MartBatchWriter(zones, weather, period, target, f"{work}/clean_store", f"{work}/staging")
     stream = read_trip_stream(spark, landing, layout, max_files_per_trigger)

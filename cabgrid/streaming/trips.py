@@ -206,13 +206,16 @@ class LatenessBatchWriter:
 
     Lateness is measured against event time: how far a record's pickup lies
     behind the newest pickup seen in earlier batches (the stream's high-water
-    mark), which is what a watermark would have to tolerate.  Arrival lag is
+    mark), which is what a watermark would have to tolerate.  Only pickups within
+    ``period`` move that mark, so a clock set years ahead does not make all later
+    rows late.  Arrival lag is
     the file's modification time minus the pickup.  One row per batch id; a
     replayed batch whose row already exists is skipped.
     """
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, period: Period):
         self.path = path.rstrip("/")
+        self.period = period
 
     def _previous(self, spark: SparkSession):
         from pyspark.errors import AnalysisException
@@ -229,7 +232,7 @@ class LatenessBatchWriter:
         if previous is not None:
             if previous.where(F.col("batch_id") == batch_id).limit(1).count() > 0:
                 return
-            high_water = previous.where(F.col("batch_id") < batch_id).agg(F.max("max_pickup")).first()[0]
+            high_water = previous.where(F.col("batch_id") < batch_id).agg(F.max("newest_in_period")).first()[0]
         pickup = F.col("pickup_ts").cast(T.TimestampType())
         hw = F.lit(high_water).cast(T.TimestampType()) if high_water is not None else F.lit(None).cast(T.TimestampType())
         behind_h = (F.unix_seconds(hw) - F.unix_seconds(pickup)) / F.lit(3600.0)
@@ -239,6 +242,7 @@ class LatenessBatchWriter:
             F.countDistinct("_file").alias("files"),
             F.min("pickup_ts").alias("min_pickup"),
             F.max("pickup_ts").alias("max_pickup"),
+            F.max(F.when(in_period(self.period), F.col("pickup_ts"))).alias("newest_in_period"),
             F.count_if(behind_h > 0).alias("rows_behind_high_water"),
             F.max(F.when(behind_h > 0, behind_h)).alias("max_hours_behind"),
             F.percentile_approx(F.when(behind_h > 0, behind_h), 0.95, 1000).alias("p95_hours_behind"),
@@ -255,6 +259,7 @@ class LatenessBatchWriter:
 def start_late_arrival_monitor(
     spark: SparkSession,
     landing: str,
+    period: Period,
     work_folder: str,
     trigger: dict | None = None,
     max_files_per_trigger: int | None = None,
@@ -264,7 +269,7 @@ def start_late_arrival_monitor(
     stream = read_trip_stream(spark, landing, YELLOW_LAYOUT, max_files_per_trigger, file_info=True).select(
         "pickup_ts", "_arrival", "_file"
     )
-    writer = stream.writeStream.foreachBatch(LatenessBatchWriter(f"{work}/lateness")).option(
+    writer = stream.writeStream.foreachBatch(LatenessBatchWriter(f"{work}/lateness", period)).option(
         "checkpointLocation", f"{work}/checkpoint"
     )
     return start(writer, trigger)

@@ -64,3 +64,12 @@ def test_top_k_cuts_rows_before_the_window(spark, small_dir):
 def test_no_python_evaluation(spark, small_dir, name):
     plan = plan_text(getattr(reports, name)(spark, small_dir))
     assert not any(node in plan for node in PYTHON_NODES)
+
+
+@pytest.mark.parametrize(
+    "name",
+    ["rolling_7d_dense", "demand_spike_hours", "zone_hour_of_week_profile", "zone_monthly_summary", "zone_pair_duration_percentiles"],
+)
+def test_trips_are_scanned_once(spark, small_dir, name):
+    plan = plan_text(getattr(reports, name)(spark, small_dir))
+    assert sum("Scan parquet" in b and "yellow_trips" in b for b in plan.split("\n\n")) == 1
