@@ -146,14 +146,3 @@ def weekly_rollup(stored: DataFrame) -> DataFrame:
         weighted("avg_speed_kmh"),
         weighted("cash_share"),
     )
-
-
-def mart_borough_daily_rollup(spark: SparkSession, folder: str) -> DataFrame:
-    """Trips, revenue, and trip-weighted duration and cash share per borough and day, from the stored mart alone."""
-    mean = lambda c: F.sum(F.col(c).cast("double") * F.col("trips_cnt")) / F.sum("trips_cnt")
-    return hourly_mart_load(spark, folder).groupBy("borough", "dt").agg(
-        F.sum("trips_cnt").alias("trips"),
-        mean("avg_duration_min").alias("avg_duration_min"),
-        F.sum("revenue_usd").cast("double").alias("revenue_usd"),
-        mean("cash_share").alias("cash_share"),
-    )
