@@ -1,8 +1,8 @@
 """Finds benchmark passages in training documents, also with some words replaced.
 
-Spaced seeds: a mask over ``SPAN`` words says which of them count.  All windows of the benchmark and
-of the documents are hashed under each mask, so that windows meet although ignored words differ.
-Around each meeting the words themselves are compared.  All of it runs as DataFrame expressions.
+Spaced seeds: a mask says which words of a window count.  All windows of the benchmark and of the
+documents are hashed under each mask, so that windows meet although ignored words differ.  Around each
+meeting the words themselves are compared.  All of it runs as DataFrame expressions.
 """
 
 from __future__ import annotations
@@ -12,14 +12,15 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-SPAN = 12
-# The words of a window that count, as the places of pairs of words. The first mask ignores every third word, the
-# second four in a row; over all windows, any single word is ignored by some.
-MASKS = ((0, 3, 6, 9), (0, 2, 8, 10))
-OVERLAP = 16  # words compared around a meeting
+# The words of a window that count, as the places of pairs of words. Whichever words of an overlap differ, if no more
+# than ``AGREEING`` allows, one of these masks has a window in it without them.
+MASKS = ((0, 2, 5), (0, 2, 9), (0, 3, 5), (0, 5, 8))
+SPAN = min(map(max, MASKS)) + 2  # words under the shortest mask
+OVERLAP = 16  # words in a row that are compared
 AGREEING = 0.8
-BEFORE = OVERLAP - SPAN  # words needed before a window to compare those that end with it
-# Benchmark windows broadcast at a time, of some 250 bytes; a larger benchmark takes more passes over the documents.
+SHORTEST = 12  # words of an item
+BEFORE = OVERLAP - SPAN  # words needed before a window to compare all overlaps that it lies in
+# Benchmark windows broadcast at a time, of some 300 bytes; a larger benchmark takes more passes over the documents.
 WINDOWS_AT_ONCE = 200_000
 # Windows made from one row. Each window's row has a copy of the row's words, so rows must be short.
 STRETCH = 32
@@ -39,14 +40,14 @@ def _windows(rows: DataFrame, words: Column) -> DataFrame:
     """
 
     def stretches(words: Column) -> Column:
-        last = F.size(words["padded"]) - BEFORE - SPAN
+        last = F.size(words["padded"]) - 2 * BEFORE - SPAN
         return F.transform(
             F.when(last >= 0, F.sequence(F.lit(0), last, F.lit(STRETCH))),
             lambda at: F.struct(
                 at.alias("start"),
                 F.least(last - at + 1, F.lit(STRETCH)).alias("windows"),
                 F.slice(words["padded"], at + 1, BEFORE + STRETCH + OVERLAP).alias("part"),
-                F.slice(words["pairs"], at + 1, STRETCH + SPAN).alias("pairs"),
+                F.slice(words["pairs"], at + 1, STRETCH + OVERLAP).alias("pairs"),
                 last.alias("last"),
             ),
         )
@@ -56,7 +57,8 @@ def _windows(rows: DataFrame, words: Column) -> DataFrame:
 
     # What loops use passes through a lambda, which makes it once for each text and not once for each round.
     once = lambda value, use: F.flatten(F.transform(F.array(value), use))
-    padded = lambda w: F.concat(F.array_repeat(F.lit(None).cast("long"), BEFORE), w)
+    edge = F.array_repeat(F.lit(None).cast("long"), BEFORE)
+    padded = lambda w: F.concat(edge, w, edge)
     pairs = lambda w: F.zip_with(w, F.slice(w, 2, F.size(w)), lambda a, b: F.xxhash64(a, b))
     both = lambda w: F.struct(padded(w).alias("padded"), pairs(w).alias("pairs"))
     cut = once(words, lambda w: once(both(w), stretches))
@@ -76,31 +78,35 @@ def find_passages(
 ) -> DataFrame:
     """``(doc_id, text_hash, item_id, word, agreeing)`` for each document and item that overlap.
 
-    They overlap if, around windows with equal seeds, ``OVERLAP`` words in a row (or the whole item
-    if it is shorter) agree in at least ``AGREEING`` of their places.  ``word`` is where that first
-    happens in the document and ``agreeing`` the most places that agree.  Texts and items that are
-    null or have fewer than ``SPAN`` words take no part.  Rows that repeat give one result.
+    They overlap if ``OVERLAP`` words in a row (or the whole item if it is shorter) agree in at least
+    ``AGREEING`` of their places.  ``word`` is the first word in the document that agrees in such an overlap
+    and ``agreeing`` the most places that agree.  Null texts and items, and items of fewer than ``SHORTEST``
+    words, take no part.  Rows that repeat give one result.
     """
     around = F.slice("part", F.col("place") + 1, BEFORE + OVERLAP)
     items = benchmark.select(F.col(item_id).alias("item_id"), F.col(item_text).alias("item")).distinct()
-    seeds = _windows(items, _words("item")).select("seed", "item_id", "n_words", around.alias("item_words"))
+    seeds = _windows(items, _words("item")).where(F.col("n_words") >= SHORTEST)
+    seeds = seeds.select("seed", "item_id", "n_words", around.alias("item_words"))
     texts = docs.select(F.col(doc_id).alias("doc_id"), F.xxhash64(text).alias("text_hash"), F.col(text).alias("text"))
     windows = _windows(texts, _words("text")).select("doc_id", "text_hash", "at", "seed", "part", "place")
     blocks = max(1, -(-seeds.count() // WINDOWS_AT_ONCE))
     parts = [seeds] if blocks == 1 else [seeds.where(F.pmod("seed", F.lit(blocks)) == n) for n in range(blocks)]
     hits = reduce(DataFrame.union, (windows.join(F.broadcast(part), "seed") for part in parts))
-    places = F.zip_with(around, "item_words", lambda a, b: F.coalesce((a == b).cast("int"), F.lit(0)))
+    same = F.zip_with(around, "item_words", lambda a, b: F.coalesce((a == b).cast("long"), F.lit(0)))
+    bits = F.aggregate(same, F.lit(0).cast("long"), lambda found, one: found * 2 + one)  # the first word's is highest
+    needed = F.ceil(F.least("n_words", F.lit(OVERLAP)) * AGREEING)
 
-    def agreeing(first: int) -> Column:
-        return F.aggregate(F.slice("places", first + 1, OVERLAP), F.lit(0), lambda total, same: total + same)
+    def best(bits: Column) -> Column:
+        overlaps = [F.shiftright(bits, BEFORE - i).bitwiseAND(F.lit(2**OVERLAP - 1)) for i in range(BEFORE + 1)]
+        first = [F.col("at") - BEFORE + i + OVERLAP - F.length(F.bin(o)) for i, o in enumerate(overlaps)]
+        enough = [F.when(F.bit_count(o) >= needed, word) for o, word in zip(overlaps, first)]
+        return F.struct(F.coalesce(*enough).alias("word"), F.greatest(*map(F.bit_count, overlaps)).alias("agreeing"))
 
-    needed = F.ceil(F.least("n_words", F.lit(OVERLAP)) * AGREEING)
     return (
-        hits.select("doc_id", "text_hash", "item_id", "at", "n_words", places.alias("places"))
-        .withColumn("agreeing", F.greatest(agreeing(0), agreeing(BEFORE)))
-        .where(F.col("agreeing") >= needed)
+        hits.select("doc_id", "text_hash", "item_id", F.inline(F.transform(F.array(bits), best)))
+        .where(F.col("word").isNotNull())
         .groupBy("doc_id", "text_hash", "item_id")
-        .agg(F.min("at").alias("word"), F.max("agreeing").alias("agreeing"))
+        .agg(F.min("word").alias("word"), F.max("agreeing").alias("agreeing"))
     )
 
 

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import math
 import os
 import random
 import re
 import zlib
 from collections import Counter
+from itertools import combinations
 from pathlib import Path
 
 import numpy as np
@@ -197,6 +199,40 @@ def test_benchmark_passages_with_replaced_words_are_found(spark, docs):
     assert decontaminate.find_passages(table, items.limit(0)).count() == 0
 
 
+def test_every_allowed_choice_of_replaced_words_leaves_a_seed():
+    masks = [{p + i for p in mask for i in (0, 1)} for mask in decontaminate.MASKS]
+    windows = lambda n: [{p + at for p in mask} for mask in masks for at in range(n - max(mask))]
+    for n in range(12, decontaminate.OVERLAP + 1):
+        for replaced in combinations(range(n), n - math.ceil(n * decontaminate.AGREEING)):
+            assert any(w.isdisjoint(replaced) for w in windows(n)), (n, replaced)
+
+
+def test_benchmark_passages_equal_brute_force(spark):
+    chance = random.Random(9)
+    items = {i: [f"i{i}w{j}" for j in range(n)] for i, n in enumerate((12, 13, 14, 15, 16, 17, 25, 60, 90))}
+    texts = {0: ["other" if j % 5 == 4 else w for j, w in enumerate(items[8])]}
+    for doc in range(1, 400):
+        words = items[doc % len(items)]
+        start = chance.randrange(max(1, len(words) - 15))
+        part = [w if chance.random() < 0.8 else "other" for w in words[start : start + chance.randint(11, 40)]]
+        texts[doc] = [f"a{j}" for j in range(chance.choice((0, 3, 50)))] + part + ["z"] * chance.choice((0, 2, 50))
+    wanted = set()
+    for doc, text in texts.items():
+        for item, words in items.items():
+            found = []
+            for shift in range(-len(words), len(text)):
+                same = [0 <= shift + j < len(text) and text[shift + j] == w for j, w in enumerate(words)]
+                for j in range(max(1, len(words) - 15)):
+                    if sum(same[j : j + 16]) >= 0.8 * min(16, len(words)):
+                        found.append((shift + same.index(True, j), -sum(same[j : j + 16])))
+            if found:
+                wanted.add((doc, item, min(found)[0], -min(n for _, n in found)))
+    table = lambda rows, key: spark.createDataFrame([(i, " ".join(w)) for i, w in rows.items()], f"{key} long, text string")
+    got = decontaminate.find_passages(table(texts, "doc_id"), table(items, "item_id")).drop("text_hash").collect()
+    assert (0, 8) in {(doc, item) for doc, item, _, _ in wanted} and len(wanted) > 100
+    assert {tuple(r) for r in got} == wanted
+
+
 # Made up for the test: page parts around an article.
 PAGE = """<html><body class="menu"><header><h1>Site</h1></header><nav><a href=/>Home</a></nav><div class="cookie-notice">We
 use cookies</div><main><article><h1>Title &amp; more</h1><p>One,  two
