@@ -31,7 +31,7 @@ BLOCKS = {
       " section summary table tbody td tfoot th thead tr ul").split()
 }
 DROPPED = {*"aside button canvas dialog footer form head menu nav object search select svg".split()}
-# Words in a class, id or role that mark what isn't the article.
+# Words in a class, id or role that mark what isn't the article, unless the article is in there.
 OTHERS = {
     *("ad ads adsense advert adverts advertisement advertising alert banner breadcrumb breadcrumbs byline comment"
       " comments complementary consent contentinfo cookie cookies discussion disqus footer gdpr login masthead menu"
@@ -39,6 +39,9 @@ OTHERS = {
       " promotion recommended related replies respond search share sharing shoutbox sidebar signup social sponsor"
       " sponsored subscribe subscription taboola toolbar widget").split()
 }
+# Those of them for what readers wrote, which can be longer than the article.
+REPLIES = {*"comment comments discussion disqus replies respond shoutbox".split()}
+ENOUGH = 200  # characters outside links that can be an article beside its comments
 # As in browsers, elements nested deeper than this count as their ancestor's.
 MAX_DEPTH = 500
 HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
@@ -49,10 +52,13 @@ _SCOPES = {"ul", "ol", "dl", "table", "menu", "select"}
 
 
 class _Node:
-    __slots__ = ("tag", "parent", "skip", "depth", "score", "chars", "linked")
+    __slots__ = ("tag", "parent", "skip", "depth", "score", "chars", "linked", "at", "other", "replies", "left_out")
 
-    def __init__(self, tag: str, parent: _Node | None, skip: bool) -> None:
-        self.tag, self.parent, self.skip = tag, parent, skip
+    def __init__(self, tag: str, parent: _Node | None, skip: bool, at: int = 0) -> None:
+        self.tag, self.parent, self.skip, self.at = tag, parent, skip, at
+        # The innermost element around this one, or itself, that is left out for its name; characters left out in here.
+        self.other: _Node | None = parent.other if parent else None
+        self.replies, self.left_out = False, 0
         self.depth = parent.depth + 1 if parent else 0
         self.score, self.chars, self.linked = ARTICLE.get(tag, 0.0), 0, 0
 
@@ -63,25 +69,64 @@ class _Node:
             node = node.parent
 
 
-def _unwanted(tag: str, attributes: str, parent: _Node) -> bool:
+def _unwanted(tag: str, attributes: str, parent: _Node) -> tuple[bool, set[str]]:
+    """Whether an element is left out in any case, and the words in its names that speak against it."""
     if tag in DROPPED:
-        return True
+        return True, set()
     if tag == "header":  # a heading within an article belongs to it
-        return all(n.tag not in ARTICLE for n in parent.up())
+        return all(n.tag not in ARTICLE for n in parent.up()), set()
+    words: set[str] = set()
     if not attributes or tag in ("html", "body", *ARTICLE):
-        return False
+        return False, words
     for name, value in _NAMES.findall(attributes):
         value, name = value.strip("\"'").lower(), name.lower()
         if name == "hidden" or name == "aria-hidden" and value == "true":
-            return True
-        if name != "aria-hidden" and not OTHERS.isdisjoint(re.split(r"[^a-z]+", value)):
-            return True
-    return False
+            return True, words
+        if name != "aria-hidden":
+            words |= OTHERS.intersection(re.split(r"[^a-z]+", value))
+    return False, words
 
 
-def _blocks(html: str) -> list[tuple[_Node, str]]:
-    """The page's blocks of text in order, each with the element it lies in; scores their containers."""
+def _misnamed(blocks: list[tuple[_Node, str]], root: _Node, others: list[_Node], articles: list[_Node]) -> set[int]:
+    """Where those elements start that were left out for their names, but hold the article.
+
+    They hold most of the page's text outside links, or an article element while none is elsewhere.  Comments
+    only do if there is hardly any other text.
+    """
+    if not root.left_out and not any(n.replies and n.left_out for n in others):
+        return set()
+    text = root.chars - root.linked + root.left_out  # without comments
+    found = any(n.tag in ARTICLE for owner, _ in blocks for n in owner.up())
+    wrappers = set()
+    for article in articles:
+        for n in article.up():
+            if 2 * article.left_out > n.left_out:
+                wrappers.add(n)
+            if n.replies:
+                break
+    kept: set[_Node | None] = {None}
+    for n in others:
+        if n.parent.other not in kept or not n.left_out:
+            continue
+        if n.replies:
+            if found or text > ENOUGH:
+                continue
+            text += n.left_out
+        elif 2 * n.left_out <= text and (found or n not in wrappers):
+            continue
+        kept.add(n)
+        found = found or any(a.other is n and a.left_out for a in articles)
+    return {n.at for n in kept if n}
+
+
+def _blocks(html: str, named: set[int] | None = None) -> list[tuple[_Node, str]]:
+    """The page's blocks of text in order, each with the element it lies in; scores their containers.
+
+    The elements that start at the places ``named`` aren't left out for their names; if None, these are found.
+    """
     root = node = _Node("", None, False)
+    others: list[_Node] = []
+    articles: list[_Node] = []
     blocks: list[tuple[_Node, str]] = []
     text: list[str] = []
     owner, linked = root, 0
@@ -103,7 +148,13 @@ def _blocks(html: str) -> list[tuple[_Node, str]]:
     while at < size:
         found = _MARKUP.search(html, at)
         piece = html[at : found.start() if found else size]
-        if piece and not node.skip:
+        if piece and node.other and not node.skip:
+            if named is None and not in_link and (chars := len(piece.strip())):
+                for n in node.up():
+                    n.left_out += chars
+                    if n.replies:
+                        break
+        elif piece and not node.skip:
             text.append(piece)
             linked += len(piece) * bool(in_link)
         if not found:
@@ -136,10 +187,18 @@ def _blocks(html: str) -> list[tuple[_Node, str]]:
                     in_link -= node.tag == "a"
                     node = node.parent
             if node.depth < MAX_DEPTH:
-                node = _Node(tag, node, node.skip or _unwanted(tag, attributes, node))
+                skip, words = (True, None) if node.skip else _unwanted(tag, attributes, node)
+                node = _Node(tag, node, skip, at)
+                if words and not skip and at not in (named or ()):
+                    node.other, node.replies = node, not words.isdisjoint(REPLIES)
+                    others.append(node)
+                elif tag in ARTICLE and node.other:
+                    articles.append(node)
                 in_link += tag == "a"
         owner = next(n for n in node.up() if n.tag in BLOCKS or not n.parent)
     flush()
+    if named is None and others and (misnamed := _misnamed(blocks, root, others, articles)):
+        return _blocks(html, misnamed)
     return blocks
 
 

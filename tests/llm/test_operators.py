@@ -251,6 +251,29 @@ def test_main_text_of_pages(spark):
     assert html_text.extract(table.limit(0)).count() == 0
 
 
+# Made up for the test: pages whose wrappers have names that usually mark other parts.
+STORY = "<p>The first part, which is long enough to count.</p><p>The second part, which ends it.</p>"
+COMMENTS = "<article class=comment><p>I think, as always, that this is right, or nearly so.</p></article>" * 20
+
+
+@pytest.mark.parametrize(
+    "page",
+    [
+        f'<div class="layout has-sidebar"><article>{STORY}</article><div class="sidebar"><p>More, and more</p></div></div>',
+        f'<div id="page" class="social-share"><main>{STORY}</main></div><div>{"Legal notes in small print. " * 20}</div>',
+        f'<div class="has-sidebar"><div class="no-banner">{STORY}</div><div class="sidebar"><p>More, and more</p></div></div>',
+        f'<div class="with-comments"><article>{STORY}</article><div class="comments">{COMMENTS}</div></div>',
+        f'<div class="layout has-sidebar">{STORY * 3}<div class="comments">{COMMENTS}</div></div>',
+        f'<div>{STORY * 3}</div><div class="comments">{COMMENTS}</div>',
+        f'<div>{STORY * 3}</div><div class="related">{"<article><p>Another story, in short</p></article>" * 3}</div>',
+        f'<article>{STORY}</article><span class="share">Share</span><div class="related"><article><p>Other</p></article></div>',
+    ],
+)
+def test_wrappers_with_misleading_names_keep_their_article(page):
+    story = "The first part, which is long enough to count.\nThe second part, which ends it."
+    assert html_text.main_text(f"<html><body>{page}</body></html>") == "\n".join([story] * (page.count("The first")))
+
+
 def test_chat_examples_train_each_reply_once(spark):
     # Made up for the test: turns that hold control strings of chat templates, also escaped ones.
     turns = [
