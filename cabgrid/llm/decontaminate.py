@@ -18,7 +18,7 @@ MASKS = ((0, 2, 5), (0, 2, 9), (0, 3, 5), (0, 5, 8))
 SPAN = min(map(max, MASKS)) + 2  # words under the shortest mask
 OVERLAP = 16  # words in a row that are compared
 AGREEING = 0.8
-SHORTEST = 12  # words of an item
+EXACT = 12  # items of fewer words must be there word for word
 BEFORE = OVERLAP - SPAN  # words needed before a window to compare all overlaps that it lies in
 # Benchmark windows broadcast at a time, of some 300 bytes; a larger benchmark takes more passes over the documents.
 WINDOWS_AT_ONCE = 200_000
@@ -32,15 +32,17 @@ def _words(text: str) -> Column:
     return F.transform(F.filter(found, lambda w: w != ""), lambda w: F.xxhash64(w))
 
 
-def _windows(rows: DataFrame, words: Column) -> DataFrame:
+def _windows(rows: DataFrame, words: Column, lengths: list[int], items: bool = False) -> DataFrame:
     """A row for each window of ``words`` and each mask.
 
     Adds ``at``, the window's first word, ``seed``, the hash of the words that the mask counts, and ``part``, a
-    stretch of the words in which the window's surroundings start at ``place``.
+    stretch of the words in which the window's surroundings start at ``place``.  Items of the ``lengths``, which are
+    too short for a mask, have a hash of all their words, and so do as many words of a document.
     """
+    least = min([SPAN, *lengths])
 
     def stretches(words: Column) -> Column:
-        last = F.size(words["padded"]) - 2 * BEFORE - SPAN
+        last = F.size(words["padded"]) - BEFORE - OVERLAP - least
         return F.transform(
             F.when(last >= 0, F.sequence(F.lit(0), last, F.lit(STRETCH))),
             lambda at: F.struct(
@@ -55,16 +57,21 @@ def _windows(rows: DataFrame, words: Column) -> DataFrame:
     def seed(number: int) -> Column:
         return F.xxhash64(F.lit(number), *(F.get("pairs", F.col("place") + i) for i in MASKS[number]))
 
+    def whole(length: int) -> Column:
+        found = F.xxhash64(F.lit(-length), F.slice("part", F.col("place") + BEFORE + 1, length))
+        return F.when(F.col("n_words") == length, found) if items else found
+
     # What loops use passes through a lambda, which makes it once for each text and not once for each round.
     once = lambda value, use: F.flatten(F.transform(F.array(value), use))
-    edge = F.array_repeat(F.lit(None).cast("long"), BEFORE)
-    padded = lambda w: F.concat(edge, w, edge)
+    edge = lambda n: F.array_repeat(F.lit(None).cast("long"), n)
+    padded = lambda w: F.concat(edge(BEFORE), w, edge(OVERLAP))
     pairs = lambda w: F.zip_with(w, F.slice(w, 2, F.size(w)), lambda a, b: F.xxhash64(a, b))
     both = lambda w: F.struct(padded(w).alias("padded"), pairs(w).alias("pairs"))
     cut = once(words, lambda w: once(both(w), stretches))
-    found = rows.select("*", F.inline(cut)).withColumn("n_words", F.col("last") + SPAN)
+    found = rows.select("*", F.inline(cut)).withColumn("n_words", F.col("last") + least)
     found = found.select("*", F.explode(F.sequence(F.lit(0), F.col("windows") - 1)).alias("place"))
-    found = found.select("*", F.explode(F.array(*map(seed, range(len(MASKS))))).alias("seed"))
+    hashes = [*map(seed, range(len(MASKS))), *map(whole, lengths)]
+    found = found.select("*", F.explode(F.array(*hashes)).alias("seed"))
     return found.select(*rows.columns, "n_words", "seed", "part", "place", (F.col("start") + F.col("place")).alias("at"))
 
 
@@ -80,21 +87,24 @@ def find_passages(
 
     They overlap if ``OVERLAP`` words in a row (or the whole item if it is shorter) agree in at least
     ``AGREEING`` of their places.  ``word`` is the first word in the document that agrees in such an overlap
-    and ``agreeing`` the most places that agree.  Null texts and items, and items of fewer than ``SHORTEST``
-    words, take no part.  Rows that repeat give one result.
+    and ``agreeing`` the most places that agree.  Items of fewer than ``EXACT`` words must agree in all places.
+    Null texts, and items that are null or have no word, take no part.  Rows that repeat give one result.
     """
     around = F.slice("part", F.col("place") + 1, BEFORE + OVERLAP)
     items = benchmark.select(F.col(item_id).alias("item_id"), F.col(item_text).alias("item")).distinct()
-    seeds = _windows(items, _words("item")).where(F.col("n_words") >= SHORTEST)
+    sizes = items.select(F.size(_words("item")).alias("n")).where(F.col("n").between(1, SPAN - 1)).distinct()
+    lengths = sorted(r["n"] for r in sizes.collect())
+    seeds = _windows(items, _words("item"), lengths, items=True).where(F.col("seed").isNotNull())
     seeds = seeds.select("seed", "item_id", "n_words", around.alias("item_words"))
     texts = docs.select(F.col(doc_id).alias("doc_id"), F.xxhash64(text).alias("text_hash"), F.col(text).alias("text"))
-    windows = _windows(texts, _words("text")).select("doc_id", "text_hash", "at", "seed", "part", "place")
+    windows = _windows(texts, _words("text"), lengths).select("doc_id", "text_hash", "at", "seed", "part", "place")
     blocks = max(1, -(-seeds.count() // WINDOWS_AT_ONCE))
     parts = [seeds] if blocks == 1 else [seeds.where(F.pmod("seed", F.lit(blocks)) == n) for n in range(blocks)]
     hits = reduce(DataFrame.union, (windows.join(F.broadcast(part), "seed") for part in parts))
     same = F.zip_with(around, "item_words", lambda a, b: F.coalesce((a == b).cast("long"), F.lit(0)))
     bits = F.aggregate(same, F.lit(0).cast("long"), lambda found, one: found * 2 + one)  # the first word's is highest
-    needed = F.ceil(F.least("n_words", F.lit(OVERLAP)) * AGREEING)
+    share = F.when(F.col("n_words") < EXACT, 1.0).otherwise(AGREEING)
+    needed = F.ceil(F.least("n_words", F.lit(OVERLAP)) * share)
 
     def best(bits: Column) -> Column:
         overlaps = [F.shiftright(bits, BEFORE - i).bitwiseAND(F.lit(2**OVERLAP - 1)) for i in range(BEFORE + 1)]

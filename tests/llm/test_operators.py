@@ -233,6 +233,17 @@ def test_benchmark_passages_equal_brute_force(spark):
     assert {tuple(r) for r in got} == wanted
 
 
+def test_short_benchmark_items_are_found_word_for_word(spark):
+    items = {n: [f"i{n}w{j}" for j in range(n)] for n in range(12)}
+    texts = {}
+    for n, words in items.items():
+        texts |= {n: words, 100 + n: ["a"] * 40 + words, 200 + n: words + ["b"] * 40}
+        texts |= {300 + n: [*words[:-1], "other"], 400 + n: words[1:], 500 + n: ["a", *words[: n // 2], "b", *words[n // 2 :]][: n + 1]}
+    table = lambda rows, key: spark.createDataFrame([(i, " ".join(w)) for i, w in rows.items()], f"{key} long, text string")
+    got = decontaminate.find_passages(table(texts, "doc_id"), table(items, "item_id")).drop("text_hash").collect()
+    assert {tuple(r) for r in got} == {(at + n, n, 40 * (at == 100), n) for n in range(1, 12) for at in (0, 100, 200)}
+
+
 # Made up for the test: page parts around an article.
 PAGE = """<html><body class="menu"><header><h1>Site</h1></header><nav><a href=/>Home</a></nav><div class="cookie-notice">We
 use cookies</div><main><article><h1>Title &amp; more</h1><p>One,  two
