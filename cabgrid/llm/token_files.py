@@ -1,7 +1,7 @@
 """Files of token ids, compressed by a grammar that allows reading single documents.
 
 Each file row holds a block of consecutive documents.  Re-Pair replaces frequent pairs of neighbouring
-ids by new symbols, round after round, never across the end of a document.  A block stores the pair
+ids by new symbols, round after round until none is left, never across the end of a document.  A block stores the pair
 behind each symbol and how many ids it expands to, so a document is decoded from its own symbols and
 its length is known without decoding.
 """
@@ -27,7 +27,6 @@ _HEADER = struct.Struct("<4sIIII")  # mark, documents, first new symbol, rules,
 _MARK = b"RPR1"
 _SYMBOLS = 1 << 16  # symbols are stored in two bytes where ids allow it
 _HASH_BITS = 18
-_ROUNDS = 4
 _LEAST = 8  # a pair is replaced if it occurs so often
 
 
@@ -38,11 +37,17 @@ def _slot(pairs: np.ndarray) -> np.ndarray:
 def _pair_up(ids: np.ndarray, last: np.ndarray, base: int, room: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Replace frequent pairs; returns the symbols left, which of them end a document, and the rules."""
     rules = np.zeros((0, 2), np.int64)
-    for _ in range(_ROUNDS):
+    # Only pairs with a symbol of the last round, and frequent ones that had to wait, can be frequent in the next.
+    fresh, waiting = 0, np.zeros(1 << _HASH_BITS, bool)
+    while True:
         keys = ids[:-1].astype(np.int64) << 32 | ids[1:]
         keys[last[:-1]] = -1
-        pairs, counts = np.unique(keys, return_counts=True)
+        new = ids >= fresh
+        counted = keys[new[:-1] | new[1:] | waiting[_slot(keys)]] if fresh else keys
+        pairs, counts = np.unique(counted, return_counts=True)
         often = np.flatnonzero((counts >= _LEAST) & (pairs >= 0))
+        waiting[:] = False
+        waiting[_slot(pairs[often])] = True
         share = -(-(room - len(rules)) // 2)  # leave symbols for pairs of later rounds
         often = np.sort(often[np.argsort(-counts[often], kind="stable")[:share]])
         if not len(often):
@@ -59,7 +64,7 @@ def _pair_up(ids: np.ndarray, last: np.ndarray, base: int, room: int) -> tuple[n
         run = np.cumsum(np.diff(here, prepend=-2) != 1) - 1
         first = np.flatnonzero(np.diff(run, prepend=-1))
         here = here[(np.arange(len(here)) - first[run]) % 2 == 0]
-        ids, last = ids.copy(), last.copy()
+        ids, last, fresh = ids.copy(), last.copy(), base + len(rules)
         ids[here] = base + len(rules) + at[here]
         last[here] = last[here + 1]
         stay = np.ones(len(ids), bool)
@@ -115,7 +120,19 @@ class Block:
 
     def ids(self, first: int = 0, docs: int = 1) -> np.ndarray:
         """The ids of ``docs`` documents from number ``first``, one after another."""
-        found = self.symbols[self.ends[first - 1] if first else 0 : self.ends[first + docs - 1]].astype(np.int64)
+        symbols = self.symbols[self.ends[first - 1] if first else 0 : self.ends[first + docs - 1]].astype(np.int64)
+        # Each different symbol is expanded once, then copied to its places.
+        used = np.zeros(self.base + len(self.rules), bool)
+        used[symbols] = True
+        used = np.flatnonzero(used)
+        known = np.append(np.ones(self.base, np.int64), self.sizes)
+        starts = np.zeros(len(known), np.int64)
+        starts[used] = np.cumsum(known[used]) - known[used]
+        sizes = known[symbols]
+        shift = starts[symbols] - (np.cumsum(sizes) - sizes)
+        return self._expand(used)[np.repeat(shift, sizes) + np.arange(sizes.sum())]
+
+    def _expand(self, found: np.ndarray) -> np.ndarray:
         while (new := found >= self.base).any():
             at = np.cumsum(1 + new) - 1 - new
             longer = np.empty(len(found) + int(new.sum()), np.int64)

@@ -94,6 +94,13 @@ def test_packed_block_opens_any_document(n, values):
     assert block.ids(middle).tolist() == ids[ends[middle - 1] if middle else 0 : ends[middle]].tolist()
 
 
+def test_packed_copies_of_a_long_text_take_one_symbol_each():
+    text = np.random.default_rng(2).permutation(3000).astype(np.int32)
+    data = token_files.pack(np.arange(20), np.tile(text, 20), np.arange(1, 21) * len(text))
+    block = token_files.Block.open(data)
+    assert len(block.symbols) == 20 and block.ids(7).tolist() == text.tolist()
+
+
 def test_top_k_equals_brute_force(spark):
     chance = np.random.default_rng(3)
     vectors = {i: v.tolist() for i, v in enumerate(chance.normal(size=(300, 12)))}
