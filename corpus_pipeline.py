@@ -34,8 +34,9 @@ def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, folder: str) -
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Add each document's token ids."""
-    return byte_bpe.encode(docs, tokenizer_json())
+    """Add each document's token ids, and in ``decoded`` the text that they stand for."""
+    spec = tokenizer_json()
+    return byte_bpe.decode(byte_bpe.encode(docs, spec), spec, text="decoded")
 
 
 STAGES = [
@@ -43,7 +44,7 @@ STAGES = [
     ("line dedup", drop_common_lines),
     ("SimHash near-dedup", drop_near_duplicates),
     ("benchmark decontamination", drop_benchmark_passages),
-    ("BPE encoding", encode_texts),
+    ("BPE encoding and decoding", encode_texts),
 ]
 
 

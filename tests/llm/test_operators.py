@@ -14,6 +14,7 @@ from pathlib import Path
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from cabgrid.llm import (
     byte_bpe,
     chat_format,
@@ -67,6 +68,11 @@ def test_bpe_round_trip_keeps_rows_and_columns(docs, spec):
     assert byte_bpe.encode(docs.limit(0), spec).count() == 0
 
 
+def test_pipeline_decodes_what_it_encodes(spark, docs):
+    rows = corpus_pipeline.encode_texts(spark, docs, "").collect()
+    assert len(rows) == docs.count() and all(r["decoded"] == (r["text"] or "") for r in rows)
+
+
 def test_token_files_give_every_document_its_place(spark, docs, spec, tmp_path):
     from tokenizers import Tokenizer
 
