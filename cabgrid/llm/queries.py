@@ -18,9 +18,12 @@ from pyspark.sql import functions as F
 from cabgrid.llm import (
     byte_bpe,
     chat_format,
+    collocations,
     decontaminate,
+    fill_middle,
     html_text,
     language_id,
+    license_scan,
     line_dedup,
     simhash,
     token_files,
@@ -166,3 +169,36 @@ def benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Documents that hold a passage of the benchmark, with the item and where it starts."""
     docs, benchmark = (_table(spark, folder, t) for t in ("documents", "benchmark"))
     return decontaminate.find_passages(docs, benchmark).select("doc_id", "item_id", "word", "agreeing")
+
+
+def frequent_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 strongest phrases of two and three words in each language."""
+    return collocations.collocations(_table(spark, folder, "documents"), max_words=3, min_count=10, top=2000)
+
+
+def license_notices(spark: SparkSession, folder: str) -> DataFrame:
+    """The license notices of each document, those worded exactly like the main ones and all others."""
+    scanned = license_scan.scan(_table(spark, folder, "documents").select("doc_id", "text"))
+    main = [n.phrase for n in license_scan.BASE_NOTICES]
+    exact = F.filter("notices", lambda s: (s["errors"] == 0) & s["notice"].isin(main))
+    found = scanned.select("doc_id", "n_words", "notices", exact.alias("exact"))
+    labels = lambda column: F.array_join(F.sort_array(F.array_distinct(F.transform(column, lambda s: s["label"]))), ",")
+    likeness = F.transform("notices", lambda s: 1 - s["errors"] / F.length(s["notice"]))
+    return found.select(
+        "doc_id",
+        "n_words",
+        F.size("exact").cast("long").alias("n_base"),
+        F.array_min("exact.word").alias("first_word"),
+        F.array_max("exact.word").alias("last_word"),
+        labels("exact").alias("base_labels"),
+        labels("notices").alias("labels"),
+        F.coalesce(F.array_max(likeness), F.lit(0.0)).alias("score"),
+        "notices",
+    )
+
+
+def fill_in_middle_examples(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's fill-in-the-middle example: its cuts, and digests of it and of the text restored from it."""
+    examples = fill_middle.rearrange(_table(spark, folder, "documents").select("doc_id", "text"), seed=1)
+    digests = F.sha2("output", 256).alias("output_sha256"), F.sha2(fill_middle.restored(), 256).alias("restored_sha256")
+    return examples.select("doc_id", "n", "form", "prefix_chars", "middle_chars", *digests)
