@@ -1,9 +1,8 @@
 """Byte-level BPE by distinct words: split, encode each distinct word once, join ids back.
 
 Byte-level BPE never merges across the words of its split pattern, so a text's ids are the
-ids of its words in order.  Each Python worker splits its documents into words, keeps a table of
-the distinct words it has met over all its tasks, encodes only new ones, and puts ids back by word
-position.
+ids of its words in order.  Each task splits its documents into words, keeps a table of the distinct
+words it has met, encodes only new ones, and puts ids back by word position.
 Decoding joins each id to its piece of bytes.
 """
 
@@ -12,18 +11,20 @@ from __future__ import annotations
 import json
 import os
 from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from functools import cache, lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # Characters split at a time, which bounds a task's working memory whatever the batch holds.
 CHUNK_CHARS = 2_000_000
-# A worker's word table starts afresh beyond this many words; a word may then be encoded again.
-TABLE_WORDS = 700_000
+# A task's word table starts afresh beyond this many words or bytes of words; a word may then be encoded again.
+TABLE_WORDS, TABLE_BYTES = 400_000, 32_000_000
 
 _SPACE, _LETTER, _NUMBER, _OTHER = range(4)
 
@@ -82,6 +83,14 @@ def word_starts(points: np.ndarray, text_starts: np.ndarray) -> np.ndarray:
     return np.flatnonzero(start)
 
 
+# The split pattern that ``word_starts`` follows: the one that a byte-level pre-tokenizer has of itself.
+def _check_words(spec: dict) -> None:
+    """Raise an error for a tokenizer that splits or changes texts in another way than ``word_starts`` does."""
+    step = spec.get("pre_tokenizer") or {}
+    if step.get("type") != "ByteLevel" or not step.get("use_regex", True) or step.get("add_prefix_space") or spec.get("normalizer"):
+        raise ValueError("only byte-level BPE with its own split pattern, no leading blank and no normalizer is supported")
+
+
 class WordEncoder:
     """Encodes texts by a table of distinct words, filled as words turn up."""
 
@@ -90,30 +99,47 @@ class WordEncoder:
         from tokenizers import Tokenizer
         from tokenizers.pre_tokenizers import ByteLevel
 
+        spec = json.loads(tokenizer_json)
+        _check_words(spec)
         self._whole, self._words = (Tokenizer.from_str(tokenizer_json) for _ in range(2))
         for tokenizer in (self._whole, self._words):
             tokenizer.no_truncation()
             tokenizer.no_padding()
         self._words.pre_tokenizer = ByteLevel(add_prefix_space=False, use_regex=False)  # it gets single words
-        self._added = [t["content"] for t in json.loads(tokenizer_json).get("added_tokens", [])]
-        self._clear()
-
-    def _clear(self) -> None:
+        self._added = [t["content"] for t in spec.get("added_tokens", [])]
+        vocab = spec["model"]["vocab"]
+        self._piece_bytes = np.zeros(max(vocab.values()) + 1, np.int64)  # a piece has a letter for each byte
+        self._piece_bytes[list(vocab.values())] = [len(piece) for piece in vocab]
+        self.clear()
+
+    def clear(self) -> None:
+        """Forget all words."""
         self._rows: dict[str, int] = {}
         self._ids = np.zeros(0, np.int32)
         self._ends = np.zeros(1, np.int64)
-
-    def _rows_of(self, words: list[str]) -> np.ndarray:
-        if len(self._rows) > TABLE_WORDS:
-            self._clear()
-        if new := [w for w in words if w not in self._rows]:
-            self._rows.update(zip(new, range(len(self._rows), len(self._rows) + len(new))))
-            blocks = [new[i : i + 1000] for i in range(0, len(new), 1000)]
-            found = self._words.encode_batch(blocks, is_pretokenized=True, add_special_tokens=False)
-            sizes = [np.bincount(x.word_ids, minlength=len(b)) for x, b in zip(found, blocks)]
-            self._ids = np.concatenate([self._ids, *(np.array(x.ids, np.int32) for x in found)])
-            self._ends = np.append(self._ends, np.cumsum(np.concatenate(sizes)) + self._ends[-1])
-        return np.fromiter(map(self._rows.__getitem__, words), np.int64, len(words))
+        self._bytes = 0
+
+    def _rows_of(self, words: pa.Array) -> np.ndarray:
+        if len(self._rows) > TABLE_WORDS or self._bytes > TABLE_BYTES:
+            self.clear()
+        texts = words.to_numpy(zero_copy_only=False).tolist()
+        rows = list(map(self._rows.get, texts))
+        if missing := [i for i, row in enumerate(rows) if row is None]:
+            new = [texts[i] for i in missing]
+            first = len(self._rows)
+            for i, row in zip(missing, range(first, first + len(new))):
+                rows[i] = row
+            self._rows.update(zip(new, range(first, first + len(new))))
+            blocks = [new[i : i + 100] for i in range(0, len(new), 100)]
+            found = self._words.encode_batch_fast(blocks, is_pretokenized=True, add_special_tokens=False)
+            ids = np.concatenate([np.array(x.ids, np.int32) for x in found])
+            # A word's pieces have as many bytes as the word, which tells where its ids end.
+            sizes = pc.binary_length(words.take(pa.array(missing))).to_numpy()
+            ends = np.searchsorted(np.cumsum(self._piece_bytes[ids]), np.cumsum(sizes)) + 1
+            self._ends = np.append(self._ends, ends + self._ends[-1])
+            self._ids = np.append(self._ids, ids)
+            self._bytes += int(sizes.sum())
+        return np.array(rows, np.int64)
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """All ids of ``texts`` one after another, and where each text's ids end."""
@@ -147,13 +173,12 @@ class WordEncoder:
         data = joined.encode()
         if len(data) == len(joined):
             at = starts
-        else:
-            width = 1 + (points > 0x7F).astype(np.int8) + (points > 0x7FF) + (points > 0xFFFF)
-            at = (np.cumsum(width, dtype=np.int64) - width)[starts]
+        else:  # bytes that start a character are all but 0b10xxxxxx
+            at = np.flatnonzero((np.frombuffer(data, np.uint8) & 0xC0) != 0x80)[starts]
         offsets = np.append(at, len(data)).astype(np.int32)
         words = pa.StringArray.from_buffers(len(starts), pa.py_buffer(offsets), pa.py_buffer(data))
         coded = words.dictionary_encode()
-        row = self._rows_of(coded.dictionary.to_pylist())[coded.indices.to_numpy()]
+        row = self._rows_of(coded.dictionary)[coded.indices.to_numpy()]
         begin, size = self._ends[row], self._ends[row + 1] - self._ends[row]
         word_ends = np.append(0, np.cumsum(size))
         ids = self._ids[np.repeat(begin - word_ends[:-1], size) + np.arange(word_ends[-1])]
@@ -162,10 +187,18 @@ class WordEncoder:
         return ids
 
 
-@lru_cache(maxsize=1)
-def word_encoder(tokenizer_json: str) -> WordEncoder:
-    """The encoder of this process, so that tasks on one worker share its table."""
-    return WordEncoder(tokenizer_json)
+_encoder_of = lru_cache(maxsize=1)(WordEncoder)
+
+
+@contextmanager
+def word_encoder(tokenizer_json: str) -> Iterator[WordEncoder]:
+    """This process's encoder, which forgets its words at the end, since workers are kept for other tasks."""
+    encoder = _encoder_of(tokenizer_json)
+    try:
+        yield encoder
+    finally:
+        encoder.clear()
+        pa.default_memory_pool().release_unused()
 
 
 @cache
@@ -221,12 +254,12 @@ def encode(docs: DataFrame, tokenizer_json: str, text: str = "text", ids: str =
     spec = docs.sparkSession.sparkContext.broadcast(tokenizer_json)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = word_encoder(spec.value)
-        for batch in batches:
-            for part in slices(batch):
-                flat, ends = encoder.encode([t or "" for t in part.column(text).to_pylist()])
-                offsets = np.append(0, ends).astype(np.int32)
-                yield with_column(part, ids, pa.ListArray.from_arrays(pa.array(offsets), pa.array(flat)))
+        with word_encoder(spec.value) as encoder:
+            for batch in batches:
+                for part in slices(batch):
+                    flat, ends = encoder.encode([t or "" for t in part.column(text).to_pylist()])
+                    offsets = np.append(0, ends).astype(np.int32)
+                    yield with_column(part, ids, pa.ListArray.from_arrays(pa.array(offsets), pa.array(flat)))
 
     return docs.mapInArrow(run, schema_with(docs, ids, T.ArrayType(T.IntegerType())))
 
