@@ -24,72 +24,84 @@ from cabgrid.llm.byte_bpe import slices, word_encoder
 BLOCK_IDS = 1_000_000
 END_ID = 0
 _HEADER = struct.Struct("<4sIIII")  # mark, documents, first new symbol, rules, symbols
-_MARK = b"RPR1"
-_SYMBOLS = 1 << 16  # symbols are stored in two bytes where ids allow it
-_HASH_BITS = 18
-_LEAST = 8  # a pair is replaced if it occurs so often
+_MARK = b"RPR2"
+_HASH_BITS = 20
+_LEAST = 8  # a pair is replaced if it occurs so often without overlapping itself or another one that is replaced
+_FEW = 100  # so many frequent pairs are replaced in one round
 
 
 def _slot(pairs: np.ndarray) -> np.ndarray:
-    return (pairs.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - _HASH_BITS)
+    return (pairs.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(64 - _HASH_BITS)).view(np.int64)
 
 
-def _pair_up(ids: np.ndarray, last: np.ndarray, base: int, room: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Replace frequent pairs; returns the symbols left, which of them end a document, and the rules."""
-    rules = np.zeros((0, 2), np.int64)
-    # Only pairs with a symbol of the last round, and frequent ones that had to wait, can be frequent in the next.
-    fresh, waiting = 0, np.zeros(1 << _HASH_BITS, bool)
+def _pair_up(ids: np.ndarray, last: np.ndarray, base: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Replace frequent pairs until none is left; returns the symbols, which of them end a document, and the rules.
+
+    Pairs are counted by hash first, so that only those whose hash is frequent have to be sorted.
+    """
+    rules, table = [np.zeros((0, 2), np.int64)], np.zeros(1 << _HASH_BITS, np.int32)
+    at = np.flatnonzero(~last[:-1])  # where a pair may be frequent
     while True:
-        keys = ids[:-1].astype(np.int64) << 32 | ids[1:]
-        keys[last[:-1]] = -1
-        new = ids >= fresh
-        counted = keys[new[:-1] | new[1:] | waiting[_slot(keys)]] if fresh else keys
-        pairs, counts = np.unique(counted, return_counts=True)
-        often = np.flatnonzero((counts >= _LEAST) & (pairs >= 0))
-        waiting[:] = False
-        waiting[_slot(pairs[often])] = True
-        share = -(-(room - len(rules)) // 2)  # leave symbols for pairs of later rounds
-        often = np.sort(often[np.argsort(-counts[often], kind="stable")[:share]])
-        if not len(often):
+        pairs = ids[at].astype(np.int64) << 32 | ids[at + 1]
+        slots = _slot(pairs)
+        often = np.flatnonzero((np.bincount(slots, minlength=1 << _HASH_BITS) >= _LEAST)[slots])
+        at, pairs, slots = at[often], pairs[often], slots[often]
+        found, counts = np.unique(pairs, return_counts=True)
+        found, counts = found[counts >= _LEAST], counts[counts >= _LEAST]
+        if len(found) > _FEW:  # the more frequent half goes first, since pairs that overlap exclude each other
+            found = found[counts >= np.median(counts)]
+        if not len(found):
             break
-        # Look pairs up by hash. Of pairs with the same hash one is taken and the others wait for a later round.
-        slots = np.full(1 << _HASH_BITS, -1, np.int32)
-        slots[_slot(pairs[often])] = np.arange(len(often))
-        chosen = pairs[often[np.sort(slots[slots >= 0])]]
-        slots[_slot(chosen)] = np.arange(len(chosen))
-        at = slots[_slot(keys)]
-        here = np.flatnonzero(at >= 0)
-        here = here[chosen[at[here]] == keys[here]]
+        table[_slot(found)] = np.arange(len(found))
+        rule = np.minimum(table[slots], len(found) - 1)
+        other = np.flatnonzero(found[rule] != pairs)  # has the hash of another pair
+        rule[other] = np.minimum(np.searchsorted(found, pairs[other]), len(found) - 1)
+        hit = np.flatnonzero(found[rule] == pairs)
+        here, rule = at[hit], rule[hit]
         # Of pairs that overlap, every other one is replaced, from the left.
-        run = np.cumsum(np.diff(here, prepend=-2) != 1) - 1
-        first = np.flatnonzero(np.diff(run, prepend=-1))
-        here = here[(np.arange(len(here)) - first[run]) % 2 == 0]
-        ids, last, fresh = ids.copy(), last.copy(), base + len(rules)
-        ids[here] = base + len(rules) + at[here]
+        start = np.maximum.accumulate(np.where(np.diff(here, prepend=-2) != 1, here, 0))
+        free = np.flatnonzero((here - start) & 1 == 0)
+        here, rule = here[free], rule[free]
+        used = np.bincount(rule, minlength=len(found)) >= _LEAST
+        if not used.any():
+            break
+        kept = np.flatnonzero(used[rule])
+        here, rule = here[kept], rule[kept]
+        again = np.zeros(len(ids), bool)
+        again[at] = again[here] = again[here - 1] = True
+        ids, last = ids.copy(), last.copy()
+        ids[here] = base + sum(map(len, rules)) + (np.cumsum(used, dtype=np.int32) - 1)[rule]
         last[here] = last[here + 1]
         stay = np.ones(len(ids), bool)
         stay[here + 1] = False
+        stay = np.flatnonzero(stay)
         ids, last = ids[stay], last[stay]
-        rules = np.concatenate([rules, np.stack([chosen >> 32, chosen & 0xFFFFFFFF], axis=1)])
-    return ids, last, rules
+        at = np.flatnonzero(again[stay][:-1] & ~last[:-1])
+        rules.append(np.stack([found[used] >> 32, found[used] & 0xFFFFFFFF], axis=1))
+    return ids, last, np.concatenate(rules)
 
 
 def pack(doc_ids: np.ndarray, ids: np.ndarray, ends: np.ndarray) -> bytes:
     """A block of documents whose ids end at ``ends``; each has at least one id."""
     base = int(ids.max(initial=0)) + 1
-    room = _SYMBOLS - base if base < _SYMBOLS // 8 * 7 else _SYMBOLS
     last = np.zeros(len(ids), bool)
     last[ends - 1] = True
-    symbols, last, rules = _pair_up(ids.astype(np.int32), last, base, room)
+    symbols, last, rules = _pair_up(ids.astype(np.int32), last, base)
     sizes = np.ones(base + len(rules), np.uint32)
     for i, (a, b) in enumerate(rules.tolist(), base):
         sizes[i] = sizes[a] + sizes[b]
     header = _HEADER.pack(_MARK, len(doc_ids), base, len(rules), len(symbols))
     parts = [doc_ids.astype("<i8"), (np.flatnonzero(last) + 1).astype("<u4"), rules.astype("<u4"), sizes[base:].astype("<u4")]
-    parts.append(symbols.astype("<u2" if base + len(rules) <= _SYMBOLS else "<u4"))
+    parts.append((symbols & 0xFFFF).astype("<u2"))
+    parts += [np.packbits(symbols >> bit & 1) for bit in _high_bits(base + len(rules))]
     return header + b"".join(p.tobytes() for p in parts)
 
 
+def _high_bits(symbols: int) -> range:
+    """The bits that so many different symbols have beyond the sixteen stored together."""
+    return range(16, (symbols - 1).bit_length())
+
+
 @dataclass
 class Block:
     """A packed block, opened; ``ids`` decodes one document or several in a row."""
@@ -107,11 +119,15 @@ class Block:
         if mark != _MARK:
             raise ValueError("not a block of token ids")
         at, parts = _HEADER.size, []
-        kind = "<u2" if base + rules <= _SYMBOLS else "<u4"
-        for dtype, n in (("<i8", docs), ("<u4", docs), ("<u4", 2 * rules), ("<u4", rules), (kind, symbols)):
+        high = _high_bits(base + rules)
+        stored = [("<i8", docs), ("<u4", docs), ("<u4", 2 * rules), ("<u4", rules), ("<u2", symbols)]
+        for dtype, n in stored + [("u1", -(-symbols // 8))] * len(high):
             parts.append(np.frombuffer(data, dtype, n, at))
             at += parts[-1].nbytes
-        return cls(parts[0], parts[1].astype(np.int64), parts[2].reshape(-1, 2), base, parts[3], parts[4])
+        found = parts[4].astype(np.int64)
+        for bit, bits in zip(high, parts[5:]):
+            found |= np.unpackbits(bits, count=symbols).astype(np.int64) << bit
+        return cls(parts[0], parts[1].astype(np.int64), parts[2].reshape(-1, 2), base, parts[3], found)
 
     def lengths(self) -> np.ndarray:
         """Number of ids of each document, from the expansion lengths alone."""
@@ -120,7 +136,7 @@ class Block:
 
     def ids(self, first: int = 0, docs: int = 1) -> np.ndarray:
         """The ids of ``docs`` documents from number ``first``, one after another."""
-        symbols = self.symbols[self.ends[first - 1] if first else 0 : self.ends[first + docs - 1]].astype(np.int64)
+        symbols = self.symbols[self.ends[first - 1] if first else 0 : self.ends[first + docs - 1]]
         # Each different symbol is expanded once, then copied to its places.
         used = np.zeros(self.base + len(self.rules), bool)
         used[symbols] = True
@@ -151,7 +167,7 @@ def write_token_files(docs: DataFrame, tokenizer_json: str, path: str, doc_id: s
     spec = docs.sparkSession.sparkContext.broadcast(tokenizer_json)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, shard, number = word_encoder(spec.value), TaskContext.get().partitionId(), 0
+        shard, number = TaskContext.get().partitionId(), 0
         names: list[np.ndarray] = []
         parts: list[np.ndarray] = []
         sizes: list[np.ndarray] = []
@@ -162,17 +178,18 @@ def write_token_files(docs: DataFrame, tokenizer_json: str, path: str, doc_id: s
             columns = [pa.array([shard], pa.int32()), pa.array([number], pa.int32()), pa.array([len(ids)]), pa.array([data], pa.binary())]
             return pa.RecordBatch.from_arrays(columns, ["shard", "block", "n_tokens", "ids"])
 
-        for batch in batches:
-            for part in slices(batch, 500):
-                flat, ends = encoder.encode([t or "" for t in part.column("text").to_pylist()])
-                parts.append(np.insert(flat, ends, END_ID))
-                sizes.append(np.diff(ends, prepend=0) + 1)
-                known = part.column("doc_id")
-                names.append(np.where(known.is_null(), NO_ID, known.fill_null(0)).astype(np.int64))
-                if sum(map(len, parts)) >= BLOCK_IDS:
-                    yield block()
-                    number += 1
-                    names, parts, sizes = [], [], []
+        with word_encoder(spec.value) as encoder:
+            for batch in batches:
+                for part in slices(batch, 500):
+                    flat, ends = encoder.encode([t or "" for t in part.column("text").to_pylist()])
+                    parts.append(np.insert(flat, ends, END_ID))
+                    sizes.append(np.diff(ends, prepend=0) + 1)
+                    known = part.column("doc_id")
+                    names.append(np.where(known.is_null(), NO_ID, known.fill_null(0)).astype(np.int64))
+                    if sum(map(len, parts)) >= BLOCK_IDS:
+                        yield block()
+                        number += 1
+                        names, parts, sizes = [], [], []
         if parts:
             yield block()
 
