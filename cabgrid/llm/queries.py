@@ -140,7 +140,7 @@ def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
     """A toxicity score for each document, learned from three quarters of the labelled ones."""
     docs = _table(spark, folder, "documents").select("doc_id", "text")
     labels = _table(spark, folder, "labels").select("doc_id", "toxic")
-    model = toxicity.learn(docs.where(~_held_out(4, 2)).join(labels, "doc_id"))
+    model = toxicity.learn(docs.where(~_held_out(4, 2)), labels)
     return toxicity.score(docs, model).select(
         "doc_id",
         _held_out(4, 2).alias("held_out"),

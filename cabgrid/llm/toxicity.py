@@ -146,19 +146,31 @@ def _fit_linear(features: np.ndarray, labels: np.ndarray, penalty: float = 1.0)
     return w
 
 
-def learn(labelled: DataFrame, text: str = "text", label: str = "toxic", sample_texts: int = SAMPLE_TEXTS) -> ToxicityModel:
+def learn(
+    docs: DataFrame,
+    labels: DataFrame | None = None,
+    doc_id: str = "doc_id",
+    text: str = "text",
+    label: str = "toxic",
+    sample_texts: int = SAMPLE_TEXTS,
+    learned_words: int = LEARNED_WORDS,
+) -> ToxicityModel:
     """Fit the model on rows with a ``text`` and a ``label`` of 0 or 1; others take no part.
 
-    At most ``sample_texts`` different texts are used; a repeated text counts once, as toxic if any of its
-    rows is.  Without rows of both labels all texts score the same.
+    Labels are a column of ``docs``, or of ``labels``, which is joined by ``doc_id``.  At most ``sample_texts``
+    different texts are used; a repeated text counts once, as toxic if any of its rows is.  From them at most
+    ``learned_words`` words and as many stems are added to the lexicon.  Without rows of both labels all texts
+    score the same.
     """
-    spark = labelled.sparkSession
-    rows = labelled.select(F.xxhash64(text).alias("hash"), F.col(text).alias("text"), F.col(label).cast("int").alias("label"))
-    rows = rows.where("text is not null and label in (0, 1)")
-    last = rows.select("hash").distinct().orderBy("hash").limit(sample_texts).agg(F.max("hash")).first()[0]
+    spark = docs.sparkSession
+    texts = docs.where(F.col(text).isNotNull()).withColumn("_hash", F.xxhash64(text))
+    marks = texts.select("_hash", label) if labels is None else texts.select("_hash", doc_id).join(labels.select(doc_id, label), doc_id)
+    marks = marks.select(F.col("_hash").alias("hash"), F.col(label).cast("int").alias("label")).where("label in (0, 1)")
+    # Texts are fetched once it is known which, so that no others are shuffled.
+    chosen = marks.groupBy("hash").agg(F.max("label").alias("label")).orderBy("hash").limit(sample_texts)
+    found = texts.select(F.col("_hash").alias("hash"), F.col(text).alias("text")).join(F.broadcast(chosen), "hash")
     path = fresh_path(spark, "toxicity-sample")
-    chosen = rows.where(F.col("hash") <= F.lit(last)).groupBy("hash").agg(F.min("text").alias("text"), F.max("label").alias("label"))
-    chosen.write.parquet(path)
+    found.groupBy("hash").agg(F.min("text").alias("text"), F.max("label").alias("label")).write.parquet(path)
     sample = spark.read.parquet(path)
     total, toxic = sample.agg(F.count("*"), F.coalesce(F.sum("label"), F.lit(0))).first()
     if not 0 < toxic < total:
@@ -177,8 +189,8 @@ def learn(labelled: DataFrame, text: str = "text", label: str = "toxic", sample_
     surplus = (F.col("t") - F.col("n") * share) / F.sqrt(F.col("n") * share * (1 - share) + 1)
     strong = counts.where((F.col("t") > 0.5 * F.col("n")) & (F.col("t") >= 5)).withColumn("z", surplus).where("z > 6")
     # Several signs say the same, such as a stem and a shorter one, so more of them are looked through.
-    ranked = strong.orderBy(F.desc("z"), F.desc(F.length("sign")), "sign").limit(16 * LEARNED_WORDS).collect()
-    learned, stems = _distinct_signs([r["sign"] for r in ranked], LEARNED_WORDS)
+    ranked = strong.orderBy(F.desc("z"), F.desc(F.length("sign")), "sign").limit(16 * learned_words).collect()
+    learned, stems = _distinct_signs([r["sign"] for r in ranked], learned_words)
     words = tuple(dict.fromkeys([*LEXICON, *learned]))
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
