@@ -2,15 +2,15 @@
 
 A shard's words are numbered and indexed in both directions by the Burrows-Wheeler transform (a bidirectional
 FM-index).  There a phrase is a pair of intervals, and extending all phrases by a word on either side takes a few
-passes over arrays.  Spark adds up the shards' counts.  Phrases grow by a word at a time, and only those go on that are
-frequent over all shards, which a table of bits of a fixed size tells each task.
+passes over arrays.  Spark adds up the shards' counts.  Phrases grow by a word at a time, on the right and on the left in turn,
+and only those go on that are frequent over all shards, which a table of bits of a fixed size tells each task.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
-from functools import reduce
+from functools import cached_property, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from cabgrid.llm.byte_bpe import slices
 from cabgrid.session import fresh_path
 
-SHARD_BYTES = 16 << 20  # of text in one index
+SHARD_BYTES = 4 << 20  # of text in one index, which takes some 30 times that while phrases are extended
 FILTER_BITS = 26  # 8 MB for each phrase length; a fuller table lets more rare phrases through, which counts then drop
 NO_LANGUAGE = "und"
 HASH_SEED = 42  # of Spark's xxhash64
@@ -67,10 +67,13 @@ class _OneWay:
         while known < depth:
             pairs = rank * (int(rank.max()) + 1) + np.roll(rank, -known)
             rank, known = np.unique(pairs, return_inverse=True)[1], 2 * known
-        self.before = np.roll(words, 1)[np.argsort(rank, kind="stable")]
-        self._places = np.sort(self.before * n + np.arange(n))
+        self.before = np.roll(words, 1)[np.argsort(rank)]
         self._n = n
 
+    @cached_property
+    def _places(self) -> np.ndarray:
+        return np.sort(self.before * self._n + np.arange(self._n))
+
     def start(self, word: np.ndarray, start: np.ndarray) -> np.ndarray:
         """Where the interval of a phrase starts once ``word`` is put before it."""
         return np.searchsorted(self._places, word * self._n + start)
@@ -93,13 +96,21 @@ class WordIndex:
     """A bidirectional FM-index of ``words``, which start and end with 0, for phrases of up to ``depth`` words."""
 
     def __init__(self, words: np.ndarray, depth: int) -> None:
-        self._left, self._right = _OneWay(words, depth), _OneWay(words[::-1], depth)
+        self._both, self._depth = words, depth
         counts = np.bincount(words)
         starts = np.cumsum(counts) - counts
         known = np.flatnonzero(counts)
         known = known[known > 0]
         self.words = Phrases(known[:, None], starts[known], starts[known], counts[known])
 
+    @cached_property
+    def _left(self) -> _OneWay:
+        return _OneWay(self._both, self._depth)
+
+    @cached_property
+    def _right(self) -> _OneWay:
+        return _OneWay(self._both[::-1], self._depth)
+
     def extensions(self, phrases: Phrases, right: bool) -> tuple[np.ndarray, ...]:
         """``(phrase, word, count, smaller)`` for each word next to a phrase.
 
@@ -116,11 +127,13 @@ class WordIndex:
         kept = word > 0
         return phrase[kept], word[kept], counts[kept], smaller[kept]
 
-    def longer(self, phrases: Phrases) -> Phrases:
-        """All phrases with one more word on the right."""
-        phrase, word, counts, smaller = self.extensions(phrases, right=True)
-        words = np.column_stack([phrases.words[phrase], word])
-        return Phrases(words, phrases.left[phrase] + smaller, self._right.start(word, phrases.right[phrase]), counts)
+    def longer(self, phrases: Phrases, right: bool) -> Phrases:
+        """All phrases with one more word on the right, or on the left."""
+        phrase, word, counts, smaller = self.extensions(phrases, right)
+        words, left, right_ = phrases.words[phrase], phrases.left[phrase], phrases.right[phrase]
+        if right:
+            return Phrases(np.column_stack([words, word]), left + smaller, self._right.start(word, right_), counts)
+        return Phrases(np.column_stack([word, words]), self._left.start(word, left), right_ + smaller, counts)
 
 
 class FrequentPhrases:
@@ -160,7 +173,7 @@ class FrequentPhrases:
 
 
 def _per_shard(docs: DataFrame, mine: Callable[[str, list[str]], Iterator[pa.RecordBatch]], schema: str) -> DataFrame:
-    """Runs ``mine`` over the texts of each language in a partition, some 16 MB at a time."""
+    """Runs ``mine`` over the texts of each language in a partition, ``SHARD_BYTES`` at a time."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: dict[str, list[str]] = {}
@@ -187,11 +200,8 @@ def _word_counts(lang: str, texts: list[str]) -> Iterator[pa.RecordBatch]:
     yield from slices(found, 100_000)
 
 
-def _neighbours(lang: str, texts: list[str], frequent: FrequentPhrases, length: int) -> Iterator[pa.RecordBatch]:
-    """Counts of the words beside phrases of ``length`` words that may be frequent over all shards.
-
-    Single words are extended to the right only, since no report asks what they stand in.
-    """
+def _longer_phrases(lang: str, texts: list[str], frequent: FrequentPhrases, length: int) -> Iterator[pa.RecordBatch]:
+    """Counts of the phrases of ``length + 1`` words whose parts may all be frequent over all shards."""
     numbers, words = numbered_words(texts)
     own = np.array([xxhash.xxh64_intdigest(w, HASH_SEED) for w in words.to_pylist()], np.uint64)
     language = np.full(1, xxhash.xxh64_intdigest(lang, HASH_SEED), np.uint64)
@@ -205,30 +215,22 @@ def _neighbours(lang: str, texts: list[str], frequent: FrequentPhrases, length:
     index = WordIndex(numbers, length)
     phrases = index.words
     known = lambda columns: frequent.has([language, *(hashes[c] for c in columns)])
-    for _ in range(1, length):
-        phrases = index.longer(phrases)
+    for size in range(1, length):
+        phrases = index.longer(phrases, right=size % 2 == 1)
         phrases = phrases.where(known(phrases.words.T))
-    for right in (True, False) if length > 1 else (True,):
-        phrase, word, counts, _ = index.extensions(phrases, right)
-        inner = phrases.words[phrase].T
-        may_be = known([*inner[1:], word] if right else [word, *inner[:-1]])
-        phrase, word, counts = phrase[may_be], word[may_be], counts[may_be]
-        for at in range(0, len(phrase), 100_000):
-            part = slice(at, at + 100_000)
-            texts_of = [words.take(pa.array(c - 1)) for c in (*phrases.words[phrase[part]].T, word[part])]
-            yield pa.record_batch(
-                {
-                    "lang": pa.repeat(lang, len(texts_of[0])),
-                    "phrase": pc.binary_join_element_wise(*texts_of[:-1], " ") if length > 1 else texts_of[0],
-                    "word": texts_of[-1],
-                    "right": pa.repeat(right, len(texts_of[0])),
-                    "n": pa.array(counts[part]),
-                }
-            )
-
-
-def _counted(phrases: DataFrame, *keys: str) -> DataFrame:
-    return phrases.groupBy("lang", "phrase", *keys).agg(F.sum("n").alias("n"))
+    right = length % 2 == 1
+    phrase, word, counts, _ = index.extensions(phrases, right)
+    for at in range(0, len(phrase), 100_000):
+        part = slice(at, at + 100_000)
+        inner = phrases.words[phrase[part]].T
+        columns = [*inner, word[part]] if right else [word[part], *inner]
+        may_be = np.flatnonzero(known(columns[1:] if right else columns[:-1]))
+        found = pc.binary_join_element_wise(*(words.take(pa.array(c[may_be] - 1)) for c in columns), " ")
+        yield pa.record_batch({"lang": pa.repeat(lang, len(found)), "phrase": found, "n": pa.array(counts[part][may_be])})
+
+
+def _counted(phrases: DataFrame) -> DataFrame:
+    return phrases.groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
 
 
 def collocations(
@@ -259,35 +261,31 @@ def collocations(
         found.write.parquet(path)
         return spark.read.schema(found.schema).parquet(path)
 
-    words = stored(_counted(_per_shard(rows, _word_counts, "lang string, phrase string, n long")))
+    schema = "lang string, phrase string, n long"
+    words = stored(_counted(_per_shard(rows, _word_counts, schema)))
     totals = words.groupBy("lang").agg(F.sum("n").alias("n"))
-    known = words.where(F.col("n") >= min_count)
-    tables, found, inside = [FrequentPhrases.table(known, 1)], [], []
+    known = [words.where(F.col("n") >= min_count)]
+    tables: list[np.ndarray] = []
     for length in range(1, max_words):
+        tables = [*tables, FrequentPhrases.table(known[-1], length)]
         frequent = spark.sparkContext.broadcast(FrequentPhrases(tables))
 
         def mine(lang: str, texts: list[str], length: int = length, frequent=frequent) -> Iterator[pa.RecordBatch]:
-            return _neighbours(lang, texts, frequent.value, length)
-
-        schema = "lang string, phrase string, word string, right boolean, n long"
-        beside = stored(_counted(_per_shard(rows, mine, schema), "word", "right").where(F.col("n") >= min_count))
-        longer = beside.where("right").select("lang", F.concat_ws(" ", "phrase", "word").alias("phrase"), "n")
-        found.append(longer)
-        known = known.union(longer)
-        if length > 1:
-            inside.append(beside.groupBy("lang", "phrase").agg(F.max("n").alias("inside")))
-        if length < max_words - 1:
-            tables = [*tables, FrequentPhrases.table(longer, length + 1)]
-    return _ranked(found, inside, known, totals, contained_percent, top)
-
-
-def _ranked(
-    found: list[DataFrame], inside: list[DataFrame], known: DataFrame, totals: DataFrame, contained_percent: int, top: int
-) -> DataFrame:
-    """Scores the phrases of ``found`` by the counts in ``known`` and keeps the best of each language."""
-    phrases = reduce(DataFrame.union, found).withColumnRenamed("n", "a")
-    if inside:
-        phrases = phrases.join(reduce(DataFrame.union, inside), ["lang", "phrase"], "left")
+            return _longer_phrases(lang, texts, frequent.value, length)
+
+        known.append(stored(_counted(_per_shard(rows, mine, schema)).where(F.col("n") >= min_count)))
+    return _ranked(known, totals, contained_percent, top)
+
+
+def _ranked(known: list[DataFrame], totals: DataFrame, contained_percent: int, top: int) -> DataFrame:
+    """Scores the phrases counted in ``known``, a table for each length from 1, and keeps the best of each language."""
+    counted = reduce(DataFrame.union, known)
+    phrases = reduce(DataFrame.union, known[1:]).withColumnRenamed("n", "a")
+    if known[2:]:
+        # A phrase extends the one without its last word to the right, and the one without its first to the left.
+        ends = F.array(F.regexp_replace("phrase", " [^ ]*$", ""), F.regexp_replace("phrase", "^[^ ]* ", ""))
+        longer = reduce(DataFrame.union, known[2:]).select("lang", F.explode(ends).alias("phrase"), "n")
+        phrases = phrases.join(longer.groupBy("lang", "phrase").agg(F.max("n").alias("inside")), ["lang", "phrase"], "left")
         phrases = phrases.where(F.coalesce(100 * F.col("inside") < contained_percent * F.col("a"), F.lit(True)))
     words = F.split("phrase", " ")
     cuts = F.transform(
@@ -300,7 +298,7 @@ def _ranked(
     )
     cut = phrases.select("lang", "phrase", "a", F.inline(cuts))
     for side, name in (("left", "l"), ("right", "r")):
-        counts = known.select("lang", F.col("phrase").alias(side), F.col("n").alias(name))
+        counts = counted.select("lang", F.col("phrase").alias(side), F.col("n").alias(name))
         cut = cut.join(counts, ["lang", side])
     a, l, r = (F.col(c).cast("decimal(38,0)") for c in "alr")  # products may pass 64 bits
     cut = cut.withColumn("product", 1_000_000 * a * a).withColumn("by", l * r).withColumn("score", F.expr("product div by"))
