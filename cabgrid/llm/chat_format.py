@@ -1,9 +1,9 @@
 """Chat conversations as training examples: one for each assistant turn, with all turns before it.
 
-Every turn is formatted once, as a segment with its place in the conversation's transcript.  The example
-of an assistant turn is the transcript up to the end of that turn, and only that reply is trained on.  The
-turns before it are referred to by their length instead of being copied, so that the output grows with the
-input and not with the square of a conversation's length; ``expand_examples`` writes them out.
+Every turn is formatted once, as a segment with its place in the conversation's transcript.  ``examples`` has a row
+for each assistant turn: its context is the transcript up to that turn, and only that reply is trained on.  The
+context is referred to by where it ends instead of being copied, so that the output grows with the input and not
+with the square of a conversation's length; ``expand_examples`` writes it out.
 """
 
 from __future__ import annotations
@@ -53,10 +53,31 @@ def format_conversations(turns: DataFrame) -> DataFrame:
     )
 
 
-def segment_text(trained_only: bool = False) -> Column:
-    """The unescaped text of a segment; null where ``trained_only`` asks for replies and it isn't one."""
-    text = unescape(F.substring("segment", F.col("text_start") + 1, F.col("text_end") - F.col("text_start")))
-    return F.when(F.col("trained"), text) if trained_only else text
+def segment_text() -> Column:
+    """The unescaped text of a segment."""
+    return unescape(F.substring("segment", F.col("text_start") + 1, F.col("text_end") - F.col("text_start")))
+
+
+def examples(segments: DataFrame) -> DataFrame:
+    """``(conv_id, place, context_end, loss_start, loss_end, target)``: an example for each assistant turn.
+
+    Its text is the conversation's transcript up to ``context_end``, then ``target``.  Only what lies between
+    ``loss_start`` and ``loss_end`` is trained on.  Places are code points from the transcript's start.
+    """
+    return segments.where("trained").select(
+        "conv_id",
+        "place",
+        F.col("start").alias("context_end"),
+        (F.col("start") + F.col("text_start")).alias("loss_start"),
+        (F.col("start") + F.col("text_end")).alias("loss_end"),
+        F.col("segment").alias("target"),
+    )
+
+
+def trained_text() -> Column:
+    """The unescaped text that an example is trained on."""
+    start, size = F.col("loss_start") - F.col("context_end"), F.col("loss_end") - F.col("loss_start")
+    return unescape(F.substring("target", (start + 1).cast("int"), size.cast("int")))
 
 
 def expand_examples(segments: DataFrame) -> DataFrame:

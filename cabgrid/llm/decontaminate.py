@@ -12,6 +12,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cabgrid.llm.columns import named, numbered, place
+
 # The words of a window that count, as the places of pairs of words. Whichever words of an overlap differ, if no more
 # than ``AGREEING`` allows, one of these masks has a window in it without them.
 MASKS = ((0, 2, 5), (0, 2, 9), (0, 3, 5), (0, 5, 8))
@@ -121,8 +123,8 @@ def find_passages(
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """``docs`` without those that hold a passage of ``benchmark``; columns stay as they are."""
-    found = find_passages(docs, benchmark, doc_id, text).select(
-        F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash")
-    )
-    return docs.join(found, F.col(doc_id).eqNullSafe(F.col("_id")) & (F.xxhash64(text) == F.col("_hash")), "left_anti")
+    """``docs`` without those that hold a passage of ``benchmark``; columns stay as they are, and so do repeated rows."""
+    rows, own_id, own_text = numbered(docs), place(docs, doc_id), place(docs, text)
+    found = find_passages(rows, benchmark, own_id, own_text).select("doc_id", "text_hash")
+    match = F.col(own_id).eqNullSafe(F.col("doc_id")) & (F.xxhash64(own_text) == F.col("text_hash"))
+    return named(rows.join(found, match, "left_anti"), docs)

@@ -1,13 +1,14 @@
 """The main text of web pages, by scoring the containers of their paragraphs.
 
-A paragraph passes points for its length and commas to its ancestors, less to farther ones.  A
-container's points are discounted by the share of its text inside links.  The best container is kept with
+A paragraph passes points for its length and commas to its ancestors, less to farther ones, as in
+the Readability algorithm.  A container's points are discounted by the share of its text inside links.  The best container is kept with
 those siblings that score well too.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterable, Iterator
 from html import unescape
 
@@ -33,18 +34,21 @@ BLOCKS = {
 DROPPED = {*"aside button canvas dialog footer form head menu nav object search select svg".split()}
 # Words in a class, id or role that mark what isn't the article, unless the article is in there.
 OTHERS = {
-    *("ad ads adsense advert adverts advertisement advertising alert banner breadcrumb breadcrumbs byline comment"
+    *("ad ads adsense advert adverts advertisement advertising alert banner breadcrumb breadcrumbs comment"
       " comments complementary consent contentinfo cookie cookies discussion disqus footer gdpr login masthead menu"
       " modal nav navbar navigation newsletter notice notices outbrain pager pagination paywall popup promo promoted"
       " promotion recommended related replies respond search share sharing shoutbox sidebar signup social sponsor"
       " sponsored subscribe subscription taboola toolbar widget").split()
 }
+# Those of them that within an article only count as a whole name: "notice", but not "notice-text".
+VAGUE = {*"alert banner consent notice notices promotion recommended respond search share social toolbar widget".split()}
 # Those of them for what readers wrote, which can be longer than the article.
 REPLIES = {*"comment comments discussion disqus replies respond shoutbox".split()}
 ENOUGH = 200  # characters outside links that can be an article beside its comments
-# As in browsers, elements nested deeper than this count as their ancestor's.
-MAX_DEPTH = 500
-HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
+# Text nested deeper than this gives its points to the ancestor at this depth, as each step up takes time.
+SCORED_DEPTH = 500
+# Elements whose text belongs to the article beside its container, however short.
+PARAGRAPHS = {"h1", "h2", "h3", "h4", "h5", "h6", "p", "blockquote", "pre"}
 ARTICLE = {"article": 25.0, "main": 10.0}
 # Elements that end another one of the same kind that was left open.
 _CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
@@ -52,7 +56,7 @@ _SCOPES = {"ul", "ol", "dl", "table", "menu", "select"}
 
 
 class _Node:
-    __slots__ = ("tag", "parent", "skip", "depth", "score", "chars", "linked", "at", "other", "replies", "left_out")
+    __slots__ = ("tag", "parent", "skip", "depth", "score", "chars", "linked", "at", "other", "replies", "left_out", "block", "article")
 
     def __init__(self, tag: str, parent: _Node | None, skip: bool, at: int = 0) -> None:
         self.tag, self.parent, self.skip, self.at = tag, parent, skip, at
@@ -61,6 +65,9 @@ class _Node:
         self.replies, self.left_out = False, 0
         self.depth = parent.depth + 1 if parent else 0
         self.score, self.chars, self.linked = ARTICLE.get(tag, 0.0), 0, 0
+        # The element whose block of text this one's text belongs to, and whether it lies in an article.
+        self.block: _Node = self if not parent or tag in BLOCKS and self.depth <= SCORED_DEPTH else parent.block
+        self.article: bool = tag in ARTICLE or bool(parent and parent.article)
 
     def up(self) -> Iterator[_Node]:
         node: _Node | None = self
@@ -74,7 +81,7 @@ def _unwanted(tag: str, attributes: str, parent: _Node) -> tuple[bool, set[str]]
     if tag in DROPPED:
         return True, set()
     if tag == "header":  # a heading within an article belongs to it
-        return all(n.tag not in ARTICLE for n in parent.up()), set()
+        return not parent.article, set()
     words: set[str] = set()
     if not attributes or tag in ("html", "body", *ARTICLE):
         return False, words
@@ -83,7 +90,8 @@ def _unwanted(tag: str, attributes: str, parent: _Node) -> tuple[bool, set[str]]
         if name == "hidden" or name == "aria-hidden" and value == "true":
             return True, words
         if name != "aria-hidden":
-            words |= OTHERS.intersection(re.split(r"[^a-z]+", value))
+            found = OTHERS.intersection(re.split(r"[^a-z]+", value))
+            words |= found - (VAGUE - {*value.split()}) if parent.article else found
     return False, words
 
 
@@ -130,6 +138,7 @@ def _blocks(html: str, named: set[int] | None = None) -> list[tuple[_Node, str]]
     blocks: list[tuple[_Node, str]] = []
     text: list[str] = []
     owner, linked = root, 0
+    opened: Counter[str] = Counter()  # elements around the current place
 
     def flush() -> None:
         nonlocal linked
@@ -144,19 +153,30 @@ def _blocks(html: str, named: set[int] | None = None) -> list[tuple[_Node, str]]
         text.clear()
         linked = 0
 
-    at, size, in_link = 0, len(html), 0
+    def leave(tag: str) -> None:
+        """Close the innermost element of that kind, and those in it."""
+        nonlocal node
+        while True:
+            opened[node.tag] -= 1
+            closed, node = node.tag, node.parent
+            if closed == tag:
+                break
+
+    at, size = 0, len(html)
     while at < size:
         found = _MARKUP.search(html, at)
         piece = html[at : found.start() if found else size]
         if piece and node.other and not node.skip:
-            if named is None and not in_link and (chars := len(piece.strip())):
-                for n in node.up():
+            if named is None and not opened["a"] and (chars := len(piece.strip())):
+                if node.other.depth > SCORED_DEPTH:
+                    node.other.left_out += chars
+                for n in (node if node.depth <= SCORED_DEPTH else node.block).up():
                     n.left_out += chars
                     if n.replies:
                         break
         elif piece and not node.skip:
             text.append(piece)
-            linked += len(piece) * bool(in_link)
+            linked += len(piece) * bool(opened["a"])
         if not found:
             break
         at = found.end()
@@ -168,34 +188,27 @@ def _blocks(html: str, named: set[int] | None = None) -> list[tuple[_Node, str]]
         elif tag == "br":
             text.append(" ")
         if closing:
-            if any(n.tag == tag for n in node.up()):
-                while node.tag != tag:
-                    in_link -= node.tag == "a"
-                    node = node.parent
-                in_link -= tag == "a"
-                node = node.parent
+            if opened[tag]:
+                leave(tag)
         elif tag in RAW:
             end = re.compile(rf"</{re.escape(tag)}\s*>", re.I).search(html, at)
             at = end.end() if end else size
         elif tag not in VOID:
             ends = _CLOSES.get(tag) or ({"p"} if tag in BLOCKS else {"a"} if tag == "a" else ())
-            n = node
+            n = node if any(opened[e] for e in ends) else root
             while n.parent and ends and n.tag not in _SCOPES and n.tag not in ends and (n.tag not in BLOCKS or tag in _CLOSES):
                 n = n.parent
             if n.tag in ends:
-                while node is not n.parent:
-                    in_link -= node.tag == "a"
-                    node = node.parent
-            if node.depth < MAX_DEPTH:
-                skip, words = (True, None) if node.skip else _unwanted(tag, attributes, node)
-                node = _Node(tag, node, skip, at)
-                if words and not skip and at not in (named or ()):
-                    node.other, node.replies = node, not words.isdisjoint(REPLIES)
-                    others.append(node)
-                elif tag in ARTICLE and node.other:
-                    articles.append(node)
-                in_link += tag == "a"
-        owner = next(n for n in node.up() if n.tag in BLOCKS or not n.parent)
+                leave(n.tag)
+            skip, words = (True, None) if node.skip else _unwanted(tag, attributes, node)
+            node = _Node(tag, node, skip, at)
+            opened[tag] += 1
+            if words and not skip and at not in (named or ()):
+                node.other, node.replies = node, not words.isdisjoint(REPLIES)
+                others.append(node)
+            elif tag in ARTICLE and node.other:
+                articles.append(node)
+        owner = node.block
     flush()
     if named is None and others and (misnamed := _misnamed(blocks, root, others, articles)):
         return _blocks(html, misnamed)
@@ -206,7 +219,7 @@ def main_text(html: str | None) -> str:
     """The article of a page: its blocks in order, one a line, with white space in a block made one blank.
 
     Left out are menus, headers, footers, sidebars, notices, adverts, forms, scripts, styles and comments.
-    Null, an empty page and a page without such text give an empty text.
+    Null, an empty page and a page without such text give an empty text.  Elements may be nested to any depth.
     """
     blocks = _blocks(html or "")
     if not blocks:
@@ -231,8 +244,8 @@ def main_text(html: str | None) -> str:
             return False
         if below is None:
             return False
-        plain = below.linked < 0.25 * below.chars
-        return value.get(id(below), 0) >= enough or plain and (below.tag in HEADINGS or below.tag == "p" and below.chars > 80)
+        plain = below.linked < 0.25 * below.chars if below.chars > 80 else not below.linked
+        return value.get(id(below), 0) >= enough or plain and owner.tag in PARAGRAPHS
 
     return "\n".join(block for owner, block in blocks if kept(owner))
 

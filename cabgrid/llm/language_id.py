@@ -33,8 +33,8 @@ def learn_dictionaries(
 ) -> dict[str, bytes]:
     """A dictionary for each language of ``docs``, most frequent first: pieces of different texts.
 
-    The sample is bounded by ``sample_texts`` times ``sample_chars`` a language and takes the texts
-    with the smallest hashes, so it doesn't depend on row order.  Rows without text or language
+    The sample is bounded by ``sample_texts`` times ``sample_chars`` a language.  It takes the texts with the
+    smallest hashes, and from each a piece that starts where its hash says, so it doesn't depend on row order.  Rows without text or language
     take no part.  Without any such row there are no languages.
     """
     rows = docs.select(F.col(lang).alias("lang"), F.xxhash64(text).alias("hash"), F.col(text).alias("text"))
@@ -42,8 +42,9 @@ def learn_dictionaries(
     order = Window.partitionBy("lang").orderBy("hash")
     chosen = rows.select("lang", "hash").distinct().withColumn("n", F.row_number().over(order))
     chosen = chosen.where(F.col("n") <= sample_texts)
+    start = F.pmod("hash", F.greatest(F.length("text") - sample_chars, F.lit(0)) + 1).cast("int") + 1
     picked = (
-        rows.select("lang", "hash", F.substring("text", 1, sample_chars).alias("text"))
+        rows.select("lang", "hash", F.substring("text", start, F.lit(sample_chars)).alias("text"))
         .join(F.broadcast(chosen), ["lang", "hash"])  # sample_texts rows a language
         .groupBy("lang", "n")
         .agg(F.min("text").alias("text"))

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cabgrid.llm.columns import named, numbered, place
 from cabgrid.session import fresh_path
 
 BLANKS = " \t\n\x0b\x0c\r"
@@ -71,22 +72,24 @@ def drop_common_lines(
     min_docs: int = 10,
     min_chars: int = 1,
     batches: int = 4,
+    counts: bool = True,
 ) -> DataFrame:
     """``docs`` with lines taken out of ``text`` that at least ``min_docs`` documents hold.
 
     Lines are told apart without white space at their ends and without regard to the case of A-Z;
-    those shorter than ``min_chars`` stay.  All copies of a common line go, in every document.  Two
-    columns are added, or replaced: ``n_lines`` counts a text's lines before that and ``n_dropped``
-    those taken out.  Null and empty texts have one empty line and stay as they are; a text that
+    those shorter than ``min_chars`` stay.  All copies of a common line go, in every document.  With
+    ``counts``, two columns are added, or replaced: ``n_lines`` counts a text's lines before that and
+    ``n_dropped`` those taken out.  Null and empty texts have one empty line and stay as they are; a text that
     loses all its lines becomes empty.  Rows alike in id and text are one document, and all stay.
     """
     spark = docs.sparkSession
-    lines = F.split(F.coalesce(F.col(text), F.lit("")), "\n", -1)
+    rows, own_text = numbered(docs), F.col(place(docs, text))
+    lines = F.split(F.coalesce(own_text, F.lit("")), "\n", -1)
     letters = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
     path = fresh_path(spark, "lines")
-    doc = _two_hashes(DOC, F.col(doc_id), F.col(text))
+    doc = _two_hashes(DOC, F.col(place(docs, doc_id)), own_text)
     (
-        docs.select(*doc, F.posexplode(lines).alias("at", "line"))
+        rows.select(*doc, F.posexplode(lines).alias("at", "line"))
         .select(*DOC, "at", F.btrim("line", F.lit(BLANKS)).alias("line"))
         .where(F.length("line") >= min_chars)
         .select(*DOC, "at", *_two_hashes(KEY, F.translate("line", letters, letters.lower())))
@@ -99,17 +102,12 @@ def drop_common_lines(
     runs = LineRuns(spark, min_docs)
     for batch in range(batches):
         runs.add(found.where(F.col("batch") == batch))
-    drops = found.join(runs.common(), KEY).groupBy(*DOC).agg(F.collect_set("at").alias("_drops"))
-    names = [c for c in docs.columns if c not in ("n_lines", "n_dropped")]
-    kept = F.array_except(F.sequence(F.lit(0), F.size("_lines") - 1), "_drops")
-    left = F.array_join(F.transform(kept, lambda i: F.get("_lines", i)), "\n")
-    return (
-        docs.select(*(F.col(f"`{c}`") for c in names), *(h.alias(f"_{n}") for h, n in zip(doc, DOC)))
-        .join(drops.select(*(F.col(c).alias(f"_{c}") for c in DOC), "_drops"), ["_d1", "_d2"], "left")
-        .withColumn("_lines", lines)
-        .select(
-            *(F.when(F.col("_drops").isNull(), F.col(c)).otherwise(left).alias(c) if c == text else F.col(f"`{c}`") for c in names),
-            F.size("_lines").cast("long").alias("n_lines"),
-            F.coalesce(F.size("_drops"), F.lit(0)).cast("long").alias("n_dropped"),
-        )
-    )
+    drops = found.join(runs.common(), KEY).groupBy(*DOC).agg(F.collect_set("at").alias("drops"))
+    kept = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "drops")
+    left = F.array_join(F.transform(kept, lambda i: F.get("lines", i)), "\n")
+    found = rows.select("*", *doc).join(drops, DOC, "left").withColumn("lines", lines)
+    results = {text: F.when(F.col("drops").isNull(), own_text).otherwise(left)}
+    if counts:
+        results["n_lines"] = F.size("lines").cast("long")
+        results["n_dropped"] = F.coalesce(F.size("drops"), F.lit(0)).cast("long")
+    return named(found, docs, **results)

@@ -87,18 +87,16 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def chat_digests(conversations: DataFrame) -> DataFrame:
-    """Format conversations, write them, and read each one's turns and trained text back from there."""
+    """Format conversations, write segments and examples, and read the turns and the trained text back from there."""
     spark = conversations.sparkSession
     path = fresh_path(spark, "chat")
-    chat_format.format_conversations(conversations).write.parquet(path)
-    segments = spark.read.parquet(path).select(
-        "conv_id",
-        "place",
-        "role",
-        chat_format.segment_text().alias("text"),
-        chat_format.segment_text(trained_only=True).alias("reply"),
-        F.length("segment").alias("size"),
-    )
+    chat_format.format_conversations(conversations).write.parquet(f"{path}/segments")
+    segments = spark.read.parquet(f"{path}/segments")
+    chat_format.examples(segments).write.parquet(f"{path}/examples")
+    examples = spark.read.parquet(f"{path}/examples")
+    none = F.lit(None).cast("string")
+    turns = segments.select("conv_id", "place", "role", chat_format.segment_text().alias("text"), none.alias("reply"), F.length("segment").alias("size"))
+    replies = examples.select("conv_id", "place", none, none, chat_format.trained_text(), F.lit(0))
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Rows come in order, so a conversation of any length needs only its running digests."""
@@ -122,15 +120,17 @@ def chat_digests(conversations: DataFrame) -> DataFrame:
                 if turns is None or row["conv_id"] != now:
                     close()
                     now, turns, loss, counts = row["conv_id"], hashlib.sha256(), hashlib.sha256(), [0, 0, 0]
-                turns.update(f"{row['role']}\n{row['text']}\n".encode())
-                reply = row["reply"] or ""
-                loss.update(reply.encode())
-                counts = [counts[0] + 1, counts[1] + len(reply), counts[2] + row["size"]]
+                if row["reply"] is not None:
+                    loss.update(row["reply"].encode())
+                    counts[1] += len(row["reply"])
+                else:
+                    turns.update(f"{row['role']}\n{row['text']}\n".encode())
+                    counts[0], counts[2] = counts[0] + 1, counts[2] + row["size"]
             yield flush()
         close()
         yield flush()
 
-    ordered = segments.repartition("conv_id").sortWithinPartitions("conv_id", "place")
+    ordered = turns.union(replies).repartition("conv_id").sortWithinPartitions("conv_id", "place")
     return ordered.mapInArrow(
         run, "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long"
     )

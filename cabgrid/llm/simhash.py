@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cabgrid.llm.byte_bpe import schema_with, slices, with_column
+from cabgrid.llm.columns import named, numbered, place
 from cabgrid.llm.components import connected_components
 from cabgrid.session import fresh_path
 
@@ -212,7 +213,7 @@ def near_duplicates(
     ``text_hash`` tells rows of one id apart.
     """
     spark = docs.sparkSession
-    light = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
+    light = numbered(docs).select(F.col(place(docs, doc_id)).alias("doc_id"), F.col(place(docs, text)).alias("text"))
     path = fresh_path(spark, "fingerprints")
     with_fingerprint(light, "text", shingle_words).select(
         "doc_id", F.xxhash64("text").alias("text_hash"), "fingerprint"
@@ -238,15 +239,12 @@ def near_duplicates(
 
 
 def keep_one_of_each(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", **options: int) -> DataFrame:
-    """``docs`` with one document left of each group of near duplicates, all its columns unchanged."""
-    kept = near_duplicates(docs, doc_id, text, **options).where("keep").select(
-        F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash")
-    ).distinct()
-    match = F.col(doc_id).eqNullSafe(F.col("_id")) & (F.xxhash64(text) == F.col("_hash"))
-    repeats = Window.partitionBy("_id", "_hash").orderBy("_hash")
-    return (
-        docs.join(kept, match)
-        .withColumn("_copy", F.row_number().over(repeats))
-        .where("_copy = 1")
-        .select(*docs.columns)
-    )
+    """``docs`` with one document left of each group of near duplicates, all its columns unchanged.
+
+    It is the one that ``near_duplicates`` marks; of rows alike in id and text one stays.
+    """
+    kept = near_duplicates(docs, doc_id, text, **options).where("keep").select("doc_id", "text_hash").distinct()
+    rows = numbered(docs)
+    match = F.col(place(docs, doc_id)).eqNullSafe(F.col("doc_id")) & (F.xxhash64(place(docs, text)) == F.col("text_hash"))
+    repeats = Window.partitionBy("doc_id", "text_hash").orderBy("text_hash")
+    return named(rows.join(kept, match).withColumn("copy", F.row_number().over(repeats)).where("copy = 1"), docs)
