@@ -234,8 +234,12 @@ def with_column(batch: pa.RecordBatch, name: str, values: pa.Array) -> pa.Record
 
 
 def schema_with(df: DataFrame, name: str, kind: T.DataType) -> T.StructType:
-    fields = [T.StructField(f.name, kind) if f.name == name else f for f in df.schema]
-    return T.StructType(fields if name in df.columns else [*fields, T.StructField(name, kind)])
+    return _schema_with(df.schema, name, kind)
+
+
+def _schema_with(schema: T.StructType, name: str, kind: T.DataType) -> T.StructType:
+    fields = [T.StructField(f.name, kind) if f.name == name else f for f in schema]
+    return T.StructType(fields if name in schema.names else [*fields, T.StructField(name, kind)])
 
 
 def slices(batch: pa.RecordBatch, rows: int = 1000) -> Iterator[pa.RecordBatch]:
@@ -244,24 +248,43 @@ def slices(batch: pa.RecordBatch, rows: int = 1000) -> Iterator[pa.RecordBatch]:
         yield batch.slice(at, rows)
 
 
-def encode(docs: DataFrame, tokenizer_json: str, text: str = "text", ids: str = "ids") -> DataFrame:
+def _encoded(batches: Iterable[pa.RecordBatch], spec: str, text: str, ids: str) -> Iterator[pa.RecordBatch]:
+    with word_encoder(spec) as encoder:
+        for batch in batches:
+            for part in slices(batch):
+                flat, ends = encoder.encode([t or "" for t in part.column(text).to_pylist()])
+                offsets = np.append(0, ends).astype(np.int32)
+                yield with_column(part, ids, pa.ListArray.from_arrays(pa.array(offsets), pa.array(flat)))
+
+
+def _decoded(batches: Iterable[pa.RecordBatch], spec: str, ids: str, text: str) -> Iterator[pa.RecordBatch]:
+    pieces = piece_table(spec)
+    for batch in batches:
+        for part in slices(batch):
+            lists = part.column(ids)
+            ends = np.cumsum(lists.value_lengths().fill_null(0).to_numpy(zero_copy_only=False))
+            flat = lists.flatten().to_numpy(zero_copy_only=False)
+            yield with_column(part, text, pa.array(decode_ids(pieces, flat, ends), pa.string()))
+
+
+def encode(docs: DataFrame, tokenizer_json: str, text: str = "text", ids: str = "ids", decoded: str | None = None) -> DataFrame:
     """``docs`` with the token ids of ``text`` in the array column ``ids``.
 
-    ``tokenizer_json`` is the content of a byte-level BPE file of the tokenizers library.  Null
-    and empty texts have no ids.  All other columns pass unchanged; a column already named
-    ``ids`` is replaced.  Repeated rows are encoded alike and all stay.
+    ``tokenizer_json`` is the content of a byte-level BPE file of the tokenizers library; one with another split
+    pattern is refused.  Null and empty texts have no ids.  With ``decoded``, a column of that name gets the text that
+    the ids stand for, without a second pass.  All other columns pass unchanged; columns of these names are replaced.
+    Repeated rows are encoded alike and all stay.
     """
     spec = docs.sparkSession.sparkContext.broadcast(tokenizer_json)
+    schema = schema_with(docs, ids, T.ArrayType(T.IntegerType()))
+    if decoded:
+        schema = _schema_with(schema, decoded, T.StringType())
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        with word_encoder(spec.value) as encoder:
-            for batch in batches:
-                for part in slices(batch):
-                    flat, ends = encoder.encode([t or "" for t in part.column(text).to_pylist()])
-                    offsets = np.append(0, ends).astype(np.int32)
-                    yield with_column(part, ids, pa.ListArray.from_arrays(pa.array(offsets), pa.array(flat)))
+        found = _encoded(batches, spec.value, text, ids)
+        return _decoded(found, spec.value, ids, decoded) if decoded else found
 
-    return docs.mapInArrow(run, schema_with(docs, ids, T.ArrayType(T.IntegerType())))
+    return docs.mapInArrow(run, schema)
 
 
 def decode(docs: DataFrame, tokenizer_json: str, ids: str = "ids", text: str = "text") -> DataFrame:
@@ -269,13 +292,7 @@ def decode(docs: DataFrame, tokenizer_json: str, ids: str = "ids", text: str = "
     spec = docs.sparkSession.sparkContext.broadcast(tokenizer_json)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces = piece_table(spec.value)
-        for batch in batches:
-            for part in slices(batch):
-                lists = part.column(ids)
-                ends = np.cumsum(lists.value_lengths().fill_null(0).to_numpy(zero_copy_only=False))
-                flat = lists.flatten().to_numpy(zero_copy_only=False)
-                yield with_column(part, text, pa.array(decode_ids(pieces, flat, ends), pa.string()))
+        return _decoded(batches, spec.value, ids, text)
 
     return docs.mapInArrow(run, schema_with(docs, text, T.StringType()))
 

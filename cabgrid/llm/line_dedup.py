@@ -42,6 +42,8 @@ class LineRuns:
     def add(self, lines: DataFrame) -> None:
         """Add a batch: ``h1, h2, d1, d2``, a row for each line of each document; rows may repeat.
 
+        All lines of a document must come in one batch, or it counts as several.
+
         Lines that a run already has in ``min_docs`` documents are settled and not added again.
         """
         counts = lines.select(*KEY, *DOC).distinct().groupBy(*KEY).agg(F.count("*").alias("n"))

@@ -61,14 +61,12 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Number and digest of each document's token ids, and the digest of the text they decode to."""
-    spec = tokenizer_json()
     docs = _table(spark, folder, "documents").select("doc_id", "text")
-    encoded = byte_bpe.encode(docs, spec).drop("text")
-    return byte_bpe.decode(encoded, spec).select(
+    return byte_bpe.encode(docs, tokenizer_json(), decoded="decoded").select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         byte_bpe.id_digest("ids").alias("ids_sha256"),
-        F.sha2("text", 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 

@@ -188,9 +188,9 @@ def test_common_lines_go_everywhere(spark, docs):
 def test_line_runs_add_up_over_merged_levels(spark):
     runs = line_dedup.LineRuns(spark, min_docs=3, fanout=2)
     for batch in range(5):
-        rows = [(1, 1, batch, 0), (1, 1, batch, 0), (2, 2, batch // 4, 9), (3, 3, batch // 2, 9 + batch // 2)]
-        runs.add(spark.createDataFrame(rows, "h1 long, h2 long, d1 long, d2 long"))
-    assert {r["h1"] for r in runs.common().collect()} >= {1}
+        rows = [(1, 1, batch, 0), (1, 1, batch, 0), (2 + batch // 2, 2, batch, 0), (9, 9, batch, 1)]
+        runs.add(spark.createDataFrame(rows[: 3 + (batch % 2 == 0)], "h1 long, h2 long, d1 long, d2 long"))
+    assert {r["h1"] for r in runs.common().collect()} == {1, 9}
 
 
 def test_benchmark_passages_with_replaced_words_are_found(spark, docs):
