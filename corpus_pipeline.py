@@ -45,9 +45,7 @@ def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, folder: str) -
 
 def encode_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Add each document's token ids, and in ``decoded`` the text that they stand for; both are empty for a null text."""
-    spec = tokenizer_json()
-    rows, text = numbered(docs), place(docs, "text")
-    found = byte_bpe.decode(byte_bpe.encode(rows, spec, text), spec, text="decoded")
+    found = byte_bpe.encode(numbered(docs), tokenizer_json(), place(docs, "text"), decoded="decoded")
     return named(found, docs, ids=F.col("ids"), decoded=F.col("decoded"))
 
 
