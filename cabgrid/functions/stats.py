@@ -34,6 +34,7 @@ def exact_percentiles(
     count_col: str | None = None,
     parts: Sequence[Column] = (),
     totals: Sequence[Column] = (),
+    weight: Column | None = None,
 ) -> DataFrame:
     """One row per group with the exact nearest-rank percentile for each name in ``probs``.
 
@@ -41,10 +42,11 @@ def exact_percentiles(
     NULL keys as one group.  With ``count_col`` the group's number of non-NULL
     values is returned too.  ``parts`` are aggregates taken per distinct value and
     ``totals`` combine them to further measures of the group, so that these and
-    the percentiles come from one pass over ``df``.
+    the percentiles come from one pass over ``df``.  With ``weight`` a row stands for so many values.
     """
     g = list(group_cols)
-    counts = df.where(F.col(value_col).isNotNull()).groupBy(*g, value_col).agg(F.count(F.lit(1)).alias("_cnt"), *parts)
+    each = F.count(F.lit(1)) if weight is None else F.sum(weight)
+    counts = df.where(F.col(value_col).isNotNull()).groupBy(*g, value_col).agg(each.alias("_cnt"), *parts)
     by_group = Window.partitionBy(*g)
     running = by_group.orderBy(value_col).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     ranked = counts.select(

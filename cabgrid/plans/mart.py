@@ -65,12 +65,12 @@ class MartTarget:
 class MartInputs:
     """Input paths of one load; arguments win over the environment variables."""
 
-    trips_path: str
+    trips_path: str | list[str]
     zones_path: str
     weather_path: str
 
     @classmethod
-    def resolve(cls, trips_path: str | None, zones_path: str | None, weather_path: str | None) -> "MartInputs":
+    def resolve(cls, trips_path: str | list[str] | None, zones_path: str | None, weather_path: str | None) -> "MartInputs":
         def pick(value, env):
             chosen = value if value is not None else os.environ.get(env)
             if not chosen:
@@ -100,7 +100,7 @@ def build_mart_rows(
 
 def load_hourly_mart(
     spark: SparkSession,
-    trips_path: str | None = None,
+    trips_path: str | list[str] | None = None,
     zones_path: str | None = None,
     weather_path: str | None = None,
     from_dt: str | None = None,
@@ -266,16 +266,57 @@ def _late_days(
     return kept.unionByName(recomputed.select(*kept.columns))
 
 
-def backfill_weather(spark: SparkSession, target: MartTarget, weather_raw: DataFrame) -> DataFrame:
+def backfill_weather(spark: SparkSession, target: MartTarget, weather_raw: DataFrame, staging: str | None = None) -> DataFrame:
     """Set the weather of every stored zone-hour to the hour's reading in ``weather_raw``.
 
     For readings that arrive after a load: the trips are not read again and all other columns stay as
-    stored.  Fails before writing if a stamp repeats or is not on the hour.
+    stored.  Only days whose weather changes are written.  Fails before writing if a stamp repeats or is not on the
+    hour.
+
+    Name a ``staging`` folder of this backfill's own to be able to repeat it with the same folder after a stop: it
+    then completes from the staged days, also where the stop left a day half replaced.
     """
     use_wall_clock(spark)
     no_zones = spark.createDataFrame([], "LocationID int")
     require_clean_dimensions(no_zones, weather_raw)
-    stored = spark.table(target.table_name)
-    filled = to_mart_rows(join_weather(stored.drop("temp_c", "precip_mm"), normalize_weather(weather_raw)))
-    warehouse.merge_days(spark, target.table_name, fresh_path(spark, "weather-backfill"), lambda: filled)
+
+    def filled() -> DataFrame | None:
+        stored = spark.table(target.table_name)
+        rows = to_mart_rows(join_weather(stored.drop("temp_c", "precip_mm"), normalize_weather(weather_raw)))
+        return warehouse.changed_days(stored, rows)
+
+    warehouse.merge_days(spark, target.table_name, staging or fresh_path(spark, "weather-backfill"), filled)
+    return spark.table(target.table_name)
+
+
+def repair_appended_mart(
+    spark: SparkSession,
+    target: MartTarget,
+    trips: DataFrame,
+    zones: DataFrame,
+    weather_raw: DataFrame,
+    last_day: str,
+    staging: str | None = None,
+) -> DataFrame:
+    """Repair a mart that append-only loads with a literal period bound left behind.
+
+    Reruns stored zone-hours several times: one copy stays.  Precipitation was summed over trips: it becomes the
+    hour's reading.  Of ``last_day`` only the first instant was loaded: its rows are built anew from ``trips``.
+    The trip measures of all other days stay as stored, and only days that change are written, so a second
+    repair writes nothing.  ``staging`` works as in :func:`backfill_weather`.
+    """
+    use_wall_clock(spark)
+    require_clean_dimensions(spark.createDataFrame([], "LocationID int"), weather_raw)
+    weather = normalize_weather(weather_raw)
+
+    def repaired() -> DataFrame | None:
+        stored = spark.table(target.table_name)
+        key = ["zone_id", "pickup_hour"]
+        others = [c for c in stored.columns if c not in (*key, "precip_mm")]
+        one = stored.where(F.col("dt") != last_day).groupBy(*key).agg(F.min(F.struct(*others)).alias("_row"))
+        whole = to_mart_rows(join_weather(one.select(*key, "_row.*"), weather, ("precip_mm",)))
+        rows = whole.unionByName(build_mart_rows(trips, zones, weather, Period.of(last_day, last_day)))
+        return warehouse.changed_days(stored, rows)
+
+    warehouse.merge_days(spark, target.table_name, staging or fresh_path(spark, "mart-repair"), repaired)
     return spark.table(target.table_name)

@@ -518,3 +518,65 @@ SELECT borough, CAST(date_trunc('week', dt) AS DATE) AS week_start, count(DISTIN
        avg(speed_kmh) AS avg_speed_kmh,
        count(*) FILTER (WHERE payment_type = 2) / CAST(count(*) AS DOUBLE) AS cash_share
 FROM enriched GROUP BY ALL"""
+
+SHARED_RIDE_POTENTIAL_DAILY_SQL = "WITH " + _clean_ctes(YELLOW_CANON) + """,
+ordered AS (
+  SELECT CAST(pickup_ts AS DATE) AS dt, pu_location_id, do_location_id, pickup_ts,
+         lag(pickup_ts) OVER (PARTITION BY CAST(pickup_ts AS DATE), pu_location_id, do_location_id
+                              ORDER BY pickup_ts) AS before
+  FROM clean),
+runs AS (
+  SELECT *, sum(CASE WHEN before IS NULL OR pickup_ts - before > INTERVAL 5 MINUTE THEN 1 ELSE 0 END) OVER (
+              PARTITION BY dt, pu_location_id, do_location_id ORDER BY pickup_ts ROWS UNBOUNDED PRECEDING) AS run
+  FROM ordered),
+sizes AS (SELECT dt, pu_location_id, do_location_id, run, count(*) AS n FROM runs GROUP BY ALL)
+SELECT dt, pu_location_id, CAST(sum(n) AS BIGINT) AS trips,
+       CAST(sum(CASE WHEN n > 1 THEN n ELSE 0 END) AS BIGINT) AS shareable_trips,
+       CAST(sum(n // 2) AS BIGINT) AS saved_trips
+FROM sizes GROUP BY ALL"""
+
+TRIP_LOCAL_WEATHER_SQL = YELLOW_BASE + """,
+readings AS (
+  SELECT z.borough, s.* FROM station_weather s JOIN zones z ON s.LocationID = z.zone_id),
+matched AS (
+  SELECT e.pickup_ts, e.dropoff_ts, e.pu_location_id, e.do_location_id, e.total_amount, e.borough,
+         r.reading_id, r.observed_at, r.temperature AS temp_c, r.precipitation_rate AS precip_mm_h,
+         row_number() OVER (PARTITION BY e.pickup_ts, e.dropoff_ts, e.pu_location_id, e.do_location_id, e.total_amount
+                            ORDER BY r.observed_at DESC NULLS LAST, r.reading_id) AS rn
+  FROM enriched e LEFT JOIN readings r
+    ON e.borough = r.borough AND r.observed_at <= e.pickup_ts AND r.observed_at >= e.pickup_ts - INTERVAL 120 MINUTE)
+SELECT * EXCLUDE (rn) FROM matched WHERE rn = 1"""
+
+RAIN_SPELL_TRAFFIC_SQL = YELLOW_BASE + """,
+wet AS (
+  SELECT pickup_hour AS h, precip_mm, pickup_hour - to_hours(row_number() OVER (ORDER BY pickup_hour)) AS run
+  FROM weather WHERE precip_mm > 0),
+spells AS (
+  SELECT min(h) AS spell_start, max(h) + INTERVAL 1 HOUR AS spell_end, sum(precip_mm) AS precip_mm FROM wet GROUP BY run),
+met AS (
+  SELECT s.spell_start, c.speed_kmh,
+         (epoch(least(s.spell_end, date_trunc('second', c.dropoff_ts)))
+          - epoch(greatest(s.spell_start, date_trunc('second', c.pickup_ts)))) / 60 AS minutes
+  FROM spells s JOIN clean c
+    ON date_trunc('second', c.pickup_ts) < s.spell_end AND date_trunc('second', c.dropoff_ts) > s.spell_start)
+SELECT s.spell_start, s.spell_end, s.precip_mm, count(m.minutes) AS trips, coalesce(sum(m.minutes), 0) AS wet_min,
+       sum(m.speed_kmh * m.minutes) / sum(m.minutes) AS avg_speed_kmh
+FROM spells s LEFT JOIN met m USING (spell_start) GROUP BY ALL"""
+
+
+def _level(level: str, borough: str, zone: str, day: str) -> str:
+    group = ", ".join(c for c in (borough, zone, day) if c != "NULL")
+    return f"""
+SELECT '{level}' AS level, CAST({borough} AS VARCHAR) AS borough, CAST({zone} AS INTEGER) AS zone_id,
+       CAST({day} AS DATE) AS dt, count(*) AS trips, sum(total_amount) AS revenue_usd,
+       count(*) FILTER (payment_type = 2) / count(*) AS cash_share,
+       list_sort(list(duration_min))[(count(*) * 50 + 99) // 100] AS p50_duration_min,
+       list_sort(list(duration_min))[(count(*) * 95 + 99) // 100] AS p95_duration_min
+FROM enriched {'GROUP BY ' + group if group else ''}"""
+
+
+DEMAND_REPORT_ALL_LEVELS_SQL = YELLOW_BASE + " UNION ALL ".join(
+    _level(level, borough, zone, day)
+    for level, borough, zone in (("zone", "borough", "zone_id"), ("borough", "borough", "NULL"), ("city", "NULL", "NULL"))
+    for day in ("dt", "NULL")
+)

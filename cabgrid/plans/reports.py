@@ -451,3 +451,46 @@ def trips_in_progress_hourly(spark: SparkSession, folder: str) -> DataFrame:
         for s in services
     ]
     return report(spans[0].unionByName(spans[1]), services, JANUARY)
+
+
+def shared_ride_potential_daily(spark: SparkSession, folder: str) -> DataFrame:
+    """January rides that pooling two trips of the same journey within five minutes could have saved."""
+    from cabgrid.operators.pooling import shared_ride_potential_daily as report
+
+    return report(pipeline.cleaned_by_day(_tables(spark, folder), JANUARY))
+
+
+def trip_local_weather(spark: SparkSession, folder: str) -> DataFrame:
+    """January trips with the weather last observed in their pickup borough."""
+    from cabgrid.operators.observed_weather import borough_readings
+    from cabgrid.operators.observed_weather import trip_local_weather as report
+
+    tables = _tables(spark, folder)
+    readings = borough_readings(tables.raw("station_weather"), tables.zones())
+    return report(pipeline.zoned(tables, JANUARY, without=pipeline.UNMEASURED), readings)
+
+
+def rain_spell_traffic(spark: SparkSession, folder: str) -> DataFrame:
+    """January's spells of rain with the trips under way in them."""
+    from cabgrid.operators.observed_weather import rain_spell_traffic as report
+
+    tables = _tables(spark, folder)
+    return report(pipeline.cleaned(tables, JANUARY, without=pipeline.UNMEASURED), tables.weather())
+
+
+def demand_report_all_levels(spark: SparkSession, folder: str) -> DataFrame:
+    """January demand of every zone, every borough and the city, by day and for the month."""
+    from cabgrid.operators.levels import demand_report_all_levels as report
+
+    return report(pipeline.zoned(_tables(spark, folder), JANUARY, without=pipeline.UNMEASURED))
+
+
+def duration_percentiles_from_store(spark: SparkSession, folder: str) -> DataFrame:
+    """Duration percentiles per borough for each day of January and the month, answered from a new store of sketches."""
+    from cabgrid.session import fresh_path
+    from cabgrid.sinks.duration_store import duration_percentiles, load_days
+
+    path = fresh_path(spark, "durations")
+    load_days(pipeline.zoned(_tables(spark, folder), JANUARY, without=pipeline.UNMEASURED), path, JANUARY)
+    spans = [*((day, day) for day in JANUARY.days), (JANUARY.from_dt, JANUARY.to_dt)]
+    return duration_percentiles(spark, path, spans, {"p50_min": 0.5, "p90_min": 0.9, "p99_min": 0.99})

@@ -27,7 +27,7 @@ def store_clean_trips(clean: DataFrame, path: str, mode: str = "overwrite") -> D
     """
     spark = clean.sparkSession
     out = clean.repartitionByRange(*BUSINESS_KEY).withColumn("dt", F.to_date("pickup_ts"))
-    with _dynamic_overwrite(spark):
+    with dynamic_overwrite(spark):
         out.write.mode(mode).partitionBy("dt").parquet(path)
     return spark.read.parquet(path).select(*CLEAN_TRIP_COLUMN_NAMES)
 
@@ -57,7 +57,7 @@ def _settings(spark, **values: str):
             spark.conf.set(name, value)
 
 
-def _dynamic_overwrite(spark):
+def dynamic_overwrite(spark):
     """Within the block, an overwrite replaces only the partitions it writes."""
     return _settings(spark, sources__partitionOverwriteMode="dynamic")
 
@@ -124,7 +124,7 @@ def overwrite_mart_partitions(rows: DataFrame, table: str, days: list[str] | Non
         work_root(spark)
         rows = rows.checkpoint()
     ordered = _in_table_order(rows, table).repartition("dt")
-    with _dynamic_overwrite(spark), _snappy(spark):
+    with dynamic_overwrite(spark), _snappy(spark):
         ordered.write.mode("overwrite").insertInto(table, overwrite=True)
     if days is not None:
         stored = {row["dt"] for row in spark.table(table).where(F.col("dt").isin(days)).select("dt").distinct().collect()}
@@ -143,6 +143,24 @@ def read_if_present(spark, path: str) -> DataFrame | None:
         return None
 
 
+def changed_days(stored: DataFrame, rows: DataFrame) -> DataFrame | None:
+    """``rows`` of those days on which they differ from ``stored``, in whatever order; None if there are none.
+
+    Days are compared by the number of their rows and the sum of the rows' hashes.  ``rows`` are checkpointed, so that
+    comparing them does not compute them twice.
+    """
+    work_root(rows.sparkSession)
+    rows = rows.select(*stored.columns).checkpoint()
+
+    def digests(days: DataFrame, name: str) -> DataFrame:
+        each = F.xxhash64(*days.columns).cast("decimal(38,0)")
+        return days.groupBy("dt").agg(F.struct(F.count(F.lit(1)), F.sum(each)).alias(name))
+
+    both = digests(rows, "_new").join(digests(stored, "_old"), "dt", "left").where(~F.col("_new").eqNullSafe(F.col("_old")))
+    changed = [r["dt"] for r in both.select("dt").collect()]  # a day each
+    return rows.where(F.col("dt").isin(changed)) if changed else None
+
+
 def merge_days(spark, table: str, staging: str, merged: Callable[[], DataFrame | None]) -> None:
     """Replace whole days of the mart by ``merged()``, which may read those same days.
 

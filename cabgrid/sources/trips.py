@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
+import json
+from collections.abc import Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 from urllib.parse import unquote
 
+import pandas as pd
+import pyarrow.parquet as pq
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -46,6 +51,45 @@ def normalize_trips(
     )
 
 
+def _columns_of(files: Iterable[pd.DataFrame], columns: list[str]) -> Iterator[pd.DataFrame]:
+    """The types of ``columns`` in each Parquet file, from its footer; empty where files can't be opened from here."""
+    for part in files:
+        found = []
+        for name in part["file"]:
+            try:
+                system, path = fs.FileSystem.from_uri(name)
+            except (ValueError, ImportError, OSError):  # a store that only Spark can read
+                found.append(None)
+                continue
+            with system.open_input_file(path) as file:
+                schema = pq.read_schema(file)
+            kinds = {field.name: str(field.type) for field in schema}
+            found.append(json.dumps({c: kinds.get(c) for c in columns}))
+        yield part.assign(columns=found)
+
+
+def _layouts(spark: SparkSession, files: list[str], columns: list[str]) -> list[tuple[dict[str, str | None], list[str]]]:
+    """Files grouped by the types of ``columns``, which are None where a file lacks one.
+
+    Tasks read the footers, so the driver does not open each file.  Only files in a store that Python cannot reach are
+    looked at from the driver.
+    """
+    tasks = min(len(files), 4 * spark.sparkContext.defaultParallelism)
+    named = spark.createDataFrame([(f,) for f in files], "file string").repartition(tasks)
+    found = named.mapInPandas(lambda parts: _columns_of(parts, columns), "file string, columns string")
+    groups = {r["columns"]: sorted(r["files"]) for r in found.groupBy("columns").agg(F.collect_list("file").alias("files")).collect()}
+    if hidden := groups.pop(None, None):
+
+        def look(name: str) -> str:
+            kinds = {f.name: f.dataType.simpleString() for f in spark.read.parquet(unquote(name)).schema}
+            return json.dumps({c: kinds.get(c) for c in columns})
+
+        with ThreadPoolExecutor(16) as pool:
+            for name, kinds in zip(hidden, pool.map(look, hidden)):
+                groups.setdefault(kinds, []).append(name)
+    return [(json.loads(kinds), names) for kinds, names in sorted(groups.items())]
+
+
 def read_trips(
     spark: SparkSession,
     path: str | list[str],
@@ -66,14 +110,11 @@ def read_trips(
     if len(files) < 2:
         return normalize_trips(found, layout)
     # Months differ in columns and number types, so files are read together only with others like them.
-    names = [unquote(f) for f in files]
-    with ThreadPoolExecutor(16) as pool:
-        schemas = list(pool.map(lambda name: reader.parquet(name).schema, names))
-    alike: dict[str, list[str]] = {}
-    for name, schema in zip(names, schemas):
-        if missing := sorted(set(layout.values()) - set(schema.names)):
-            raise ValueError(f"trip data lacks required columns: {', '.join(missing)} in {name}")
-        alike.setdefault(schema.json(), []).append(name)
-    if len(alike) == 1:
+    groups = _layouts(spark, files, sorted(set(layout.values())))
+    for kinds, names in groups:
+        if missing := [c for c, kind in kinds.items() if kind is None]:
+            raise ValueError(f"trip data lacks required columns: {', '.join(missing)} in {unquote(names[0])}")
+    if len(groups) == 1:
         return normalize_trips(found, layout)
-    return reduce(DataFrame.unionByName, (normalize_trips(reader.parquet(*group), layout) for group in alike.values()))
+    parts = (reader.parquet(*map(unquote, names)) for _, names in groups)
+    return reduce(DataFrame.unionByName, (normalize_trips(part, layout) for part in parts))

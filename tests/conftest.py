@@ -9,7 +9,7 @@ import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ["yellow_trips", "green_trips", "taxi_zones", "weather_hourly"]
+TABLES = ["yellow_trips", "green_trips", "taxi_zones", "weather_hourly", "station_weather"]
 
 
 @pytest.fixture(scope="session")

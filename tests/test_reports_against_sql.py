@@ -52,6 +52,10 @@ EXACT_QUERIES = [
     "demand_spike_hours",
     "weekday_weekend_duration",
     "borough_hourly_metrics",
+    "shared_ride_potential_daily",
+    "trip_local_weather",
+    "rain_spell_traffic",
+    "demand_report_all_levels",
 ]
 
 
