@@ -395,11 +395,10 @@ def demand_spike_hours(hourly: DataFrame, period: Period, sigmas: int = 3, min_t
 def weekday_weekend_duration(enriched: DataFrame) -> DataFrame:
     """Mean and exact median duration per borough on weekdays and weekends."""
     typed = enriched.withColumn("day_type", day_type("dt"))
-    main = typed.groupBy("borough", "day_type").agg(trip_count().alias("trips"), F.avg("duration_min").alias("avg_duration_min"))
-    med = exact_percentiles(typed, ["borough", "day_type"], "duration_min", {"p50_duration_min": 0.5})
-    med = med.withColumnRenamed("borough", "_b").withColumnRenamed("day_type", "_t")
-    joined = main.join(med, main["borough"].eqNullSafe(med["_b"]) & (main["day_type"] == med["_t"]), "left")
-    return joined.select("borough", "day_type", "trips", "avg_duration_min", "p50_duration_min")
+    mean = F.sum(F.col("duration_min") * F.col("_cnt")) / F.sum("_cnt")
+    return exact_percentiles(
+        typed, ["borough", "day_type"], "duration_min", {"p50_duration_min": 0.5}, "trips", totals=[mean.alias("avg_duration_min")]
+    ).select("borough", "day_type", "trips", "avg_duration_min", "p50_duration_min")
 
 
 def borough_hourly_metrics(enriched: DataFrame) -> DataFrame:

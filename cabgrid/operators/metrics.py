@@ -18,8 +18,8 @@ from cabgrid.schemas import MART_COLUMNS, MART_DECIMAL, MART_MEASURES
 
 HOURLY_KEYS = ["zone_id", "borough", "pickup_hour", "dt"]
 
-# Rank accuracy of the approximate duration percentiles (relative rank error 1 / accuracy).
-PERCENTILE_ACCURACY = 100
+# Rank accuracy of the approximate duration percentiles: they are off by n / accuracy places at most.
+PERCENTILE_ACCURACY = 1000
 
 
 def trip_count() -> Column:

@@ -172,25 +172,21 @@ def duplicate_trip_groups(raw: DataFrame) -> DataFrame:
 def data_quality_daily(raw: DataFrame, period: Period, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
     """Per pickup day of the period: raw rows, rows passing the rules, rows after deduplication,
     and counts of NULL drop-offs, negative amounts and NULL passenger counts."""
-    rows = with_duration_speed(raw.where(in_period(period))).withColumn("dt", pickup_date())
-    valid = F.coalesce(passes_rules(rules), F.lit(False))
-    stages = rows.groupBy("dt").agg(
+    rows = with_duration_speed(raw.where(in_period(period)))
+    # Copies of a ride share their business key and so their day: counting by key first takes one pass.
+    by_key = rows.groupBy(*BUSINESS_KEY).agg(
         F.count(F.lit(1)).alias("raw_rows"),
-        F.count_if(valid).alias("valid_rows"),
-        F.count_if(F.col("dropoff_ts").isNull()).alias("null_dropoff"),
-        F.count_if(F.col("total_amount") < 0).alias("negative_amount"),
+        F.count_if(F.coalesce(passes_rules(rules), F.lit(False))).alias("valid_rows"),
         F.count_if(F.col("passenger_count").isNull()).alias("null_passenger_count"),
     )
-    keys = rows.where(valid).groupBy(*BUSINESS_KEY).agg(F.lit(1).alias("_one"))
-    clean = keys.groupBy(pickup_date().alias("dt")).agg(F.count(F.lit(1)).alias("clean_rows"))
-    return stages.join(clean, "dt", "left").select(
-        "dt",
-        "raw_rows",
-        "valid_rows",
-        F.coalesce("clean_rows", F.lit(0)).cast(T.LongType()).alias("clean_rows"),
-        "null_dropoff",
-        "negative_amount",
-        "null_passenger_count",
+    copies = F.col("raw_rows")
+    return by_key.groupBy(pickup_date().alias("dt")).agg(
+        F.sum("raw_rows").alias("raw_rows"),
+        F.sum("valid_rows").alias("valid_rows"),
+        F.count_if(F.col("valid_rows") > 0).alias("clean_rows"),
+        F.sum(F.when(F.col("dropoff_ts").isNull(), copies).otherwise(0)).cast(T.LongType()).alias("null_dropoff"),
+        F.sum(F.when(F.col("total_amount") < 0, copies).otherwise(0)).cast(T.LongType()).alias("negative_amount"),
+        F.sum("null_passenger_count").alias("null_passenger_count"),
     )
 
 

@@ -73,18 +73,16 @@ def hour_grid(spark: SparkSession, period: Period) -> DataFrame:
 def dense_zone_hours(hourly: DataFrame, period: Period) -> DataFrame:
     """One row per (zone with trips, hour of the period); ``trips_cnt`` 0 where none.
 
-    Each zone's counts are gathered by hour, at most one entry for each hour of
-    the period, and the hours are written out from them: the trips are read once
-    and no join is needed.
+    A zone's counts, at most one for each hour of the period, are gathered and followed by a zero for every hour, then
+    added up by hour: the trips are read once, no join is needed, and the work follows the number of hours.
     """
-    counts = hourly.groupBy("zone_id", "pickup_hour").agg(F.sum("trips_cnt").alias("n"))
-    by_zone = counts.groupBy("zone_id").agg(F.map_from_entries(F.collect_list(F.struct("pickup_hour", "n"))).alias("_found"))
-
-    def row(hour: F.Column) -> F.Column:
-        found = F.coalesce(F.try_element_at("_found", hour), F.lit(0)).cast(T.LongType())
-        return F.struct(hour.alias("pickup_hour"), found.alias("trips_cnt"))
-
-    return by_zone.select("zone_id", F.inline(F.transform(hour_sequence(period), row)))
+    counts = hourly.groupBy("zone_id", "pickup_hour").agg(F.sum("trips_cnt").alias("trips_cnt"))
+    by_zone = counts.groupBy("zone_id").agg(F.collect_list(F.struct("pickup_hour", "trips_cnt")).alias("_found"))
+    zero = F.lit(0).cast(T.LongType()).alias("trips_cnt")
+    none = F.transform(hour_sequence(period), lambda hour: F.struct(hour.alias("pickup_hour"), zero))
+    return by_zone.select("zone_id", F.inline(F.concat("_found", none))).groupBy("zone_id", "pickup_hour").agg(
+        F.sum("trips_cnt").alias("trips_cnt")
+    )
 
 
 def rolling_7d_dense(hourly: DataFrame, period: Period, hours: int = ROLLING_HOURS) -> DataFrame:
@@ -125,24 +123,9 @@ def daily_rank_change(daily: DataFrame) -> DataFrame:
     no trips then); ``rank_change = prev_rank - rank``, positive when rising.
     """
     ranked = rank_zones_daily(daily).select("dt", "zone_id", "trips_day", "rank")
-    prev = ranked.select(
-        F.date_add("dt", 1).alias("_next_dt"),
-        F.col("zone_id").alias("_zone"),
-        F.col("rank").alias("prev_rank"),
-    )
-    joined = ranked.join(
-        prev,
-        (ranked["dt"] == prev["_next_dt"]) & ranked["zone_id"].eqNullSafe(prev["_zone"]),
-        "left",
-    )
-    return joined.select(
-        "dt",
-        "zone_id",
-        "trips_day",
-        "rank",
-        F.col("prev_rank").cast(T.IntegerType()).alias("prev_rank"),
-        (F.col("prev_rank") - F.col("rank")).cast(T.IntegerType()).alias("rank_change"),
-    )
+    before = Window.partitionBy("zone_id").orderBy("dt")
+    prev = F.when(F.lag("dt").over(before) == F.date_sub("dt", 1), F.lag("rank").over(before))
+    return ranked.withColumn("prev_rank", prev).withColumn("rank_change", F.col("prev_rank") - F.col("rank"))
 
 
 def peak_hour_per_zone_day(hourly: DataFrame) -> DataFrame:

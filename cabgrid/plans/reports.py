@@ -494,3 +494,11 @@ def duration_percentiles_from_store(spark: SparkSession, folder: str) -> DataFra
     load_days(pipeline.zoned(_tables(spark, folder), JANUARY, without=pipeline.UNMEASURED), path, JANUARY)
     spans = [*((day, day) for day in JANUARY.days), (JANUARY.from_dt, JANUARY.to_dt)]
     return duration_percentiles(spark, path, spans, {"p50_min": 0.5, "p90_min": 0.9, "p99_min": 0.99})
+
+
+def zone_travel_times(spark: SparkSession, folder: str) -> DataFrame:
+    """Travel times between all zones that January's well-travelled pairs connect."""
+    from cabgrid.operators.travel_times import zone_travel_times as report
+
+    tables = _tables(spark, folder)
+    return report(pipeline.cleaned(tables, JANUARY, without=pipeline.UNMEASURED), tables.zones())
