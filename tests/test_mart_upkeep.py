@@ -8,7 +8,9 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from cabgrid.config import Period
 from cabgrid.plans import mart
+from cabgrid.plans.reload import reload_changed_days
 from cabgrid.session import fresh_path
 from cabgrid.sinks import warehouse
 from cabgrid.sources.tables import TripTables, table_path
@@ -28,7 +30,10 @@ def _stop_in_replacement(monkeypatch, job):
     replace = warehouse.overwrite_mart_partitions
 
     def stopped(rows, table, days=None):
-        replace(rows.limit(0), table, [rows.agg(F.min("dt")).first()[0]])
+        first = rows.agg(F.min("dt")).first()[0]
+        replace(rows.limit(0), table, [first] if first else days)
+        if not first:  # withdraws notes of days, which comes before replacing them
+            return
         raise RuntimeError("stopped")
 
     with monkeypatch.context() as patch:
@@ -69,3 +74,20 @@ def test_repair_of_an_appended_mart_completes_after_a_stop(spark, small_dir, mon
     files = _files(target)
     repair()
     assert _files(target) == files
+
+
+def test_reload_leaves_files_of_unchanged_days_and_completes_after_a_stop(spark, small_dir, monkeypatch):
+    tables, target, period = TripTables(spark, small_dir), _target(), Period.of(*DAYS)
+    zones, weather = tables.raw("taxi_zones"), tables.weather_raw()
+    load = lambda trips: {r.dt: r.change for r in reload_changed_days(spark, target, trips, zones, weather, period).collect()}
+    trips = tables.yellow()
+    assert set(load(trips).values()) == {"added"}
+    assert_same_rows(spark.table(target.table_name).toPandas(), _load(spark, small_dir, _target(), *DAYS).toPandas())
+    files = _files(target)
+    assert set(load(trips.union(trips).repartition(5)).values()) == {"unchanged"} and _files(target) == files
+    fewer = trips.where("not (to_date(pickup_ts) = '2025-01-02' and pu_location_id = 161)")
+    _stop_in_replacement(monkeypatch, lambda: load(fewer))
+    # The inputs of the first load are back, but the stop had reached the second of January.
+    again = load(trips)
+    assert again.pop("2025-01-02") != "unchanged" and set(again.values()) == {"unchanged"}
+    assert_same_rows(spark.table(target.table_name).toPandas(), _load(spark, small_dir, _target(), *DAYS).toPandas())
