@@ -32,6 +32,34 @@ def test_batches_and_a_replay_equal_one_load(spark, small_dir):
     assert_same_rows(got, expected)
 
 
+def test_a_day_in_many_folders_is_merged_without_loss(spark, small_dir, monkeypatch):
+    tables, work = TripTables(spark, small_dir), fresh_path(spark, "stream-test")
+    target = warehouse_reports.fresh_target(spark)
+    target.ensure(spark)
+    start = lambda: MartBatchWriter(
+        tables.zones(), tables.weather(), JANUARY, target, f"{work}/store", f"{work}/staging", most_folders=2
+    )
+    batches = tables.yellow().randomSplit([1.0] * 4, seed=5)
+    handler = start()
+    for i in range(2):
+        handler(batches[i], i)
+    day = "2025-01-10"
+    assert handler.store.folders(1)[day] == [f"batch={i}/dt={day}" for i in range(2)]
+
+    def stopped(*_):
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as patched, pytest.raises(RuntimeError):  # the third batch merges folders, then stops
+        patched.setattr(spark.__class__, "createDataFrame", stopped)
+        handler(batches[2], 2)
+    handler = start()
+    assert handler.store.folders(2) == {}
+    handler(batches[2], 2)
+    handler(batches[3], 3)
+    assert handler.store.folders(3)[day] == [f"merged=2/dt={day}", f"batch=3/dt={day}"]
+    assert_same_rows(spark.table(target.table_name).toPandas(), warehouse_reports.hourly_mart_load(spark, small_dir).toPandas())
+
+
 def test_a_replay_restores_a_day_lost_in_a_stop(spark, small_dir, monkeypatch):
     tables = TripTables(spark, small_dir)
     target = warehouse_reports.fresh_target(spark)
