@@ -1,20 +1,25 @@
-"""Rides from a feed that corrects and withdraws them later.
+"""Rides that a live feed corrects after they were published.
 
-Each micro-batch appends the rows it brings to a store of versions, in a folder of its own that a replay overwrites.
-What is published is the store's current version of every ride, so a ride appears with its first version and is
-replaced or removed by later ones, and the order in which versions arrive does not matter.
+Each micro-batch writes its choice of versions to a store, in a folder of its own that a replay overwrites.  What is
+published is the same choice over the whole store, so a ride appears with its first version and is replaced or removed
+by later ones.  The choice is a minimum by a fixed order: neither the order of delivery nor batch boundaries matter, and
+the stream ends with the versions that a batch job picks.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
+from cabgrid.config import Period
+from cabgrid.operators.cleaning import dedup_trips, with_duration_speed
 from cabgrid.schemas import TRIP_COLUMN_NAMES, YELLOW_LAYOUT
 from cabgrid.session import use_wall_clock
 from cabgrid.sources.trips import normalize_trips
-from cabgrid.streaming.sources import start
+from cabgrid.streaming.sources import read_trip_stream, start
+from cabgrid.streaming.trips import valid_trips
 
 VERSION_COLUMNS = ["record_id", "revision", "received_at", "withdrawn"]
 # Which of several rows of one revision and moment counts: the first by these.
@@ -42,13 +47,13 @@ def current_versions(versions: DataFrame) -> DataFrame:
 
 
 class VersionWriter:
-    """``foreachBatch`` handler that stores a micro-batch's current versions under its batch id."""
+    """``foreachBatch`` handler that stores what ``choose`` picks of a micro-batch under the batch's id."""
 
-    def __init__(self, store: str) -> None:
-        self.store = store
+    def __init__(self, store: str, choose: Callable[[DataFrame], DataFrame]) -> None:
+        self.store, self.choose = store, choose
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        current_versions(batch).write.mode("overwrite").parquet(f"{self.store}/batch={batch_id}")
+        self.choose(batch).write.mode("overwrite").parquet(f"{self.store}/batch={batch_id}")
 
 
 def start_correction_stream(
@@ -61,7 +66,7 @@ def start_correction_stream(
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
     versions = normalize_trips(reader.load(feed), YELLOW_LAYOUT, keep=VERSION_COLUMNS)
     work = work_folder.rstrip("/")
-    writer = versions.writeStream.foreachBatch(VersionWriter(f"{work}/versions"))
+    writer = versions.writeStream.foreachBatch(VersionWriter(f"{work}/versions", current_versions))
     return start(writer.option("checkpointLocation", f"{work}/checkpoint"), trigger)
 
 
@@ -71,3 +76,27 @@ def published_trips(spark: SparkSession, work_folder: str) -> DataFrame:
     return current_versions(stored).where(~F.coalesce("withdrawn", F.lit(False))).select(
         "record_id", "revision", "received_at", *TRIP_COLUMN_NAMES
     )
+
+
+def start_clean_trip_stream(
+    spark: SparkSession,
+    landing: str,
+    period: Period,
+    work_folder: str,
+    trigger: dict | None = None,
+    max_files_per_trigger: int | None = None,
+):
+    """Start keeping the period's clean trips, one row per business key, from trip files without record ids.
+
+    A resent trip that the survivor rule prefers replaces the one published before.
+    """
+    valid = valid_trips(read_trip_stream(spark, landing, YELLOW_LAYOUT, max_files_per_trigger), period).select(*TRIP_COLUMN_NAMES)
+    work = work_folder.rstrip("/")
+    writer = valid.writeStream.foreachBatch(VersionWriter(f"{work}/versions", dedup_trips))
+    return start(writer.option("checkpointLocation", f"{work}/checkpoint"), trigger)
+
+
+def published_clean_trips(spark: SparkSession, work_folder: str) -> DataFrame:
+    """The clean trips of all batches so far, as a batch job over the same files has them."""
+    stored = spark.read.parquet(f"{work_folder.rstrip('/')}/versions")
+    return with_duration_speed(dedup_trips(stored.select(*TRIP_COLUMN_NAMES)))
