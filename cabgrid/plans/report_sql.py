@@ -580,3 +580,44 @@ DEMAND_REPORT_ALL_LEVELS_SQL = YELLOW_BASE + " UNION ALL ".join(
     for level, borough, zone in (("zone", "borough", "zone_id"), ("borough", "borough", "NULL"), ("city", "NULL", "NULL"))
     for day in ("dt", "NULL")
 )
+
+_VERSION_ORDER = (
+    "revision DESC, received_at DESC, tpep_pickup_datetime NULLS LAST, tpep_dropoff_datetime NULLS LAST, "
+    "PULocationID NULLS LAST, DOLocationID NULLS LAST, total_amount NULLS LAST, trip_distance NULLS LAST, "
+    "payment_type NULLS LAST, VendorID NULLS LAST, passenger_count NULLS LAST, withdrawn NULLS LAST"
+)
+
+TRIP_DAY_COMPLETENESS_SQL = f"""
+WITH numbered AS (
+  SELECT *, row_number() OVER (PARTITION BY record_id ORDER BY {_VERSION_ORDER}) AS rn,
+         min(received_at) OVER (PARTITION BY record_id) AS arrived
+  FROM trip_feed),
+rides AS (
+  SELECT CAST(tpep_pickup_datetime AS DATE) AS dt, arrived FROM numbered
+  WHERE rn = 1 AND NOT withdrawn AND {_IN_JANUARY.replace("pickup_ts", "tpep_pickup_datetime")})
+SELECT dt, count(*) AS rides,
+       count(*) FILTER (arrived < dt + INTERVAL 1 DAY) AS arrived_same_day,
+       count(*) FILTER (arrived < dt + INTERVAL 2 DAY) AS arrived_1_day,
+       count(*) FILTER (arrived < dt + INTERVAL 4 DAY) AS arrived_3_days,
+       list_sort(list(arrived))[count(*) - count(*) // 100] AS complete_99_at,
+       max(arrived) AS last_arrival_at
+FROM rides GROUP BY dt"""
+
+REVENUE_RESTATEMENT_HISTORY_SQL = f"""
+WITH dates AS (SELECT DISTINCT CAST(received_at AS DATE) AS as_of FROM trip_feed),
+numbered AS (
+  SELECT d.as_of, f.*, row_number() OVER (PARTITION BY d.as_of, record_id ORDER BY {_VERSION_ORDER}) AS rn
+  FROM dates d JOIN trip_feed f ON f.received_at < d.as_of + INTERVAL 1 DAY),
+figures AS (
+  SELECT CAST(tpep_pickup_datetime AS DATE) AS dt, as_of, count(*) AS trips,
+         round(sum(CAST(coalesce(total_amount, 0) AS DECIMAL(20, 6))), 2) AS usd
+  FROM numbered WHERE rn = 1 AND NOT withdrawn AND {_IN_JANUARY.replace("pickup_ts", "tpep_pickup_datetime")} GROUP BY ALL),
+every AS (
+  SELECT days.dt, dates.as_of, coalesce(trips, 0) AS trips, coalesce(usd, 0) AS usd
+  FROM (SELECT DISTINCT dt FROM figures) days CROSS JOIN dates LEFT JOIN figures USING (dt, as_of)),
+changes AS (
+  SELECT *, trips - lag(trips, 1, 0) OVER w AS trips_change, usd - lag(usd, 1, 0) OVER w AS usd_change
+  FROM every WINDOW w AS (PARTITION BY dt ORDER BY as_of))
+SELECT dt, as_of, CAST(trips AS BIGINT) AS trips, CAST(usd AS DOUBLE) AS revenue_usd,
+       CAST(trips_change AS BIGINT) AS trips_change, CAST(usd_change AS DOUBLE) AS revenue_change_usd
+FROM changes WHERE trips_change <> 0 OR usd_change <> 0"""

@@ -502,3 +502,24 @@ def zone_travel_times(spark: SparkSession, folder: str) -> DataFrame:
 
     tables = _tables(spark, folder)
     return report(pipeline.cleaned(tables, JANUARY, without=pipeline.UNMEASURED), tables.zones())
+
+
+def _feed_versions(tables: TripTables) -> DataFrame:
+    from cabgrid.sources.trips import normalize_trips
+    from cabgrid.streaming.corrections import VERSION_COLUMNS
+
+    return normalize_trips(tables.raw("trip_feed"), keep=VERSION_COLUMNS)
+
+
+def trip_day_completeness(spark: SparkSession, folder: str) -> DataFrame:
+    """How soon the rides of each day of January had arrived from the feed."""
+    from cabgrid.operators.feed_history import trip_day_completeness as report
+
+    return report(_feed_versions(_tables(spark, folder)), JANUARY)
+
+
+def revenue_restatement_history(spark: SparkSession, folder: str) -> DataFrame:
+    """How January's daily trips and revenue changed as the feed delivered corrections."""
+    from cabgrid.operators.feed_history import revenue_restatement_history as report
+
+    return report(_feed_versions(_tables(spark, folder)), JANUARY)

@@ -135,10 +135,10 @@ def overwrite_mart_partitions(rows: DataFrame, table: str, days: list[str] | Non
             spark.sql(f"INSERT OVERWRITE {table} PARTITION (dt = '{day}') SELECT {nothing} WHERE false")
 
 
-def read_if_present(spark, path: str) -> DataFrame | None:
+def read_if_present(spark, path: str, schema: str | None = None) -> DataFrame | None:
     """The Parquet data at ``path``, or None before anything was written there."""
     try:
-        return spark.read.parquet(path)
+        return (spark.read.schema(schema) if schema else spark.read).parquet(path)
     except AnalysisException:
         return None
 

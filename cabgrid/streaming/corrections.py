@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabgrid.config import Period
@@ -34,15 +34,23 @@ FEED_SCHEMA = (
 )
 
 
-def current_versions(versions: DataFrame) -> DataFrame:
-    """The current version of each ``record_id``: the highest revision, then the latest delivery, then by ``TIE_ORDER``.
+def version_order() -> Column:
+    """A struct whose minimum over a ride's rows is its current version.
 
-    A grouped minimum over an ordering struct, so the copies of a ride are combined before the shuffle.
+    That is the row with the highest revision, then the latest delivery, then the first by ``TIE_ORDER``.
     """
     fields = [(-F.col("revision")).alias("_revision"), (-F.unix_micros(F.col("received_at").cast("timestamp"))).alias("_received")]
     for name in TIE_ORDER:
         fields += [F.col(name).isNull().alias(f"_no_{name}"), F.col(name).alias(name)]
-    first = versions.groupBy("record_id").agg(F.min(F.struct(*fields, "revision", "received_at")).alias("_row"))
+    return F.struct(*fields, "revision", "received_at")
+
+
+def current_versions(versions: DataFrame) -> DataFrame:
+    """The current version of each ``record_id``.
+
+    A grouped minimum, so the copies of a ride are combined before the shuffle.
+    """
+    first = versions.groupBy("record_id").agg(F.min(version_order()).alias("_row"))
     return first.select("record_id", *[F.col(f"_row.{c}").alias(c) for c in versions.columns if c != "record_id"])
 
 

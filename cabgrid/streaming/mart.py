@@ -39,6 +39,7 @@ from cabgrid.streaming.sources import read_trip_stream, start
 
 # A day whose trips lie in more folders than this gets them merged into one.
 MOST_FOLDERS = 16
+MANIFEST = "dt string, place int, folder string"
 
 
 class TripStore:
@@ -50,33 +51,37 @@ class TripStore:
 
     def folders(self, batch_id: int) -> dict[str, list[str]]:
         """The folders in use after a batch, by day: at most some ``most_folders`` for each day of the period."""
-        found = warehouse.read_if_present(self._spark, f"{self._path}/manifest/{batch_id}")
+        found = warehouse.read_if_present(self._spark, f"{self._path}/manifest/{batch_id}", MANIFEST)
+        rows = sorted(tuple(r) for r in found.collect()) if found else []
         days: dict[str, list[str]] = {}
-        for row in found.orderBy("dt", "place").collect() if found else []:
-            days.setdefault(row["dt"], []).append(row["folder"])
+        for day, _, folder in rows:
+            days.setdefault(day, []).append(folder)
         return days
 
-    def add(self, trips: DataFrame, batch_id: int) -> DataFrame | None:
-        """Store a batch's trips; returns all stored trips of the days that it touches, or None without any."""
+    def add(self, trips: DataFrame, batch_id: int) -> tuple[DataFrame | None, list[datetime]]:
+        """Store a batch's trips; returns all stored trips of the days that it touches, and the hours it touches."""
         self._write(trips.withColumn("dt", F.to_date("pickup_ts")).sortWithinPartitions("pickup_ts"), f"batch={batch_id}")
         written = warehouse.read_if_present(self._spark, f"{self._path}/batch={batch_id}")
-        touched = [r["dt"] for r in written.select(F.col("dt").cast("string")).distinct().collect()] if written else []
+        # Hours of one period: a bounded list, at most the period's hours.
+        stamps = written.select(F.date_format("pickup_ts", "yyyy-MM-dd HH:00:00").alias("h")).distinct().collect() if written else []
+        hours = sorted(datetime.fromisoformat(r.h) for r in stamps)
+        touched = sorted({h.date().isoformat() for h in hours})
         days = self.folders(max(batch_id - 1, self._last))
         for day in touched:
             own = f"batch={batch_id}/dt={day}"
             days[day] = [*(f for f in days.get(day, []) if f != own), own]
         stored = self._read([f for day in touched for f in days[day]]) if touched else None
         if self._last >= batch_id:  # a batch given again after later ones, whose manifests know its rows
-            return stored
+            return stored, hours
         if full := [day for day in touched if len(days[day]) > self._most]:
             trips = self._read([f for day in full for f in days[day]]).withColumn("dt", F.to_date("pickup_ts"))
             self._write(trips.repartitionByRange("pickup_ts").sortWithinPartitions("pickup_ts"), f"merged={batch_id}")
             days |= {day: [f"merged={batch_id}/dt={day}"] for day in full}
         rows = [(day, place, folder) for day, folders in days.items() for place, folder in enumerate(folders)]
-        manifest = self._spark.createDataFrame(rows, "dt string, place int, folder string").coalesce(1)
+        manifest = self._spark.createDataFrame(rows, MANIFEST).coalesce(1)
         manifest.write.mode("overwrite").parquet(f"{self._path}/manifest/{batch_id}")
         self._last = batch_id
-        return stored
+        return stored, hours
 
     def _read(self, folders: list[str]) -> DataFrame:
         return self._spark.read.parquet(*(f"{self._path}/{f}" for f in folders)).select(*TRIP_COLUMN_NAMES)
@@ -117,13 +122,9 @@ class MartBatchWriter:
         """Store the batch's clean rows; returns the mart days they touch, with the touched hours recomputed."""
         spark = batch.sparkSession
         fresh = with_duration_speed(batch.where(in_period(self.period))).where(passes_rules(self.rules))
-        stored = self.store.add(fresh.select(*TRIP_COLUMN_NAMES), batch_id)
+        stored, hours = self.store.add(fresh.select(*TRIP_COLUMN_NAMES), batch_id)
         if stored is None:
             return None
-        # Hours of one period: a bounded list, at most the period's hours.
-        own = spark.read.parquet(f"{self.store_path}/batch={batch_id}")
-        stamps = own.select(F.date_format("pickup_ts", "yyyy-MM-dd HH:00:00").alias("h")).distinct().collect()
-        hours = sorted(datetime.fromisoformat(r.h) for r in stamps)
         ranges = hour_ranges(hours)
         days = sorted({h.date() for h in hours})
         touched = stored.where(in_time_ranges(ranges))

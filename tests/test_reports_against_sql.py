@@ -56,6 +56,8 @@ EXACT_QUERIES = [
     "trip_local_weather",
     "rain_spell_traffic",
     "demand_report_all_levels",
+    "trip_day_completeness",
+    "revenue_restatement_history",
 ]
 
 
