@@ -9,7 +9,7 @@ landing in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -211,31 +211,25 @@ def unmatched_location_trips(clean: DataFrame, zones: DataFrame) -> DataFrame:
 def vendor_daily_feed_quality(raw_with_flag: DataFrame, period: Period, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
     """Per vendor and pickup day: rows received, rejected by the rules, dropped as duplicates,
     stored before sending (flag 'Y') and with NULL passenger count."""
-    rows = with_duration_speed(raw_with_flag.where(in_period(period))).withColumn("dt", pickup_date())
+    rows = with_duration_speed(raw_with_flag.where(in_period(period)))
     valid = F.coalesce(passes_rules(rules), F.lit(False))
-    counts = rows.groupBy("vendor_id", "dt").agg(
+    others = [c for c in TRIP_COLUMN_NAMES if c not in BUSINESS_KEY]
+    # One pass: a ride's rows are counted by vendor, then its few vendors are compared for the row that stays.
+    by_vendor = rows.groupBy("vendor_id", *BUSINESS_KEY).agg(
         F.count(F.lit(1)).alias("raw_rows"),
-        F.count_if(~valid).alias("rejected_rows"),
+        F.count_if(valid).alias("_valid"),
         F.count_if(F.col("store_and_fwd_flag") == F.lit("Y")).alias("stored_forward_rows"),
         F.count_if(F.col("passenger_count").isNull()).alias("null_field_rows"),
+        F.min(F.when(valid, _survivor_struct(others))).alias("_best"),
     )
-    versions = trip_versions(rows.where(valid).select(*TRIP_COLUMN_NAMES), TRIP_COLUMN_NAMES)
-    dups = versions.groupBy("vendor_id", pickup_date().alias("dt")).agg(
-        F.sum("_duplicates").cast(T.LongType()).alias("duplicate_rows")
-    )
-    joined = counts.join(
-        dups.withColumnRenamed("vendor_id", "_v").withColumnRenamed("dt", "_d"),
-        counts["vendor_id"].eqNullSafe(F.col("_v")) & (counts["dt"] == F.col("_d")),
-        "left",
-    )
-    return joined.select(
-        "vendor_id",
-        "dt",
-        "raw_rows",
-        "rejected_rows",
-        F.coalesce("duplicate_rows", F.lit(0)).cast(T.LongType()).alias("duplicate_rows"),
-        "stored_forward_rows",
-        "null_field_rows",
+    stays = (F.col("_valid") > 0) & F.col("_best").eqNullSafe(F.min("_best").over(Window.partitionBy(*BUSINESS_KEY)))
+    counted = by_vendor.withColumn("_dropped", F.col("_valid") - stays.cast("int"))
+    return counted.groupBy("vendor_id", pickup_date().alias("dt")).agg(
+        F.sum("raw_rows").alias("raw_rows"),
+        F.sum(F.col("raw_rows") - F.col("_valid")).alias("rejected_rows"),
+        F.sum("_dropped").alias("duplicate_rows"),
+        F.sum("stored_forward_rows").alias("stored_forward_rows"),
+        F.sum("null_field_rows").alias("null_field_rows"),
     )
 
 

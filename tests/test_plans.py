@@ -69,7 +69,8 @@ def test_no_python_evaluation(spark, small_dir, name):
 @pytest.mark.parametrize(
     "name",
     ["rolling_7d_dense", "demand_spike_hours", "zone_hour_of_week_profile", "zone_monthly_summary", "zone_pair_duration_percentiles",
-     "weekday_weekend_duration", "daily_rank_change", "data_quality_daily", "demand_report_all_levels"],
+     "weekday_weekend_duration", "daily_rank_change", "data_quality_daily", "vendor_daily_feed_quality",
+     "demand_report_all_levels"],
 )
 def test_trips_are_scanned_once(spark, small_dir, name):
     plan = plan_text(getattr(reports, name)(spark, small_dir))
