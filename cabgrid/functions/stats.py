@@ -61,3 +61,33 @@ def exact_percentiles(
     if count_col:
         aggs.append(F.max("_n").alias(count_col))
     return ranked.groupBy(*g).agg(*aggs, *totals)
+
+
+BANDS_PER_DOUBLING = 64
+
+
+def exact_percentiles_by_band(
+    df: DataFrame, group_cols: Sequence[str], value_col: str, probs: dict[str, float], count_col: str
+) -> DataFrame:
+    """As :func:`exact_percentiles`, for positive values that hardly repeat, such as ratios.
+
+    Values are first counted in bands, 64 for each doubling, which tells the band that holds each percentile.  Only the
+    values in those bands are then put in order, a few in a hundred of a group's.  ``df`` is read twice.
+    """
+    g = list(group_cols)
+    band = F.floor(F.log2(value_col) * BANDS_PER_DOUBLING)
+    banded = df.select(F.struct(*g).alias("_group"), F.col(value_col).alias("_value"), band.alias("_band")).where("_value > 0")
+    group = Window.partitionBy("_group")
+    counts = banded.groupBy("_group", "_band").agg(F.count(F.lit(1)).alias("_cnt"))
+    ranked = counts.withColumn("_n", F.sum("_cnt").over(group)).withColumn("_cum", F.sum("_cnt").over(group.orderBy("_band")))
+    ranks = F.array(*(F.struct(F.lit(name).alias("_name"), nearest_rank(p, "_n").alias("_rank")) for name, p in probs.items()))
+    found = ranked.select("*", F.inline(ranks)).where("_rank > _cum - _cnt and _rank <= _cum")
+    wanted = found.select(
+        F.col("_group").alias("_g"), F.col("_band").alias("_b"), "_name", "_n", (F.col("_rank") - F.col("_cum") + F.col("_cnt")).alias("_place")
+    )
+    inside = banded.join(wanted, banded["_group"].eqNullSafe(wanted["_g"]) & (banded["_band"] == wanted["_b"]))
+    values = inside.groupBy("_group", "_name", "_n", "_place", "_value").agg(F.count(F.lit(1)).alias("_cnt"))
+    so_far = F.sum("_cnt").over(Window.partitionBy("_group", "_name").orderBy("_value"))
+    reached = values.withColumn("_cum", so_far).where("_cum >= _place")
+    each = [F.min(F.when(F.col("_name") == name, F.col("_value"))).alias(name) for name in probs]
+    return reached.groupBy("_group").agg(*each, F.max("_n").alias(count_col)).select("_group.*", *probs, count_col)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cabgrid.functions.stats import exact_percentiles
+from cabgrid.functions.stats import exact_percentiles_by_band
 from cabgrid.operators.metrics import trip_count
 from cabgrid.schemas import BUSINESS_KEY
 from cabgrid.session import small_side, work_root
@@ -43,7 +43,7 @@ def fare_per_mile_outliers(clean: DataFrame, spreads: float = 3.0) -> DataFrame:
         (F.col("fare_amount") / F.col("trip_miles")).alias("fare_per_mile"),
     ).checkpoint()
     group = ["pu_location_id", "do_location_id", "hour_band"]
-    quartiles = exact_percentiles(trips, group, "fare_per_mile", {"_q1": 0.25, "_q3": 0.75}, "group_trips")
+    quartiles = exact_percentiles_by_band(trips, group, "fare_per_mile", {"_q1": 0.25, "_q3": 0.75}, "group_trips")
     margin = F.lit(spreads) * (F.col("_q3") - F.col("_q1"))
     bounds = quartiles.select(
         F.struct(*group).alias("_group"),

@@ -66,3 +66,17 @@ def test_trips_in_progress(spark, folder):
             minutes = sum((min(b, hour + HOUR) - max(a, hour)).total_seconds() for a, b in trips) / 60
             started = sum(a >= hour for a, _ in trips)
             assert got[service, hour] == (started, peak, pytest.approx(minutes))
+
+
+def test_percentiles_by_band_equal_plain_ones(spark):
+    import random
+    from math import ceil
+
+    from cabgrid.functions.stats import exact_percentiles_by_band
+
+    chance = random.Random(2)
+    groups = {g: [chance.choice([0.1, 3.0, chance.lognormvariate(1, 2)]) for _ in range(n)] for g, n in (("a", 999), ("b", 4), (None, 50), ("c", 1))}
+    rows = spark.createDataFrame([(g, v) for g, values in groups.items() for v in values], "g string, v double")
+    probs = {"low": 0.25, "mid": 0.5, "high": 0.95}
+    got = {r.g: (r.low, r.mid, r.high, r.n) for r in exact_percentiles_by_band(rows, ["g"], "v", probs, "n").collect()}
+    assert got == {g: (*(sorted(v)[ceil(p * len(v)) - 1] for p in probs.values()), len(v)) for g, v in groups.items()}
