@@ -20,7 +20,8 @@ from pyspark.sql import types as T
 from cabgrid.llm.byte_bpe import slices
 from cabgrid.llm.columns import named, numbered, place
 
-LETTERS_PER_ERROR = 10
+# A notice may have an error for so many letters, but no more than this: longer searches would cost too much.
+LETTERS_PER_ERROR, MOST_ERRORS = 10, 3
 ADDED = "n_words long, notices array<struct<label:string,notice:string,word:bigint,found:string,errors:int>>"
 
 
@@ -34,7 +35,7 @@ class Notice:
 
     @cached_property
     def errors(self) -> int:
-        return len(self.phrase) // LETTERS_PER_ERROR
+        return min(len(self.phrase) // LETTERS_PER_ERROR, MOST_ERRORS)
 
     @cached_property
     def pieces(self) -> list[tuple[int, str]]:
