@@ -25,8 +25,9 @@ BLOCK_IDS = 1_000_000
 END_ID = 0
 _HEADER = struct.Struct("<4sIIII")  # mark, documents, first new symbol, rules, symbols
 _MARK = b"RPR2"
-_HASH_BITS = 20
+_HASH_BITS = 18
 _LEAST = 8  # a pair is replaced if it occurs so often without overlapping itself or another one that is replaced
+_MANY = 100_000  # so many pairs are sifted by hash before they are sorted
 _FEW = 100  # so many frequent pairs are replaced in one round
 
 
@@ -40,24 +41,31 @@ def _pair_up(ids: np.ndarray, last: np.ndarray, base: int) -> tuple[np.ndarray,
     Pairs are counted by hash first, so that only those whose hash is frequent have to be sorted.
     """
     rules, table = [np.zeros((0, 2), np.int64)], np.zeros(1 << _HASH_BITS, np.int32)
+    ids, last = ids.copy(), last.copy()
     at = np.flatnonzero(~last[:-1])  # where a pair may be frequent
     while True:
         pairs = ids[at].astype(np.int64) << 32 | ids[at + 1]
-        slots = _slot(pairs)
-        often = np.flatnonzero((np.bincount(slots, minlength=1 << _HASH_BITS) >= _LEAST)[slots])
-        at, pairs, slots = at[often], pairs[often], slots[often]
+        if many := len(at) > _MANY:
+            slots = _slot(pairs)
+            often = np.flatnonzero((np.bincount(slots, minlength=1 << _HASH_BITS) >= _LEAST)[slots])
+            at, pairs, slots = at[often], pairs[often], slots[often]
         found, counts = np.unique(pairs, return_counts=True)
         found, counts = found[counts >= _LEAST], counts[counts >= _LEAST]
-        if len(found) > _FEW:  # the more frequent half goes first, since pairs that overlap exclude each other
-            found = found[counts >= np.median(counts)]
         if not len(found):
             break
-        table[_slot(found)] = np.arange(len(found))
-        rule = np.minimum(table[slots], len(found) - 1)
-        other = np.flatnonzero(found[rule] != pairs)  # has the hash of another pair
-        rule[other] = np.minimum(np.searchsorted(found, pairs[other]), len(found) - 1)
+        if many:
+            table[_slot(found)] = np.arange(len(found))
+            rule = np.minimum(table[slots], len(found) - 1)
+            other = np.flatnonzero(found[rule] != pairs)  # has the hash of another pair
+            rule[other] = np.minimum(np.searchsorted(found, pairs[other]), len(found) - 1)
+        else:
+            rule = np.minimum(np.searchsorted(found, pairs), len(found) - 1)
         hit = np.flatnonzero(found[rule] == pairs)
-        here, rule = at[hit], rule[hit]
+        at, rule = at[hit], rule[hit]
+        here = at
+        if len(found) > _FEW:  # the more frequent half goes first, since pairs that overlap exclude each other
+            first = np.flatnonzero((counts >= np.median(counts))[rule])
+            here, rule = at[first], rule[first]
         # Of pairs that overlap, every other one is replaced, from the left.
         start = np.maximum.accumulate(np.where(np.diff(here, prepend=-2) != 1, here, 0))
         free = np.flatnonzero((here - start) & 1 == 0)
@@ -67,16 +75,15 @@ def _pair_up(ids: np.ndarray, last: np.ndarray, base: int) -> tuple[np.ndarray,
             break
         kept = np.flatnonzero(used[rule])
         here, rule = here[kept], rule[kept]
-        again = np.zeros(len(ids), bool)
+        again, stay = np.zeros(len(ids), bool), np.ones(len(ids), bool)
         again[at] = again[here] = again[here - 1] = True
-        ids, last = ids.copy(), last.copy()
+        again[here + 1] = again[-1] = stay[here + 1] = False
         ids[here] = base + sum(map(len, rules)) + (np.cumsum(used, dtype=np.int32) - 1)[rule]
         last[here] = last[here + 1]
-        stay = np.ones(len(ids), bool)
-        stay[here + 1] = False
-        stay = np.flatnonzero(stay)
+        at = np.flatnonzero(again)
+        at = at[~last[at]]
+        at = (np.cumsum(stay, dtype=np.int32) - 1)[at]
         ids, last = ids[stay], last[stay]
-        at = np.flatnonzero(again[stay][:-1] & ~last[:-1])
         rules.append(np.stack([found[used] >> 32, found[used] & 0xFFFFFFFF], axis=1))
     return ids, last, np.concatenate(rules)
 

@@ -100,6 +100,19 @@ def test_packed_block_opens_any_document(n, values):
     assert block.ids(middle).tolist() == ids[ends[middle - 1] if middle else 0 : ends[middle]].tolist()
 
 
+def test_packing_finds_the_same_pairs_with_and_without_sifting(monkeypatch):
+    rng = np.random.default_rng(3)
+    ids = (rng.zipf(1.3, 30_000) % 500).astype(np.int32)
+    ends = np.arange(100, 30_001, 100)
+    packed = []
+    for many in (0, 10**9):
+        monkeypatch.setattr(token_files, "_MANY", many)
+        packed.append(token_files.pack(np.arange(len(ends)), ids, ends))
+    assert packed[0] == packed[1]
+    block = token_files.Block.open(packed[0])
+    assert len(block.rules) and (block.ids(0, len(ends)) == ids).all()
+
+
 def test_packed_copies_of_a_long_text_take_one_symbol_each():
     text = np.random.default_rng(2).permutation(3000).astype(np.int32)
     data = token_files.pack(np.arange(20), np.tile(text, 20), np.arange(1, 21) * len(text))
